@@ -63,3 +63,29 @@ def cap_ties(scores: DataFrame, n: int = 100, group: Sequence[str] = ()) -> Data
     w = Window.partitionBy(*group, "score").orderBy("word")
     kept = scores.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
     return kept.select(*group, "word", "score")
+
+
+def rank_all_scalable(scores: DataFrame, group: Sequence[str] = (), buckets: int | None = None
+                      ) -> DataFrame:
+    """Every word with its rank by score descending, ties by word, without one big sort task.
+
+    Rows are range-partitioned on (group, -score, word) into ``buckets``
+    sorted slices.  A rank is the number of rows of the same group in earlier
+    slices, taken from a small table of per-slice counts, plus the row's
+    place inside its slice.  No task ever holds more than one slice, however
+    large a group is.
+    """
+    n = buckets or scores.sparkSession.sparkContext.defaultParallelism
+    order = [*[F.col(g) for g in group], F.col("score").desc(), F.col("word").asc()]
+    sliced = (scores.select(*group, "word", "score")
+              .repartitionByRange(n, *order)
+              .withColumn("_slice", F.spark_partition_id()))
+    counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_slice",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*group, "_slice").orderBy(*score_order())
+    ranked = (sliced.join(offsets, [*group, "_slice"])
+              .withColumn("rank", (F.col("_off") + F.row_number().over(inside)).cast("long")))
+    return ranked.select(*group, "rank", "word", "score")

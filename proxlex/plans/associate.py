@@ -121,3 +121,46 @@ def distance_mode_diff(docs: DataFrame, target: str, text_col: str = "text") ->
     return stats.where(F.col("_diff") > 0).select(
         "word", association_score("s_exact", "a").alias("score_exact"),
         association_score("s_coded", "a").alias("score_coded"))
+
+
+def two_hop(docs: DataFrame, target: str, n: int = 10, text_col: str = "text") -> DataFrame:
+    """The target's ``n`` best words, and for each of them its own ``n`` best (presence).
+
+    The second level is one pass answering all first-level words as targets.
+    """
+    from proxlex.plans.requests import ALL_SCOPE, answer_requests
+
+    t = normalize_target(target)
+    first = associate(docs, t, 0, n, text_col)
+    reqs = first.select(F.col("rank").alias("request_id"), F.col("word").alias("target"),
+                        F.lit(0).alias("weight"), F.lit(n).alias("top_n"),
+                        F.lit(ALL_SCOPE).alias("scope"))
+    second = answer_requests(docs, reqs, None, text_col)
+    out = first.join(second, first["rank"] == second["request_id"])
+    return out.select(first["rank"].alias("first_rank"), first["word"].alias("first_word"),
+                      second["rank"].alias("second_rank"), second["word"].alias("second_word"),
+                      second["score"].alias("second_score"))
+
+
+def chain(docs: DataFrame, target: str, steps: int = 5, text_col: str = "text") -> DataFrame:
+    """Follow best associations from the target, never revisiting a word.
+
+    Each step depends on the word chosen by the previous one, so steps run
+    one after another; each is a full distributed ranking of which only the
+    ``steps + 1`` best words reach the driver.  Stops early when no unvisited
+    word scores above 0.
+    """
+    t = normalize_target(target)
+    spark = docs.sparkSession
+    rows = []
+    visited = [t]
+    current = t
+    for step in range(1, steps + 1):
+        best = associate(docs, current, 0, len(visited) + 1, text_col).collect()
+        pick = next((r for r in best if r["word"] not in visited), None)
+        if pick is None or not pick["score"] > 0:
+            break
+        rows.append((step, current, pick["word"], float(pick["score"])))
+        visited.append(pick["word"])
+        current = pick["word"]
+    return spark.createDataFrame(rows, "step long, source string, word string, score double")
