@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from proxlex.operators.tokens import target_index_array, token_array
+from proxlex.plans import sqlparts as _q
 
 
 
@@ -144,3 +145,17 @@ def nearest_distance(df: DataFrame, target: str | Column, text_col: str = "text"
     if mode == "lagged":
         return lagged_distances(df, target, text_col, keep)
     raise ValueError(f"unknown distance mode {mode!r}; use 'exact' or 'lagged'")
+
+
+# SQL restatements (DuckDB, tables as views) used to cross-check these operators.
+NEAREST_DISTANCE_SQL = (f"WITH {_q.POST_TOKENS}, {_q.nearest('capital')} "
+                        "SELECT source_file, record_no, pos, word, d AS distance FROM dist "
+                        "WHERE word <> 'capital'")
+LAGGED_DISTANCE_SQL = (f"WITH {_q.POST_TOKENS}, {_q.lagged('capital')} "
+                       "SELECT source_file, record_no, pos, word, d AS distance FROM lag")
+DISTANCE_HISTOGRAM_SQL = (f"WITH {_q.POST_TOKENS}, {_q.nearest('capital')} "
+                          "SELECT d AS distance, count(*) AS occurrences FROM dist "
+                          "WHERE word <> 'capital' GROUP BY d")
+NEAR_WORDS_SQL = (f"WITH {_q.POST_TOKENS}, {_q.nearest('capital')} "
+                  "SELECT word, count(*) FILTER (WHERE d <= 5) AS near, count(*) AS occurrences "
+                  "FROM dist WHERE word <> 'capital' GROUP BY word HAVING count(*) FILTER (WHERE d <= 5) > 0")

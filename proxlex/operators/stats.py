@@ -18,6 +18,7 @@ from proxlex.functions.text import normalize_target
 from proxlex.functions.weights import WeightFn, guarded, inverse, presence, resolve, square_root
 from proxlex.operators.distance import nearest_distance
 from proxlex.operators.tokens import token_array
+from proxlex.plans import sqlparts as _q
 
 
 def presence_occurrences(df: DataFrame, target: str, text_col: str = "text",
@@ -116,3 +117,19 @@ def vocabulary(df: DataFrame, text_col: str = "text", group: Sequence[str] = ())
 def positive(col: Column) -> Column:
     """True for strictly positive scores."""
     return col > F.lit(0.0)
+
+
+# SQL restatements (DuckDB, tables as views) used to cross-check these operators.
+INVERSE_WORD_STATS_SQL = (f"WITH {_q.POST_TOKENS}, {_q.nearest('capital')}, "
+                          f"{_q.word_scores('capital', 1)} "
+                          "SELECT word, s AS weight_sum, a AS occurrences FROM sc")
+INVERSE_WEIGHTS_SQL = (f"WITH {_q.POST_TOKENS}, {_q.nearest('capital')} "
+                       f"SELECT source_file, record_no, pos, word, {_q.weight_expr(1)} AS weight "
+                       "FROM dist WHERE word <> 'capital'")
+COOCCURRENCE_SQL = f"""
+WITH {_q.POST_TOKENS},
+has AS (SELECT rid, bool_or(word = 'capital') AS h FROM tok GROUP BY rid)
+SELECT word, count(*) FILTER (WHERE h) AS cooccurrences, count(*) AS occurrences
+FROM tok JOIN has USING (rid) WHERE word <> 'capital' GROUP BY word"""
+VOCABULARY_SQL = (f"WITH {_q.POST_TOKENS} SELECT word, count(*) AS occurrences, "
+                  "count(DISTINCT rid) AS documents FROM tok GROUP BY word")

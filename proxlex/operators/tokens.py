@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxlex.functions.text import normalize_target, tokens
+from proxlex.plans import sqlparts as _q
 
 def empty_tokens() -> Column:
     """An empty ``array<string>``."""
@@ -46,3 +47,9 @@ def target_positions(df: DataFrame, target: str, text_col: str = "text",
     holding = with_tokens.where(F.array_contains("_a", t))
     exploded = holding.select(*keep, F.posexplode("_a").alias("pos", "_w"))
     return exploded.where(F.col("_w") == t).select(*keep, F.col("pos").cast("long"))
+
+
+# SQL restatements (DuckDB, tables as views) used to cross-check these operators.
+TOKENS_SQL = f"WITH {_q.POST_TOKENS} SELECT source_file, record_no, pos, word FROM tok"
+TARGET_POSITIONS_SQL = (f"WITH {_q.POST_TOKENS} SELECT source_file, record_no, pos FROM tok "
+                        "WHERE word = 'capital'")

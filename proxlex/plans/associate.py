@@ -22,6 +22,7 @@ from proxlex.operators.stats import (
     weighted_occurrences,
     word_stats,
 )
+from proxlex.plans import sqlparts as _q
 
 
 def association_scores(docs: DataFrame, target: str, weight: int | str | WeightFn = 0,
@@ -164,3 +165,65 @@ def chain(docs: DataFrame, target: str, steps: int = 5, text_col: str = "text")
         visited.append(pick["word"])
         current = pick["word"]
     return spark.createDataFrame(rows, "step long, source string, word string, score double")
+
+
+# SQL restatements (DuckDB, tables as views) used to cross-check these plans.
+PRESENCE_TOP_WORDS_SQL = _q.ranking("capital", 0)
+INVERSE_TOP_WORDS_SQL = _q.ranking("capital", 1)
+SQRT_TOP_WORDS_SQL = _q.ranking("capital", 2)
+INVERSE_SQUARE_TOP_WORDS_SQL = _q.ranking("capital", 3)
+PRESENCE_SCORES_SQL = (f"WITH {_q.POST_TOKENS}, {_q.nearest('capital')}, "
+                       f"{_q.word_scores('capital', 0)} SELECT word, score FROM sc")
+INVERSE_SCORES_SQL = (f"WITH {_q.POST_TOKENS}, {_q.nearest('capital')}, "
+                      f"{_q.word_scores('capital', 1)} SELECT word, score FROM sc")
+SQRT_SCORES_SQL = (f"WITH {_q.POST_TOKENS}, {_q.nearest('capital')}, "
+                   f"{_q.word_scores('capital', 2)} SELECT word, score FROM sc")
+UNRANKED_PRESENCE_STATS_SQL = (
+    f"WITH {_q.POST_TOKENS}, {_q.nearest('capital')}, {_q.word_scores('capital', 0)} "
+    "SELECT word, s AS weight_sum, a AS occurrences, score FROM sc")
+CODED_CAPPED_SCORES_SQL = f"""
+WITH {_q.POST_TOKENS}, {_q.lagged('capital')}, {_q.word_scores('capital', 1, 'lag')}
+SELECT word, score FROM (
+  SELECT word, score, row_number() OVER (PARTITION BY score ORDER BY word) AS r FROM sc)
+WHERE r <= 100"""
+MODE_DIFF_SQL = f"""
+WITH {_q.POST_TOKENS}, {_q.nearest('capital')}, {_q.lagged('capital')},
+both_d AS (SELECT dist.word, dist.d AS de, lag.d AS dc FROM dist JOIN lag USING (rid, pos)),
+agg AS (SELECT word, sum({_q.weight_expr(1, 'de')}) AS se, sum({_q.weight_expr(1, 'dc')}) AS sc_,
+               count(*) AS a, count(*) FILTER (WHERE de IS DISTINCT FROM dc) AS nd
+        FROM both_d GROUP BY word)
+SELECT word,
+  CASE WHEN se > 0 THEN se * pow(ln(se), 3) / a ELSE 0.0 END AS score_exact,
+  CASE WHEN sc_ > 0 THEN sc_ * pow(ln(sc_), 3) / a ELSE 0.0 END AS score_coded
+FROM agg WHERE nd > 0"""
+MULTI_WEIGHT_SCORES_SQL = f"""
+WITH {_q.POST_TOKENS}, {_q.nearest('capital')},
+agg AS (SELECT word, sum({_q.weight_expr(0)}) AS s0, sum({_q.weight_expr(1)}) AS s1,
+               sum({_q.weight_expr(2)}) AS s2, count(*) AS a
+        FROM dist WHERE word <> 'capital' GROUP BY word)
+SELECT word,
+  CASE WHEN s0 > 0 THEN s0 * pow(ln(s0), 3) / a ELSE 0.0 END AS score_presence,
+  CASE WHEN s1 > 0 THEN s1 * pow(ln(s1), 3) / a ELSE 0.0 END AS score_inverse,
+  CASE WHEN s2 > 0 THEN s2 * pow(ln(s2), 3) / a ELSE 0.0 END AS score_sqrt
+FROM agg"""
+COLLECTION_TOP_WORDS_SQL = f"""
+WITH {_q.presence_group_scores('capital', 'collection')}
+SELECT g AS collection, rank, word, score FROM (
+  SELECT g, row_number() OVER (PARTITION BY g ORDER BY score DESC, word) AS rank, word, score
+  FROM gsc) WHERE rank <= 100"""
+NEWSGROUP_TOP_WORDS_SQL = f"""
+WITH {_q.presence_group_scores('capital', "lower(regexp_replace(newsgroup, '^\\s+|\\s+$', '', 'g'))")}
+SELECT g AS newsgroup, rank, word, score FROM (
+  SELECT g, row_number() OVER (PARTITION BY g ORDER BY score DESC, word) AS rank, word, score
+  FROM gsc) WHERE rank <= 20"""
+MONTH_TOP_WORDS_SQL = f"""
+WITH {_q.presence_group_scores('capital', "date_trunc('month', posted_at AT TIME ZONE 'UTC')")}
+SELECT g AS month, rank, word, score FROM (
+  SELECT g, row_number() OVER (PARTITION BY g ORDER BY score DESC, word) AS rank, word, score
+  FROM gsc) WHERE rank <= 20"""
+COLLECTION_SHIFT_SQL = f"""
+WITH {_q.presence_group_scores('capital', 'collection')},
+rk AS (SELECT g, word, score, row_number() OVER (PARTITION BY g ORDER BY score DESC, word) AS rank
+       FROM gsc)
+SELECT a.word, a.score AS score_2005, b.score AS score_2006, a.rank AS rank_2005, b.rank AS rank_2006
+FROM rk a JOIN rk b ON a.word = b.word AND a.g = '2005' AND b.g = '2006'"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from proxlex.functions.text import content_id, normalize_target
 from proxlex.operators.partitioning import broadcast_if_small
+from proxlex.plans import sqlparts as _q
 from proxlex.operators.stats import vocabulary
 from proxlex.operators.tokens import token_array
 
@@ -143,3 +144,49 @@ def target_frequency(posts: DataFrame, targets: DataFrame, group: str = "collect
     return out.select("target", group,
                       F.coalesce("documents", F.lit(0)).cast("long").alias("documents"),
                       F.coalesce("occurrences", F.lit(0)).cast("long").alias("occurrences"))
+
+
+# SQL restatements (DuckDB, tables as views) used to cross-check these reports.
+CORPUS_PROFILE_SQL = f"""
+WITH {_q.POST_TOKENS},
+per_row AS (SELECT collection, count(*) AS rows, count(DISTINCT doc_id) AS distinct_doc_ids,
+                   count(*) FILTER (WHERE text = '') AS empty_texts,
+                   count(*) FILTER (WHERE regexp_matches(text, '[^\\x00-\\x7F]')) AS non_ascii_texts,
+                   sum(len(regexp_extract_all(text, '[A-Za-z0-9_]+'))) AS tokens,
+                   sum(octet_length(encode(text))) AS bytes
+            FROM posts GROUP BY collection),
+vocab AS (SELECT collection, count(DISTINCT word) AS distinct_words FROM tok GROUP BY collection)
+SELECT p.collection, rows, distinct_doc_ids, empty_texts, non_ascii_texts, tokens,
+       coalesce(distinct_words, 0) AS distinct_words, bytes
+FROM per_row p LEFT JOIN vocab v USING (collection)"""
+DOCUMENTS_WITH_TARGET_SQL = """
+SELECT source_file, record_no, doc_id,
+       len(list_filter(t, lambda x: x = 'capital')) AS target_count, len(t) AS tokens
+FROM (SELECT source_file, record_no, doc_id,
+             list_transform(regexp_extract_all(text, '[A-Za-z0-9_]+'), lambda x: lower(x)) AS t
+      FROM posts)
+WHERE list_contains(t, 'capital')"""
+DUPLICATE_CONTENT_SQL = """
+SELECT doc_id, count(*) AS rows, count(DISTINCT source_file) AS files,
+       count(DISTINCT text) AS texts, count(DISTINCT collection) AS collections
+FROM posts GROUP BY doc_id HAVING count(*) > 1"""
+COLLECTION_OVERLAP_SQL = """
+SELECT doc_id, count(*) FILTER (WHERE collection = '2005') AS rows_2005,
+       count(*) FILTER (WHERE collection = '2006') AS rows_2006
+FROM posts GROUP BY doc_id
+HAVING count(*) FILTER (WHERE collection = '2005') > 0
+   AND count(*) FILTER (WHERE collection = '2006') > 0"""
+CONTENT_ID_AUDIT_SQL = """
+SELECT doc_id, 'post_' || md5(text) AS computed_id, count(*) AS rows,
+       doc_id = 'post_' || md5(text) AS matches
+FROM posts GROUP BY doc_id, text"""
+POSTED_AT_QUARANTINE_SQL = """
+SELECT source_file, record_no, doc_id, posted_at AT TIME ZONE 'UTC' AS posted_at,
+       CASE WHEN posted_at IS NULL THEN 'missing' ELSE 'out_of_range' END AS reason
+FROM posts
+WHERE posted_at IS NULL
+   OR NOT coalesce(posted_at AT TIME ZONE 'UTC' >= make_timestamp(TRY_CAST(collection AS INT), 1, 1, 0, 0, 0)
+          AND posted_at AT TIME ZONE 'UTC' < make_timestamp(TRY_CAST(collection AS INT) + 1, 1, 1, 0, 0, 0), false)"""
+CORPUS_DEDUP_SQL = """
+SELECT DISTINCT doc_id, text, collection, source_file, record_no,
+       posted_at AT TIME ZONE 'UTC' AS posted_at, newsgroup FROM posts"""

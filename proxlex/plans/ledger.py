@@ -121,3 +121,25 @@ def current_corpus(spark: SparkSession, corpus_path: str, log_path: str) -> Data
     latest = (log.where(F.col("event") == "committed").groupBy("path")
               .agg(F.max("run_id").alias("run_id")))
     return docs.join(latest, ["path", "run_id"]).select("path", "doc_no", "doc_id", "text")
+
+
+# SQL restatement (DuckDB, tables as views) used to cross-check the reconciliation.
+RECONCILE_SQL = """
+WITH sel AS (SELECT path FROM raw_files
+             WHERE regexp_extract(path, '([^/]*)$', 1) LIKE '%.bz2'
+                OR contains(regexp_extract(path, '([^/]*)$', 1), '.txt')),
+paths AS (SELECT path FROM sel UNION SELECT path FROM import_log),
+ev AS (SELECT l.path, l.event, l.logged_at,
+              l.event = 'committed' AND l.size_seen = r.size AND l.modified_seen = r.modified AS cur
+       FROM import_log l LEFT JOIN raw_files r USING (path)),
+agg AS (SELECT path, bool_or(coalesce(cur, false)) AS cur,
+               bool_or(event = 'committed') AS com, bool_or(event = 'failed') AS fail,
+               bool_or(event = 'started') AS st, max(logged_at) AS last_logged_at
+        FROM ev GROUP BY path)
+SELECT p.path,
+  CASE WHEN p.path NOT IN (SELECT path FROM raw_files) THEN 'missing_file'
+       WHEN coalesce(a.cur, false) THEN 'current' WHEN coalesce(a.com, false) THEN 'changed'
+       WHEN coalesce(a.fail, false) THEN 'failed' WHEN coalesce(a.st, false) THEN 'interrupted'
+       ELSE 'never' END AS status,
+  a.last_logged_at AT TIME ZONE 'UTC' AS last_logged_at
+FROM paths p LEFT JOIN agg a USING (path)"""

@@ -19,6 +19,7 @@ from proxlex.functions.text import is_single_token
 from proxlex.functions.weights import guarded, inverse, presence, square_root
 from proxlex.operators.ranking import score_order
 from proxlex.operators.tokens import token_array
+from proxlex.plans import sqlparts as _q
 
 DEFAULT_TOP_N = 100
 KNOWN_COLLECTIONS = ("2005", "2006")
@@ -154,3 +155,50 @@ def batch_associate(requests: DataFrame, posts: DataFrame, text_col: str = "text
     reqs = checked.select("request_id", "target", "weight", "top_n",
                           F.coalesce(F.col("collection"), F.lit(ALL_SCOPE)).alias("scope"))
     return answer_requests(posts, reqs, "collection", text_col, key_cols)
+
+
+# SQL restatements (DuckDB, tables as views) used to cross-check these plans.
+VALIDATED_REQUESTS_SQL = """
+WITH v AS (
+  SELECT request_id, lower(target) AS t, func_num, top_n AS tn, collection,
+         coalesce(regexp_full_match(lower(target), '[A-Za-z0-9_]+'), false) AS ok_t,
+         func_num IS NULL OR coalesce(regexp_full_match(func_num, '0*[0-2]'), false) AS ok_w,
+         top_n IS NULL OR top_n >= 1 AS ok_n,
+         collection IS NULL OR collection IN ('2005', '2006') AS ok_c
+  FROM requests)
+SELECT request_id, t AS target,
+       CASE WHEN func_num IS NULL THEN 0 WHEN ok_w THEN CAST(right(func_num, 1) AS INT) END AS weight,
+       CASE WHEN tn IS NULL THEN 100 WHEN ok_n THEN tn END AS top_n,
+       collection, ok_t AND ok_w AND ok_n AND ok_c AS valid,
+       CASE WHEN NOT ok_t THEN 'target' WHEN NOT ok_w THEN 'weight' WHEN NOT ok_n THEN 'top_n'
+            WHEN NOT ok_c THEN 'collection' END AS reason
+FROM v"""
+BATCH_TOP_WORDS_SQL = f"""
+WITH req AS (SELECT * FROM ({VALIDATED_REQUESTS_SQL}) WHERE valid),
+{_q.POST_TOKENS},
+rt AS (SELECT r.request_id, r.target, r.weight, r.top_n, t.rid, t.pos, t.word
+       FROM req r JOIN tok t ON r.collection IS NULL OR r.collection = t.collection),
+dist AS (SELECT request_id, target, weight, top_n, word, least(
+    pos - max(CASE WHEN word = target THEN pos END) OVER (PARTITION BY request_id, rid ORDER BY pos
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    min(CASE WHEN word = target THEN pos END) OVER (PARTITION BY request_id, rid ORDER BY pos
+          ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) - pos) AS d FROM rt),
+agg AS (SELECT request_id, top_n, word,
+               sum(CASE WHEN d IS NULL THEN 0.0 WHEN weight = 0 THEN 1.0
+                        WHEN weight = 1 THEN 1.0 + 1.0 / d ELSE 1.0 + sqrt(d) END) AS s,
+               count(*) AS a
+        FROM dist WHERE word <> target GROUP BY request_id, top_n, word),
+rk AS (SELECT request_id, top_n, word, {_q.SCORE} AS score,
+              row_number() OVER (PARTITION BY request_id ORDER BY {_q.SCORE} DESC, word) AS rank
+       FROM agg)
+SELECT request_id, rank, word, score FROM rk WHERE rank <= top_n"""
+TARGET_FREQUENCY_SQL = f"""
+WITH targets AS (SELECT DISTINCT lower(target) AS target FROM requests
+                 WHERE regexp_full_match(lower(target), '[A-Za-z0-9_]+')),
+{_q.POST_TOKENS},
+colls AS (SELECT DISTINCT collection FROM posts),
+hits AS (SELECT word AS target, collection, count(DISTINCT rid) AS documents, count(*) AS occurrences
+         FROM tok WHERE word IN (SELECT target FROM targets) GROUP BY word, collection)
+SELECT t.target, c.collection, coalesce(h.documents, 0) AS documents,
+       coalesce(h.occurrences, 0) AS occurrences
+FROM targets t CROSS JOIN colls c LEFT JOIN hits h ON h.target = t.target AND h.collection = c.collection"""

@@ -95,3 +95,50 @@ def shard_coverage(shards: DataFrame) -> DataFrame:
     words = copies.groupBy("request_id").agg(F.count_distinct("word").alias("words"))
     out = shard_level.join(words, "request_id")
     return out.select("request_id", "shards", "redelivered_shards", "words", "occurrences", "rows")
+
+
+# SQL restatements (DuckDB, tables as views) used to cross-check these plans.
+_TRUE_SCORES = """
+ts AS (SELECT request_id, word, max(-neg_score + 0.0) AS score FROM interim_scores
+       GROUP BY request_id, word)"""
+TOP_STORED_SCORES_SQL = f"""
+WITH {_TRUE_SCORES}
+SELECT request_id, rank, word, score FROM (
+  SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, word) AS rank,
+         word, score FROM ts) WHERE rank <= 100"""
+CAPPED_STORED_SCORES_SQL = f"""
+WITH {_TRUE_SCORES}
+SELECT request_id, word, score FROM (
+  SELECT request_id, word, score,
+         row_number() OVER (PARTITION BY request_id, score ORDER BY word) AS r FROM ts)
+WHERE r <= 100"""
+ALL_STORED_RANKS_SQL = f"""
+WITH {_TRUE_SCORES}
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, word) AS rank,
+       word, score FROM ts"""
+STORED_SCORES_AUDIT_SQL = """
+SELECT request_id, count(*) AS rows, count(DISTINCT word) AS distinct_words,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM interim_scores i2
+                                        WHERE i2.request_id = i.request_id)) AS repeated_rows,
+       count(*) FILTER (WHERE neg_score = 0) AS zero_rows,
+       count(*) FILTER (WHERE neg_score = 0 AND CAST(neg_score AS VARCHAR) LIKE '-%') AS negative_zero_rows,
+       count(*) FILTER (WHERE neg_score > 0) AS positive_rows
+FROM interim_scores i GROUP BY request_id"""
+MERGED_SHARD_STATS_SQL = """
+SELECT request_id, word, sum(weight_sum) AS weight_sum, sum(occurrences) AS occurrences,
+       count(DISTINCT shard_id) AS shards
+FROM (SELECT DISTINCT * FROM stat_shards) GROUP BY request_id, word"""
+SHARD_SCORES_SQL = """
+SELECT request_id, word,
+       CASE WHEN s > 0 THEN s * pow(ln(s), 3) / a ELSE 0.0 END AS score
+FROM (SELECT request_id, word, sum(weight_sum) AS s, sum(occurrences) AS a
+      FROM (SELECT DISTINCT * FROM stat_shards) GROUP BY request_id, word)"""
+SHARD_COVERAGE_SQL = """
+WITH c AS (SELECT shard_id, request_id, word, weight_sum, occurrences, count(*) AS copies
+           FROM stat_shards GROUP BY ALL)
+SELECT request_id, count(DISTINCT shard_id) AS shards,
+       count(DISTINCT shard_id) FILTER (WHERE copies > 1) AS redelivered_shards,
+       count(DISTINCT word) AS words, sum(occurrences) AS occurrences, sum(copies) AS rows
+FROM c GROUP BY request_id"""
+STORED_SCORES_ROUNDTRIP_SQL = """
+SELECT request_id, -neg_score + 0.0 AS score, word FROM interim_scores"""

@@ -128,3 +128,17 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 def read_lines(files: DataFrame) -> DataFrame:
     """Cleaned lines of the selected files: ``path``, ``line_no``, ``line``, ``is_marker``."""
     return clean_lines(raw_lines(files)).select("path", "line_no", "line", "is_marker")
+
+
+# SQL restatements (DuckDB, tables as views) used to cross-check file selection.
+FILE_SELECTION_SQL = """
+SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name,
+       regexp_extract(path, '([^/]*)$', 1) LIKE '%.bz2'
+         OR contains(regexp_extract(path, '([^/]*)$', 1), '.txt') AS selected,
+       regexp_extract(path, '([^/]*)$', 1) LIKE '%.bz2' AS compressed
+FROM raw_files"""
+NAME_COLLISIONS_SQL = f"""
+SELECT name, count(*) AS files, sum(size) AS bytes
+FROM (SELECT regexp_extract(path, '([^/]*)$', 1) AS name, size FROM raw_files)
+WHERE name LIKE '%.bz2' OR contains(name, '.txt')
+GROUP BY name HAVING count(*) >= 2"""
