@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from proxlex.operators.tokens import target_index_array, token_array
+from proxlex.operators.tokens import explode_nonempty, target_index_array, token_array
 from proxlex.plans import sqlparts as _q
 
 
@@ -51,8 +51,8 @@ def _gap_explode(base: DataFrame, keep: Sequence[str], carry: Sequence[str] = ()
         F.slice("_a", lo + 2, hi - lo - 1))
     bounded = gaps.select(*keep, *carry, left.alias("_l"), right.alias("_r"),
                           lo.alias("_lo"), segment.alias("_seg"))
-    toks = bounded.select(*keep, *carry, "_l", "_r", "_lo",
-                          F.posexplode("_seg").alias("_j", "word"))
+    toks = explode_nonempty(bounded, [*keep, *carry, "_l", "_r", "_lo"], F.col("_seg"),
+                            ["_j", "word"])
     pos = F.col("_lo") + F.lit(1) + F.col("_j")
     dist = F.least(pos - F.col("_l"), F.col("_r") - pos)
     return toks.select(*keep, *carry, pos.cast("long").alias("pos"), "word",

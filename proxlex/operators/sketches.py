@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxlex.operators.tokens import token_array
+from proxlex.operators.tokens import explode_nonempty, token_array
 
 # Relative standard deviation of the HyperLogLog++ estimates; three standard
 # deviations stay within 3%.
@@ -24,7 +24,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_words(df: DataFrame, group: str, text_col: str = "text",
                           rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per group: estimated number of distinct tokens."""
-    occ = df.select(group, F.explode(token_array(text_col)).alias("word"))
+    occ = explode_nonempty(df, [group], token_array(text_col), ["word"])
     return occ.groupBy(group).agg(
         F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
@@ -43,7 +43,7 @@ def heavy_hitters(df: DataFrame, support: float = 0.001, text_col: str = "text")
     reported and none below half of it.  The token total is a scalar
     subquery evaluated once.
     """
-    occ = df.select(F.explode(token_array(text_col)).alias("word"))
+    occ = explode_nonempty(df, [], token_array(text_col), ["word"])
     counts = occ.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     total = occ.agg(F.count(F.lit(1)).alias("n"))
     cut = F.lit(0.75 * support) * total.scalar()

@@ -17,7 +17,7 @@ from proxlex.functions.scoring import association_score
 from proxlex.functions.text import normalize_target
 from proxlex.functions.weights import WeightFn, guarded, inverse, presence, resolve, square_root
 from proxlex.operators.distance import nearest_distance
-from proxlex.operators.tokens import token_array
+from proxlex.operators.tokens import explode_nonempty, token_array
 from proxlex.plans import sqlparts as _q
 
 
@@ -29,8 +29,8 @@ def presence_occurrences(df: DataFrame, target: str, text_col: str = "text",
     """
     t = normalize_target(target)
     base = df.select(*keep, token_array(text_col).alias("_a"))
-    flagged = base.select(*keep, F.array_contains("_a", t).alias("_has"),
-                          F.explode("_a").alias("word"))
+    flagged = explode_nonempty(base, [*keep, F.array_contains("_a", t).alias("_has")],
+                               F.col("_a"), ["word"])
     return flagged.where(F.col("word") != t).select(
         *keep, "word", F.when(F.col("_has"), 1.0).otherwise(0.0).alias("weight"))
 
@@ -108,7 +108,7 @@ def vocabulary(df: DataFrame, text_col: str = "text", group: Sequence[str] = ())
     explode and one aggregate give both counts, with no document key.
     """
     base = df.select(*group, F.array_sort(token_array(text_col)).alias("_s"))
-    occ = base.select(*group, "_s", F.posexplode("_s").alias("_i", "word"))
+    occ = explode_nonempty(base, [*group, "_s"], F.col("_s"), ["_i", "word"])
     first = (F.col("_i") == 0) | (F.get(F.col("_s"), F.col("_i") - 1) != F.col("word"))
     return occ.groupBy(*group, "word").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_if(first).alias("documents"))

@@ -28,10 +28,25 @@ def target_index_array(words: Column, target: str | Column) -> Column:
                     lambda x: x.isNotNull())
 
 
+def explode_nonempty(df: DataFrame, cols, array: Column, names: Sequence[str]) -> DataFrame:
+    """``select(*cols, explode(array))`` (``posexplode`` when two names are given).
+
+    Uses the outer generator and drops its NULL row for empty arrays.  The
+    plain generator would make Spark infer a ``size(array) > 0`` filter and
+    push it into the scan, evaluating an expensive array expression (such
+    as tokenising) twice per row.
+    """
+    if len(names) == 2:
+        out = df.select(*cols, F.posexplode_outer(array).alias(*names))
+    else:
+        out = df.select(*cols, F.explode_outer(array).alias(names[0]))
+    return out.where(F.col(names[-1]).isNotNull())
+
+
 def tokenize(df: DataFrame, text_col: str = "text",
              keep: Sequence[str] = ()) -> DataFrame:
     """One row per token: the ``keep`` columns, ``pos`` (from 0) and ``word``."""
-    out = df.select(*keep, F.posexplode(token_array(text_col)).alias("pos", "word"))
+    out = explode_nonempty(df, keep, token_array(text_col), ["pos", "word"])
     return out.withColumn("pos", F.col("pos").cast("long"))
 
 
@@ -45,7 +60,7 @@ def target_positions(df: DataFrame, target: str, text_col: str = "text",
     t = normalize_target(target)
     with_tokens = df.select(*keep, token_array(text_col).alias("_a"))
     holding = with_tokens.where(F.array_contains("_a", t))
-    exploded = holding.select(*keep, F.posexplode("_a").alias("pos", "_w"))
+    exploded = explode_nonempty(holding, keep, F.col("_a"), ["pos", "_w"])
     return exploded.where(F.col("_w") == t).select(*keep, F.col("pos").cast("long"))
 
 

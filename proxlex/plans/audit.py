@@ -15,7 +15,7 @@ from proxlex.functions.text import content_id, normalize_target
 from proxlex.operators.partitioning import broadcast_if_small
 from proxlex.plans import sqlparts as _q
 from proxlex.operators.stats import vocabulary
-from proxlex.operators.tokens import token_array
+from proxlex.operators.tokens import explode_nonempty, token_array
 
 ROW_ID = ("source_file", "record_no", "doc_id")
 # Largest target set joined by broadcast; larger sets take a shuffle join.
@@ -33,7 +33,7 @@ def corpus_profile(posts: DataFrame, group: str = "collection") -> DataFrame:
         F.count_if(F.col("text").rlike(r"[^\x{00}-\x{7F}]")).alias("non_ascii_texts"),
         F.sum("_tokens").cast("long").alias("tokens"),
         F.sum(F.octet_length("text")).cast("long").alias("bytes"))
-    words = (posts.select(group, F.explode(a).alias("word")).distinct()
+    words = (explode_nonempty(posts, [group], a, ["word"]).distinct()
              .groupBy(group).agg(F.count(F.lit(1)).alias("distinct_words")))
     out = rows.join(words, group, "left")
     return out.select(group, "rows", "distinct_doc_ids", "empty_texts", "non_ascii_texts",
@@ -132,7 +132,7 @@ def target_frequency(posts: DataFrame, targets: DataFrame, group: str = "collect
     """
     s = F.array_sort(token_array("text"))
     base = posts.select(group, s.alias("_s"))
-    occ = base.select(group, "_s", F.posexplode("_s").alias("_i", "word"))
+    occ = explode_nonempty(base, [group, "_s"], F.col("_s"), ["_i", "word"])
     first = (F.col("_i") == 0) | (F.get(F.col("_s"), F.col("_i") - 1) != F.col("word"))
     tset = targets.select("target").distinct()
     side = broadcast_if_small(tset, BROADCAST_TARGETS)

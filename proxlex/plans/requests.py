@@ -18,7 +18,7 @@ from proxlex.functions.scoring import association_score
 from proxlex.functions.text import is_single_token
 from proxlex.functions.weights import guarded, inverse, presence, square_root
 from proxlex.operators.ranking import score_order
-from proxlex.operators.tokens import token_array
+from proxlex.operators.tokens import explode_nonempty, token_array
 from proxlex.plans import sqlparts as _q
 
 DEFAULT_TOP_N = 100
@@ -65,11 +65,11 @@ def target_document_stats(docs: DataFrame, targets: DataFrame, scope_col: str |
     tset = targets.select("target").distinct()
     n = tset.count()
     if n <= BROADCAST_TARGETS or not key_cols:
-        words = docs_a.select("scope", "_a", F.explode(F.array_distinct("_a")).alias("_w"))
+        words = explode_nonempty(docs_a, ["scope", "_a"], F.array_distinct("_a"), ["_w"])
         side = F.broadcast(tset) if n <= BROADCAST_TARGETS else tset
         pairs = words.join(side, words["_w"] == side["target"]).select("scope", "_a", "target")
     else:
-        words = docs_a.select(*key_cols, F.explode(F.array_distinct("_a")).alias("_w"))
+        words = explode_nonempty(docs_a, key_cols, F.array_distinct("_a"), ["_w"])
         keys = words.join(tset, words["_w"] == tset["target"]).select(*key_cols, "target").distinct()
         pairs = docs_a.join(keys, list(key_cols)).select("scope", "_a", "target")
     dist = _pair_distances(pairs)
@@ -93,7 +93,7 @@ def _pair_distances(pairs: DataFrame) -> DataFrame:
 def scoped_vocabulary(docs: DataFrame, scope_col: str | None, text_col: str = "text") -> DataFrame:
     """Occurrences per (``scope``, ``word``), for each scope value and for all rows (``*``)."""
     scope = F.col(scope_col) if scope_col else F.lit(ALL_SCOPE)
-    occ = docs.select(scope.alias("scope"), F.explode(token_array(text_col)).alias("word"))
+    occ = explode_nonempty(docs, [scope.alias("scope")], token_array(text_col), ["word"])
     per_scope = occ.groupBy("scope", "word").agg(F.count(F.lit(1)).alias("occurrences"))
     if not scope_col:
         return per_scope

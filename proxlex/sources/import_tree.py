@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from proxlex.operators.tokens import explode_nonempty
 from proxlex.functions.text import (
     DOCUMENT_MARKER,
     base_name,
@@ -105,7 +106,7 @@ def raw_lines(files: DataFrame, only_selected: bool = True) -> DataFrame:
         flagged = flagged.where(F.col("selected"))
     data = file_bytes(flagged.select("path", "compressed", "content"))
     text = data.select("path", latin1_text(F.col("data")).alias("_s"))
-    exploded = text.select("path", F.posexplode(split_lines(F.col("_s"))).alias("line_no", "raw"))
+    exploded = explode_nonempty(text, ["path"], split_lines(F.col("_s")), ["line_no", "raw"])
     return exploded.withColumn("line_no", F.col("line_no").cast("long"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from proxlex.functions.text import normalize_target
 from proxlex.operators.stats import presence_occurrences
-from proxlex.operators.tokens import token_array
+from proxlex.operators.tokens import explode_nonempty, token_array
 from proxlex.plans.corpus import import_documents
 
 
@@ -37,7 +37,7 @@ def streaming_daily_word_stats(posts: DataFrame, target: str, time_col: str = "p
 
 def streaming_vocabulary(posts: DataFrame, text_col: str = "text") -> DataFrame:
     """Running occurrences per word of a posts stream."""
-    occ = posts.select(F.explode(token_array(text_col)).alias("word"))
+    occ = explode_nonempty(posts, [], token_array(text_col), ["word"])
     return occ.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
