@@ -5,7 +5,8 @@ character only separates tokens.  Tokens are lower-cased after matching.  Only
 two non-ASCII characters lower-case into ASCII (U+0130 and U+212A); both are
 separators, so blanking them and lower-casing the whole text before matching
 gives exactly the lower-cased matches.  That keeps tokenising inside
-whole-stage code generation with no per-token lambda.
+whole-stage code generation with no per-token lambda; the blanking itself
+only runs on the rare texts that hold one of the two characters.
 """
 
 from __future__ import annotations
@@ -37,7 +38,11 @@ def tokens(text: Column | str) -> Column:
     NULL text gives NULL; empty text gives an empty array.
     """
     col = F.col(text) if isinstance(text, str) else text
-    blanked = F.translate(col, CASE_FOLD_INTO_ASCII, " " * len(CASE_FOLD_INTO_ASCII))
+    has_fold = F.lit(False)
+    for ch in CASE_FOLD_INTO_ASCII:
+        has_fold = has_fold | (F.instr(col, ch) > 0)
+    blanked = F.when(has_fold, F.translate(col, CASE_FOLD_INTO_ASCII,
+                                           " " * len(CASE_FOLD_INTO_ASCII))).otherwise(col)
     return F.regexp_extract_all(F.lower(blanked), F.lit(LOWER_TOKEN_PATTERN), 0)
 
 

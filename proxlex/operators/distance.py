@@ -17,16 +17,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql.types import ArrayType, LongType
 
 from proxlex.operators.tokens import explode_nonempty, target_index_array, token_array
 from proxlex.plans import sqlparts as _q
 
 
+# The cursor UDF ships its code with each task, so executors need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _with_target_positions(df: DataFrame, target: str | Column, text_col: str,
                            keep: Sequence[str]) -> DataFrame:
@@ -38,7 +45,7 @@ def _with_target_positions(df: DataFrame, target: str | Column, text_col: str,
     return base.select(*keep, "_a", "_t", h.alias("_h"))
 
 
-def _gap_explode(base: DataFrame, keep: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def explode_gaps(base: DataFrame, keep: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Explode each document into its non-target tokens with the exact distance."""
     carry = list(carry)
     gaps = base.select(*keep, "_a", "_h", *carry,
@@ -68,7 +75,7 @@ def exact_distances(df: DataFrame, target: str | Column, text_col: str = "text",
     when the document holds no target.
     """
     keep = list(keep)
-    return _gap_explode(_with_target_positions(df, target, text_col, keep), keep)
+    return explode_gaps(_with_target_positions(df, target, text_col, keep), keep)
 
 
 def lagged_cursor_distances(targets: np.ndarray, size: int) -> np.ndarray:
@@ -124,7 +131,7 @@ def both_distances(df: DataFrame, target: str | Column, text_col: str = "text",
     keep = list(keep)
     base = _with_target_positions(df, target, text_col, keep)
     base = base.withColumn("_d", _lagged_udf(F.col("_h"), F.size("_a")))
-    out = _gap_explode(base, keep, carry=["_d"])
+    out = explode_gaps(base, keep, carry=["_d"])
     lagged = F.get(F.col("_d"), F.col("pos").cast("int"))
     return out.select(*keep, "pos", "word", "distance",
                       lagged.cast("long").alias("lagged_distance"))

@@ -33,3 +33,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def materialize(df: DataFrame, purpose: str = "tables") -> DataFrame:
+    """Write ``df`` as a Parquet table under the session's checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor does not recompute what came before)
+    and stops the optimizer from copying filters of a small side table onto
+    the large side of a later join.  Unlike a reliable ``checkpoint()``,
+    which runs its input once to count and again to save, the input is
+    computed once.
+    """
+    from proxlex.session import work_dir
+
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -131,8 +131,10 @@ def two_hop(docs: DataFrame, target: str, n: int = 10, text_col: str = "text") -
     """
     from proxlex.plans.requests import ALL_SCOPE, answer_requests
 
+    from proxlex.operators.partitioning import materialize
+
     t = normalize_target(target)
-    first = associate(docs, t, 0, n, text_col)
+    first = materialize(associate(docs, t, 0, n, text_col))
     reqs = first.select(F.col("rank").alias("request_id"), F.col("word").alias("target"),
                         F.lit(0).alias("weight"), F.lit(n).alias("top_n"),
                         F.lit(ALL_SCOPE).alias("scope"))

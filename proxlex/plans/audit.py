@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxlex.functions.text import content_id, normalize_target
-from proxlex.operators.partitioning import broadcast_if_small
+from proxlex.operators.partitioning import broadcast_if_small, materialize
 from proxlex.plans import sqlparts as _q
 from proxlex.operators.stats import vocabulary
 from proxlex.operators.tokens import explode_nonempty, token_array
@@ -128,13 +128,14 @@ def target_frequency(posts: DataFrame, targets: DataFrame, group: str = "collect
     Each row contributes its distinct words with counts (sorted tokens, as in
     the vocabulary); those are joined with the small target set.  The grid of
     every target and every collection is the product of two one-row-per-value
-    tables.
+    tables.  The target set is checkpointed first, which keeps the optimizer
+    from copying its validity checks onto every token.
     """
     s = F.array_sort(token_array("text"))
     base = posts.select(group, s.alias("_s"))
     occ = explode_nonempty(base, [group, "_s"], F.col("_s"), ["_i", "word"])
     first = (F.col("_i") == 0) | (F.get(F.col("_s"), F.col("_i") - 1) != F.col("word"))
-    tset = targets.select("target").distinct()
+    tset = materialize(targets.select("target").distinct())
     side = broadcast_if_small(tset, BROADCAST_TARGETS)
     hits = occ.join(side, occ["word"] == side["target"]).groupBy(group, "target").agg(
         F.count_if(first).alias("documents"), F.count(F.lit(1)).alias("occurrences"))

@@ -11,6 +11,8 @@ words of its collection, of which at most ``max(top_n) + 1`` are needed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,14 +20,17 @@ from proxlex.functions.scoring import association_score
 from proxlex.functions.text import is_single_token
 from proxlex.functions.weights import guarded, inverse, presence, square_root
 from proxlex.operators.ranking import score_order
-from proxlex.operators.tokens import explode_nonempty, token_array
+from proxlex.operators.distance import explode_gaps
+from proxlex.operators.partitioning import materialize
+from proxlex.operators.tokens import explode_nonempty, target_index_array, token_array
 from proxlex.plans import sqlparts as _q
 
 DEFAULT_TOP_N = 100
 KNOWN_COLLECTIONS = ("2005", "2006")
 ALL_SCOPE = "*"
-# Largest target set joined by broadcast; larger sets take a shuffle join.
-BROADCAST_TARGETS = 100_000
+# Largest target set looked up as a literal set inside the scan; larger sets
+# are found with joins.
+INLINE_TARGETS = 10_000
 
 
 def validate_requests(requests: DataFrame,
@@ -52,82 +57,104 @@ def validate_requests(requests: DataFrame,
         (target_ok & fn_ok & top_ok & coll_ok).alias("valid"), reason.alias("reason"))
 
 
-def target_document_stats(docs: DataFrame, targets: DataFrame, scope_col: str | None,
-                          text_col: str = "text", key_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Per (``target``, ``scope``, ``word``): S under the three built-in weights.
+def _pair_distances(pairs: DataFrame, keep: Sequence[str] = ("scope", "target")) -> DataFrame:
+    """Exact distances for rows holding a token array ``_a`` and a ``target`` (may be NULL)."""
+    h = F.when(F.col("target").isNull(), F.array().cast("array<int>")).otherwise(
+        target_index_array(F.col("_a"), F.col("target")))
+    base = pairs.select(*keep, "_a", h.alias("_h"))
+    return explode_gaps(base, list(keep))
 
-    Only documents that hold a target contribute.  With ``key_cols`` and a
-    target set too large to broadcast, (document, target) pairs are found on
-    the key alone and joined back to the documents.
-    """
-    scope = F.col(scope_col) if scope_col else F.lit(ALL_SCOPE)
-    docs_a = docs.select(scope.alias("scope"), *key_cols, token_array(text_col).alias("_a"))
-    tset = targets.select("target").distinct()
-    n = tset.count()
-    if n <= BROADCAST_TARGETS or not key_cols:
-        words = explode_nonempty(docs_a, ["scope", "_a"], F.array_distinct("_a"), ["_w"])
-        side = F.broadcast(tset) if n <= BROADCAST_TARGETS else tset
-        pairs = words.join(side, words["_w"] == side["target"]).select("scope", "_a", "target")
-    else:
-        words = explode_nonempty(docs_a, key_cols, F.array_distinct("_a"), ["_w"])
-        keys = words.join(tset, words["_w"] == tset["target"]).select(*key_cols, "target").distinct()
-        pairs = docs_a.join(keys, list(key_cols)).select("scope", "_a", "target")
-    dist = _pair_distances(pairs)
+
+def _weighted_sums(dist: DataFrame, group: Sequence[str]) -> DataFrame:
     d = F.col("distance")
-    return dist.groupBy("target", "scope", "word").agg(
+    return dist.groupBy(*group).agg(
         F.sum(guarded(presence, d)).alias("s0"),
         F.sum(guarded(inverse, d)).alias("s1"),
-        F.sum(guarded(square_root, d)).alias("s2"))
+        F.sum(guarded(square_root, d)).alias("s2"),
+        F.count(F.lit(1)).alias("occurrences"))
 
 
-def _pair_distances(pairs: DataFrame) -> DataFrame:
-    """Exact distances for (scope, token array, target) rows."""
-    from proxlex.operators.distance import _gap_explode
-    from proxlex.operators.tokens import target_index_array
+def corpus_target_stats(docs: DataFrame, targets: list[str], scope_col: str | None,
+                        text_col: str = "text") -> DataFrame:
+    """One pass: per (``target``, ``scope``, ``word``) the three weight sums and a count.
+
+    Each document yields one NULL-target pass over all its tokens (whose
+    counts are the occurrences of every word) and one pass per requested
+    target it holds.  The target list is a literal set with a hashed lookup,
+    so finding the targets of a document costs one probe per distinct word.
+    """
+    scope = F.col(scope_col) if scope_col else F.lit(ALL_SCOPE)
+    base = docs.select(scope.alias("scope"), token_array(text_col).alias("_a"))
+    held = F.filter(F.array_distinct("_a"), lambda w: w.isin(*targets))
+    passes = F.concat(F.array(F.lit(None).cast("string")), held)
+    rows = base.select("scope", "_a", F.explode(passes).alias("target"))
+    return _weighted_sums(_pair_distances(rows), ["target", "scope", "word"])
 
-    base = pairs.select("scope", "target", "_a",
-                        target_index_array(F.col("_a"), F.col("target")).alias("_h"))
-    return _gap_explode(base, ["scope", "target"])
 
+def joined_target_stats(docs: DataFrame, tset: DataFrame, scope_col: str | None,
+                        text_col: str = "text", key_cols: tuple[str, ...] = ()) -> DataFrame:
+    """As :func:`corpus_target_stats` for target sets too large to inline, by joins.
 
-def scoped_vocabulary(docs: DataFrame, scope_col: str | None, text_col: str = "text") -> DataFrame:
-    """Occurrences per (``scope``, ``word``), for each scope value and for all rows (``*``)."""
+    Documents holding a target are found by joining each document's distinct
+    words with the targets; with ``key_cols`` only (key, target) pairs are
+    shuffled and joined back to the documents.  Occurrence counts come from a
+    separate pass (NULL target rows).
+    """
     scope = F.col(scope_col) if scope_col else F.lit(ALL_SCOPE)
-    occ = explode_nonempty(docs, [scope.alias("scope")], token_array(text_col), ["word"])
-    per_scope = occ.groupBy("scope", "word").agg(F.count(F.lit(1)).alias("occurrences"))
-    if not scope_col:
-        return per_scope
-    overall = per_scope.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
-    return per_scope.unionByName(overall.select(F.lit(ALL_SCOPE).alias("scope"), "word",
-                                                "occurrences"))
+    docs_a = docs.select(scope.alias("scope"), *key_cols, token_array(text_col).alias("_a"))
+    if key_cols:
+        words = explode_nonempty(docs_a, key_cols, F.array_distinct("_a"), ["_w"])
+        keys = (words.join(tset, words["_w"] == tset["target"])
+                .select(*key_cols, "target").distinct())
+        pairs = docs_a.join(keys, list(key_cols)).select("scope", "_a", "target")
+    else:
+        words = explode_nonempty(docs_a, ["scope", "_a"], F.array_distinct("_a"), ["_w"])
+        pairs = words.join(tset, words["_w"] == tset["target"]).select("scope", "_a", "target")
+    per_target = _weighted_sums(_pair_distances(pairs), ["target", "scope", "word"])
+    occ = explode_nonempty(docs_a, ["scope"], F.col("_a"), ["word"])
+    counts = occ.groupBy("scope", "word").agg(F.count(F.lit(1)).alias("occurrences")).select(
+        F.lit(None).cast("string").alias("target"), "scope", "word",
+        F.lit(0.0).alias("s0"), F.lit(0.0).alias("s1"), F.lit(0.0).alias("s2"), "occurrences")
+    return per_target.unionByName(counts)
 
 
 def answer_requests(docs: DataFrame, requests: DataFrame, scope_col: str | None = "collection",
-                    text_col: str = "text", key_cols: tuple[str, ...] = ()) -> DataFrame:
+                    text_col: str = "text", key_cols: tuple[str, ...] = (),
+                    inline_targets: int = INLINE_TARGETS) -> DataFrame:
     """Top words of many requests at once: ``request_id``, ``rank``, ``word``, ``score``.
 
     ``requests`` holds valid, normalised rows with ``request_id``, ``target``,
     ``weight`` (0, 1 or 2), ``top_n`` and ``scope`` (a value of ``scope_col``,
-    or ``*`` for all documents).
+    or ``*`` for all documents).  The per-word statistics of all requests are
+    computed in one pass and written to the checkpoint folder, since both
+    the weight sums and the occurrence counts are read from them.
     """
     reqs = requests.select("request_id", "target", "weight", "top_n", "scope")
-    stats = target_document_stats(docs, reqs, scope_col, text_col, key_cols)
+    sizes = reqs.agg(F.count_distinct("target").alias("n"), F.max("top_n").alias("widest")).first()
+    n, widest = sizes["n"], sizes["widest"]
+    tset = reqs.select("target").distinct()
+    if n <= inline_targets:
+        targets = [r[0] for r in tset.collect()]
+        raw = corpus_target_stats(docs, targets, scope_col, text_col)
+    else:
+        raw = joined_target_stats(docs, materialize(tset), scope_col, text_col, key_cols)
+    stats = materialize(raw)
     if scope_col:
-        stats = stats.unionByName(
-            stats.groupBy("target", "word").agg(F.sum("s0").alias("s0"), F.sum("s1").alias("s1"),
-                                                F.sum("s2").alias("s2"))
-            .withColumn("scope", F.lit(ALL_SCOPE)))
-    vocab = scoped_vocabulary(docs, scope_col, text_col)
+        overall = stats.groupBy("target", "word").agg(
+            *[F.sum(c).alias(c) for c in ("s0", "s1", "s2", "occurrences")])
+        stats = stats.unionByName(overall.withColumn("scope", F.lit(ALL_SCOPE)))
+    vocab = stats.where(F.col("target").isNull()).select("scope", "word", "occurrences")
+    sums = stats.where(F.col("target").isNotNull()).select("target", "scope", "word",
+                                                           "s0", "s1", "s2")
     s = (F.when(F.col("weight") == 0, F.col("s0")).when(F.col("weight") == 1, F.col("s1"))
          .otherwise(F.col("s2")))
-    joined = reqs.join(stats, ["target", "scope"]).where(F.col("word") != F.col("target"))
+    joined = reqs.join(sums, ["target", "scope"]).where(F.col("word") != F.col("target"))
     with_a = joined.join(vocab, ["scope", "word"])
     scored = with_a.select("request_id", "word", "top_n",
                            association_score(s, F.col("occurrences")).alias("score"))
     positive = scored.where(F.col("score") > 0)
-    widest = reqs.agg(F.max("top_n")).first()[0]
     if widest is None:
-        return positive.select(F.lit(None).cast("long").alias("request_id"),
+        return positive.select(F.col("request_id").cast("long"),
                                F.lit(None).cast("long").alias("rank"), "word", "score").limit(0)
     first_words = _first_words(vocab, int(widest) + 1)
     fillers = (reqs.join(first_words, "scope").where(F.col("word") != F.col("target"))

@@ -11,8 +11,10 @@ because Spark has no built-in for decompressing a binary column.
 from __future__ import annotations
 
 import bz2
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -30,6 +32,10 @@ from proxlex.functions.text import (
 
 LINE_BREAK = r"\r\n|\r|\n"
 
+# The decompression UDF ships its code with each task, so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_import_tree(spark: SparkSession, root: str) -> DataFrame:
     """List a folder tree of raw files as ``path`` (relative), ``modified``, ``size``, ``content``.
