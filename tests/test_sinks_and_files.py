@@ -60,3 +60,27 @@ def test_score_sequence_files_per_request(spark, scratch):
     back = sorted(map(tuple, read_scores_seq(spark, root).collect()))
     assert back == [(7, 0.0, "b"), (7, 2.5, "a"), (9, 0.0, "c"), (9, 1.0, "c")]
     assert all(str(s) != "-0.0" for _, s, _ in back)
+
+
+def test_command_line_runs_write_their_outputs(spark, sf001, scratch):
+    from proxlex import cli
+
+    out = os.path.join(scratch, "assoc")
+    cli.run_associate(spark, sf001, "capital", 1, 100, out)
+    lines = spark.read.text(out).collect()
+    assert len(lines) == 100
+    with pytest.raises(FileExistsError):
+        cli.run_associate(spark, sf001, "capital", 1, 100, out)
+    with pytest.raises(ValueError):
+        cli.run_associate(spark, sf001, "New York", 1, 100, os.path.join(scratch, "x"))
+    coded = os.path.join(scratch, "coded")
+    cli.run_associate(spark, sf001, "capital", 1, 100, coded, as_coded=True)
+    assert spark.read.text(coded).count() > 100
+    batch, invalid = os.path.join(scratch, "batch"), os.path.join(scratch, "invalid")
+    cli.run_batch(spark, sf001, batch, invalid)
+    cli.run_batch(spark, sf001, batch, invalid)
+    per_request = spark.read.text(batch).groupBy("request_id").count().collect()
+    assert per_request and all(r["count"] <= 100 for r in per_request)
+    corpus_out = os.path.join(scratch, "corpus")
+    cli.run_import(spark, sf001, corpus_out)
+    assert spark.read.parquet(corpus_out).count() > 0
