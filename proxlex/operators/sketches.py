@@ -41,11 +41,11 @@ def heavy_hitters(df: DataFrame, support: float = 0.001, text_col: str = "text")
     Counts are exact, from a partial aggregate per task, and the cut is taken
     at three quarters of ``support`` so that every word above the support is
     reported and none below half of it.  The token total is a scalar
-    subquery evaluated once.
+    subquery over the same per-word counts, whose shuffle Spark reuses.
     """
     occ = explode_nonempty(df, [], token_array(text_col), ["word"])
     counts = occ.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
-    total = occ.agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("occurrences").alias("n"))
     cut = F.lit(0.75 * support) * total.scalar()
     return counts.where(F.col("occurrences") > cut).select(
         "word", F.col("occurrences").cast("double"))

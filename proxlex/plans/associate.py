@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from proxlex.functions.text import normalize_target
 from proxlex.functions.weights import WeightFn, resolve
-from proxlex.operators.ranking import cap_ties, rank_all, top_words, top_words_per_group
+from proxlex.operators.ranking import cap_ties, rank_all_scalable, top_words, top_words_per_group
 from proxlex.operators.stats import (
     aggregate_stats,
     multi_weight_stats,
@@ -81,7 +81,7 @@ def association_shift(docs: DataFrame, target: str, group_col: str,
     scoped = docs.where(F.col(group_col).isin(left, right)).select(
         F.col(group_col).alias("_g"), F.col(text_col).alias("_text"))
     scores = association_scores(scoped, t, 0, "_text", group=["_g"])
-    ranked = rank_all(scores, group=["_g"])
+    ranked = rank_all_scalable(scores, group=["_g"])
     a = ranked.where(F.col("_g") == left).select(
         "word", F.col("score").alias(f"score_{left}"), F.col("rank").alias(f"rank_{left}"))
     b = ranked.where(F.col("_g") == right).select(

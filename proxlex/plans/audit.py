@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxlex.functions.text import content_id, normalize_target
-from proxlex.operators.partitioning import broadcast_if_small, materialize
+from proxlex.operators.partitioning import materialize
 from proxlex.plans import sqlparts as _q
 from proxlex.operators.stats import vocabulary
 from proxlex.operators.tokens import explode_nonempty, token_array
 
 ROW_ID = ("source_file", "record_no", "doc_id")
-# Largest target set joined by broadcast; larger sets take a shuffle join.
-BROADCAST_TARGETS = 100_000
+# Largest target set probed as a literal set; larger sets take a join.
+BROADCAST_TARGETS = 10_000
 
 
 def corpus_profile(posts: DataFrame, group: str = "collection") -> DataFrame:
@@ -126,21 +126,30 @@ def target_frequency(posts: DataFrame, targets: DataFrame, group: str = "collect
     """Per requested target and collection: rows holding it and its occurrences, zeros included.
 
     Each row contributes its distinct words with counts (sorted tokens, as in
-    the vocabulary); those are joined with the small target set.  The grid of
-    every target and every collection is the product of two one-row-per-value
-    tables.  The target set is checkpointed first, which keeps the optimizer
-    from copying its validity checks onto every token.
+    the vocabulary).  The target set is written to the checkpoint folder
+    first, which keeps the optimizer from copying its validity checks onto
+    every token, and its size is checked: a small set is probed as a hashed
+    literal set and spelled out per collection for the zero rows; a large one
+    is joined, and the grid is then the product of the two one-row-per-value
+    tables of targets and collections.
     """
     s = F.array_sort(token_array("text"))
     base = posts.select(group, s.alias("_s"))
     occ = explode_nonempty(base, [group, "_s"], F.col("_s"), ["_i", "word"])
     first = (F.col("_i") == 0) | (F.get(F.col("_s"), F.col("_i") - 1) != F.col("word"))
+    occ = occ.select(group, "word", first.alias("_first"))
     tset = materialize(targets.select("target").distinct())
-    side = broadcast_if_small(tset, BROADCAST_TARGETS)
-    hits = occ.join(side, occ["word"] == side["target"]).groupBy(group, "target").agg(
-        F.count_if(first).alias("documents"), F.count(F.lit(1)).alias("occurrences"))
     groups = posts.select(group).distinct()
-    grid = tset.crossJoin(groups)
+    if tset.count() <= BROADCAST_TARGETS:
+        names = [r[0] for r in tset.collect()]
+        matched = occ.where(F.col("word").isin(*names)).withColumnRenamed("word", "target")
+        listed = F.array(*[F.lit(x) for x in names]) if names else F.array().cast("array<string>")
+        grid = groups.select(group, F.explode(listed).alias("target"))
+    else:
+        matched = occ.join(tset, occ["word"] == tset["target"]).drop("word")
+        grid = tset.crossJoin(F.broadcast(groups))
+    hits = matched.groupBy(group, "target").agg(
+        F.count_if("_first").alias("documents"), F.count(F.lit(1)).alias("occurrences"))
     out = grid.join(hits, ["target", group], "left")
     return out.select("target", group,
                       F.coalesce("documents", F.lit(0)).cast("long").alias("documents"),

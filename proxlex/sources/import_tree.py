@@ -84,7 +84,9 @@ def bunzip2(content: Column) -> Column:
 def file_bytes(files: DataFrame) -> DataFrame:
     """Flagged files with ``data``: decompressed bytes for bzip2 names, stored bytes otherwise."""
     flagged = with_file_flags(files) if "compressed" not in files.columns else files
-    data = F.when(F.col("compressed"), bunzip2(F.col("content"))).otherwise(F.col("content"))
+    # Only compressed files' bytes are handed to Python; the others pass NULL.
+    unpacked = bunzip2(F.when(F.col("compressed"), F.col("content")))
+    data = F.when(F.col("compressed"), unpacked).otherwise(F.col("content"))
     return flagged.withColumn("data", data)
 
 

@@ -57,3 +57,20 @@ def test_batch_equals_one_query_per_request(spark):
                 .collect()]
         mine = sorted((x["rank"], x.word, x.score) for x in got if x.request_id == r.request_id)
         assert mine == want, r.request_id
+
+
+def test_joined_path_equals_inline_path(spark):
+    from proxlex.plans.requests import ALL_SCOPE, answer_requests
+
+    texts = ["capital city of the state", "the capital gains tax", "a kernel of truth",
+             "kernel panic in the city", "capital capital x y z", ""]
+    posts = spark.createDataFrame(
+        [(t, "2005" if i % 2 else "2006", f"f{i}", i) for i, t in enumerate(texts)],
+        "text string, collection string, source_file string, record_no long")
+    reqs = spark.createDataFrame(
+        [(1, "capital", 1, 5, ALL_SCOPE), (2, "kernel", 0, 3, "2005"), (3, "the", 2, 100, "2006")],
+        "request_id long, target string, weight int, top_n int, scope string")
+    inline = sorted(map(tuple, answer_requests(posts, reqs).collect()))
+    for keys in ((), ("source_file", "record_no")):
+        joined = answer_requests(posts, reqs, key_cols=keys, inline_targets=0)
+        assert sorted(map(tuple, joined.collect())) == inline
