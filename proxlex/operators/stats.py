@@ -29,8 +29,10 @@ def presence_occurrences(df: DataFrame, target: str, text_col: str = "text",
     """
     t = normalize_target(target)
     base = df.select(*keep, token_array(text_col).alias("_a"))
-    flagged = explode_nonempty(base, [*keep, F.array_contains("_a", t).alias("_has")],
-                               F.col("_a"), ["word"])
+    # The flag is computed once per document, before the explode; next to
+    # the generator Spark would evaluate it once per token.
+    flagged = base.select(*keep, "_a", F.array_contains("_a", t).alias("_has"))
+    flagged = explode_nonempty(flagged, [*keep, "_has"], F.col("_a"), ["word"])
     return flagged.where(F.col("word") != t).select(
         *keep, "word", F.when(F.col("_has"), 1.0).otherwise(0.0).alias("weight"))
 

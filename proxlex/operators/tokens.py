@@ -31,6 +31,9 @@ def target_index_array(words: Column, target: str | Column) -> Column:
 def explode_nonempty(df: DataFrame, cols, array: Column, names: Sequence[str]) -> DataFrame:
     """``select(*cols, explode(array))`` (``posexplode`` when two names are given).
 
+    ``cols`` should be plain columns: Spark evaluates other expressions of a
+    generator's select once per generated row, not once per input row.
+
     Uses the outer generator and drops its NULL row for empty arrays.  The
     plain generator would make Spark infer a ``size(array) > 0`` filter and
     push it into the scan, evaluating an expensive array expression (such
