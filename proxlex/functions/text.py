@@ -16,7 +16,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that form a token, as matched in the original text.
+# Characters that form a token, as matched in the text before lower-casing.
 TOKEN_PATTERN = r"[A-Za-z0-9_]+"
 # The same class after lower-casing the text.
 LOWER_TOKEN_PATTERN = r"[a-z0-9_]+"

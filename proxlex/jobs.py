@@ -72,7 +72,7 @@ def associate_custom_weight(spark, tables_dir, target=DEFAULT_TARGET, n=100,
 
 
 def associate_as_coded(spark, tables_dir, target=DEFAULT_TARGET, n=100):
-    """The original job as coded: lagging cursor distance, cap per distinct score."""
+    """Compatibility ranking: lagging cursor distance, cap per distinct score."""
     normalize_target(target)
     return assoc.associate_as_coded(_posts(spark, tables_dir), target, 1, n)
 

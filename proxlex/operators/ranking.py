@@ -55,8 +55,8 @@ def rank_all(scores: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 def cap_ties(scores: DataFrame, n: int = 100, group: Sequence[str] = ()) -> DataFrame:
     """At most ``n`` alphabetically first words for each distinct score (per group).
 
-    This is the limit as the original ranking stage applies it: one counter
-    per score value rather than one overall.
+    This is the limit of the compatibility mode of the ranking stage: one
+    counter per score value rather than one overall.
     """
     if n < 1:
         raise ValueError("n must be at least 1")

@@ -52,7 +52,12 @@ def associate(docs: DataFrame, target: str, weight: int | str | WeightFn = 0,
 
 def associate_as_coded(docs: DataFrame, target: str, weight: int | str | WeightFn = 1,
                        n: int = 100, text_col: str = "text") -> DataFrame:
-    """The original job's behaviour: lagged distances and a cap per distinct score."""
+    """Compatibility mode of stage one: cursor distances and a cap per distinct score.
+
+    Reproduces rankings stored by earlier stage-one runs, whose distance
+    cursor lags after runs of adjacent targets and whose limit applies to
+    each score value rather than overall.
+    """
     scores = association_scores(docs, target, weight, text_col, mode="lagged")
     return cap_ties(scores.select("word", "score"), n)
 

@@ -45,8 +45,10 @@ def read_import_tree(spark: SparkSession, root: str) -> DataFrame:
     listing = (spark.read.format("binaryFile")
                .option("recursiveFileLookup", "true")
                .load(root))
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + prefix.replace(".", r"\.").lstrip("/"), "")
+    # Listed paths carry a scheme ('file:/...', 's3a://...'); keep what follows the root.
+    root_part = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    start = F.instr(F.col("path"), F.lit(root_part)) + F.lit(len(root_part))
+    rel = F.substr(F.col("path"), start)
     return listing.select(rel.alias("path"), F.col("modificationTime").alias("modified"),
                           F.col("length").alias("size"), "content")
 

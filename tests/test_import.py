@@ -111,3 +111,19 @@ def test_resuming_imports_only_uncommitted_files(spark, tree, scratch):
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, full.collect()))
     runs = spark.read.parquet(corpus_path).groupBy("run_id").count().collect()
     assert [r.run_id for r in runs] == [1]
+
+
+def test_folder_tree_reads_like_the_table(spark, tree, scratch):
+    import os
+
+    root = os.path.join(scratch, "tree (copy)+1")
+    for path, content in FILES.items():
+        full = os.path.join(root, path)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "wb") as fh:
+            fh.write(content)
+    listed = import_tree.read_import_tree(spark, root)
+    # A file scan makes no split for a zero-byte file, so it is not listed.
+    assert sorted(r.path for r in listed.collect()) == sorted(p for p, c in FILES.items() if c)
+    got = sorted(map(tuple, corpus.import_documents(listed).collect()))
+    assert got == sorted(map(tuple, corpus.import_documents(tree).collect()))
