@@ -179,6 +179,13 @@ def batch_associate_requests(spark, tables_dir):
                                      _posts(spark, tables_dir))
 
 
+def stored_ranking_drift(spark, tables_dir, n=100):
+    """Words whose rank moved between each request's stored top list and a fresh run."""
+    return req_plans.ranking_drift(read_table(spark, tables_dir, "requests"),
+                                   _posts(spark, tables_dir),
+                                   read_table(spark, tables_dir, "interim_scores"), n)
+
+
 def target_frequency_by_collection(spark, tables_dir):
     """Rows and occurrences of each requested target per collection, zeros included."""
     reqs = req_plans.validate_requests(read_table(spark, tables_dir, "requests"))

@@ -229,3 +229,28 @@ hits AS (SELECT word AS target, collection, count(DISTINCT rid) AS documents, co
 SELECT t.target, c.collection, coalesce(h.documents, 0) AS documents,
        coalesce(h.occurrences, 0) AS occurrences
 FROM targets t CROSS JOIN colls c LEFT JOIN hits h ON h.target = t.target AND h.collection = c.collection"""
+
+
+def ranking_drift(requests: DataFrame, posts: DataFrame, stored: DataFrame, n: int = 100,
+                  text_col: str = "text") -> DataFrame:
+    """Per request with stored scores: words whose place differs between stored and fresh top lists.
+
+    The stored list is the request's ``n`` best stored scores (sign restored,
+    repeats once); the fresh list answers the same request over the corpus
+    now.  One row per word in either list whose rank or presence differs,
+    with both ranks and scores (NULL where a list lacks the word).
+    """
+    from proxlex.plans.stages import rank_interim_scores
+
+    old = rank_interim_scores(stored, n).select(
+        "request_id", "word", F.col("rank").alias("stored_rank"),
+        F.col("score").alias("stored_score"))
+    ids = old.select("request_id").distinct()
+    asked = requests.join(ids, "request_id", "left_semi")
+    fresh = batch_associate(asked, posts, text_col).where(F.col("rank") <= n).select(
+        "request_id", "word", F.col("rank").alias("fresh_rank"),
+        F.col("score").alias("fresh_score"))
+    both = old.join(fresh, ["request_id", "word"], "full")
+    moved = ~F.col("stored_rank").eqNullSafe(F.col("fresh_rank"))
+    return both.where(moved).select("request_id", "word", "stored_rank", "fresh_rank",
+                                    "stored_score", "fresh_score")

@@ -74,3 +74,21 @@ def test_joined_path_equals_inline_path(spark):
     for keys in ((), ("source_file", "record_no")):
         joined = answer_requests(posts, reqs, key_cols=keys, inline_targets=0)
         assert sorted(map(tuple, joined.collect())) == inline
+
+
+def test_ranking_drift_is_empty_for_a_fresh_copy_and_shows_changes(spark):
+    from proxlex.plans.requests import ranking_drift
+
+    texts = ["capital city of the state", "the capital gains tax", "kernel of truth",
+             "capital capital x y z", "nothing here"]
+    posts = spark.createDataFrame(
+        [(t, "2005" if i % 2 else "2006", f"f{i}", i) for i, t in enumerate(texts)],
+        "text string, collection string, source_file string, record_no long")
+    reqs = _requests(spark).where(F.col("request_id").isin(1, 4))
+    fresh = batch_associate(reqs, posts)
+    stored = fresh.select("request_id", (-F.col("score")).alias("neg_score"), "word")
+    assert ranking_drift(reqs, posts, stored).count() == 0
+    bumped = stored.withColumn(
+        "neg_score", F.when(F.col("word") == "z", F.lit(-99.0)).otherwise(F.col("neg_score")))
+    moved = ranking_drift(reqs, posts, bumped).collect()
+    assert moved and any(r.word == "z" and r.stored_rank == 1 for r in moved)
