@@ -189,12 +189,8 @@ def stored_ranking_drift(spark, tables_dir, n=100):
 def target_frequency_by_collection(spark, tables_dir):
     """Rows and occurrences of each requested target per collection, zeros included."""
     reqs = req_plans.validate_requests(read_table(spark, tables_dir, "requests"))
-    targets = reqs.where(F.col("reason").isNull() | (F.col("reason") != "target")).select(
-        "target").where(F.col("target").isNotNull())
-    from proxlex.functions.text import is_single_token
-
-    targets = targets.where(is_single_token(F.col("target")))
-    return audit.target_frequency(_posts(spark, tables_dir), targets)
+    targets = reqs.where(F.col("reason").isNull() | (F.col("reason") != "target"))
+    return audit.target_frequency(_posts(spark, tables_dir), targets.select("target"))
 
 
 # Tokens and distances ------------------------------------------------------
@@ -331,22 +327,12 @@ def file_discovery(spark, tables_dir):
 
 def basename_collisions(spark, tables_dir):
     """Selected file names shared by several folders, with their total size."""
-    chosen = import_tree.selected_files(_files(spark, tables_dir))
-    per_name = chosen.groupBy("name").agg(F.count(F.lit(1)).alias("files"),
-                                          F.sum("size").cast("long").alias("bytes"))
-    return per_name.where(F.col("files") >= 2)
+    return corpus.basename_collisions(_files(spark, tables_dir))
 
 
 def import_bz2(spark, tables_dir):
     """Sizes and line counts of the bzip2 files after decompression."""
-    files = import_tree.with_file_flags(_files(spark, tables_dir)).where(F.col("compressed"))
-    data = import_tree.file_bytes(files)
-    text = import_tree.latin1_text(F.col("data"))
-    return data.select(
-        "path", F.octet_length("content").cast("long").alias("compressed_bytes"),
-        F.octet_length("data").cast("long").alias("raw_bytes"),
-        F.when(F.col("data").isNotNull(), F.size(import_tree.split_lines(text)))
-        .cast("long").alias("lines"))
+    return corpus.bzip2_report(_files(spark, tables_dir))
 
 
 def read_raw_lines(spark, tables_dir):
@@ -356,26 +342,12 @@ def read_raw_lines(spark, tables_dir):
 
 def marker_anomalies(spark, tables_dir):
     """Lines holding the marker that are not exactly a marker line."""
-    from proxlex.functions.text import DOCUMENT_MARKER
-
-    lines = import_tree.clean_lines(import_tree.raw_lines(_files(spark, tables_dir)))
-    raw = F.col("line")
-    odd = lines.where(raw.contains(DOCUMENT_MARKER) & (raw != DOCUMENT_MARKER))
-    kind = F.when(raw.startswith(DOCUMENT_MARKER), "trailing_text").otherwise("not_at_start")
-    return odd.select("path", "line_no", kind.alias("kind"), "line")
+    return corpus.marker_anomalies(_files(spark, tables_dir))
 
 
 def high_byte_report(spark, tables_dir):
     """Per selected file: lines, lines with high bytes, and high bytes."""
-    files = _files(spark, tables_dir)
-    lines = import_tree.clean_lines(import_tree.raw_lines(files))
-    per_file = lines.groupBy("path").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("high_bytes") > 0).alias("high_lines"),
-        F.sum("high_bytes").cast("long").alias("high_bytes"))
-    chosen = import_tree.selected_files(files).select("path")
-    out = chosen.join(per_file, "path", "left")
-    return out.select("path", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                for c in ("lines", "high_lines", "high_bytes")])
+    return corpus.high_byte_report(_files(spark, tables_dir))
 
 
 def split_documents(spark, tables_dir):

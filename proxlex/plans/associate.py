@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 from proxlex.functions.text import normalize_target
 from proxlex.functions.weights import WeightFn, resolve
 from proxlex.operators.ranking import cap_ties, rank_all_scalable, top_words, top_words_per_group
-from proxlex.operators.stats import (
-    aggregate_stats,
-    multi_weight_stats,
-    score_words,
-    weighted_occurrences,
-    word_stats,
-)
+from proxlex.operators.stats import multi_weight_stats, score_words, word_stats
 from proxlex.plans import sqlparts as _q
 
 

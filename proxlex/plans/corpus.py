@@ -103,3 +103,55 @@ def import_totals(files: DataFrame) -> DataFrame:
         F.expr("bytes div 1048576").cast("long").alias("megabytes"),
         F.when(F.col("records") > 0, F.expr("bytes div records")).cast("long")
         .alias("avg_record_bytes"))
+
+
+def bzip2_report(files: DataFrame) -> DataFrame:
+    """Per '.bz2' file: compressed bytes, decompressed bytes and lines (NULL when not bzip2)."""
+    from proxlex.functions.text import latin1_text
+    from proxlex.sources.import_tree import file_bytes, split_lines, with_file_flags
+
+    flagged = with_file_flags(files).where(F.col("compressed"))
+    data = file_bytes(flagged)
+    lines = F.size(split_lines(latin1_text(F.col("data"))))
+    return data.select(
+        "path", F.octet_length("content").cast("long").alias("compressed_bytes"),
+        F.octet_length("data").cast("long").alias("raw_bytes"),
+        F.when(F.col("data").isNotNull(), lines).cast("long").alias("lines"))
+
+
+def marker_anomalies(files: DataFrame) -> DataFrame:
+    """Lines holding the marker that are not exactly a marker line, with their kind.
+
+    ``trailing_text``: the line starts with the marker and goes on (it still
+    closes a document); ``not_at_start``: the marker sits later in the line,
+    which is then ordinary text.
+    """
+    from proxlex.functions.text import DOCUMENT_MARKER
+
+    lines = clean_lines(raw_lines(files))
+    line = F.col("line")
+    odd = lines.where(line.contains(DOCUMENT_MARKER) & (line != DOCUMENT_MARKER))
+    kind = F.when(line.startswith(DOCUMENT_MARKER), "trailing_text").otherwise("not_at_start")
+    return odd.select("path", "line_no", kind.alias("kind"), "line")
+
+
+def high_byte_report(files: DataFrame) -> DataFrame:
+    """Per selected file: lines, lines with bytes above 0x7F, and the number of such bytes."""
+    lines = clean_lines(raw_lines(files))
+    per_file = lines.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("high_bytes") > 0).alias("high_lines"),
+        F.sum("high_bytes").cast("long").alias("high_bytes"))
+    out = selected_files(files).select("path").join(per_file, "path", "left")
+    return out.select("path", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                for c in ("lines", "high_lines", "high_bytes")])
+
+
+def basename_collisions(files: DataFrame) -> DataFrame:
+    """Selected file names shared by two or more paths, with the number of paths and bytes.
+
+    An importer that names its outputs after the file name alone would let
+    these overwrite each other; documents here are keyed by full path.
+    """
+    per_name = selected_files(files).groupBy("name").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size").cast("long").alias("bytes"))
+    return per_name.where(F.col("files") >= 2)

@@ -127,3 +127,30 @@ def test_folder_tree_reads_like_the_table(spark, tree, scratch):
     assert sorted(r.path for r in listed.collect()) == sorted(p for p, c in FILES.items() if c)
     got = sorted(map(tuple, corpus.import_documents(listed).collect()))
     assert got == sorted(map(tuple, corpus.import_documents(tree).collect()))
+
+
+def test_bzip2_report(tree):
+    got = {r.path: r for r in corpus.bzip2_report(tree).collect()}
+    assert set(got) == {"f.bz2", "broken.bz2"}
+    assert got["f.bz2"].raw_bytes == len(A) and got["f.bz2"].lines == 7
+    assert got["f.bz2"].compressed_bytes == len(FILES["f.bz2"])
+    assert got["broken.bz2"].raw_bytes is None and got["broken.bz2"].lines is None
+
+
+def test_marker_anomalies_and_high_bytes(tree):
+    odd = {(r.path, r.line_no): r.kind for r in corpus.marker_anomalies(tree).collect()}
+    assert odd[("a.txt", 2)] == "trailing_text" and odd[("a.txt", 4)] == "not_at_start"
+    assert ("a.txt", 3) not in odd
+    high = {r.path: (r.lines, r.high_lines, r.high_bytes)
+            for r in corpus.high_byte_report(tree).collect()}
+    assert high["d.txt"] == (3, 1, 2)
+    assert high["e.txt"] == (0, 0, 0)
+    assert "no.md" not in high
+
+
+def test_name_collisions(spark):
+    rows = [("x/a.txt", T0, 3, bytearray(b"abc")), ("y/a.txt", T0, 4, bytearray(b"abcd")),
+            ("z/a.TXT", T0, 1, bytearray(b"a")), ("z/b.txt", T0, 1, bytearray(b"b"))]
+    files = spark.createDataFrame(rows, "path string, modified timestamp, size long, content binary")
+    got = [(r.name, r.files, r.bytes) for r in corpus.basename_collisions(files).collect()]
+    assert got == [("a.txt", 2, 7)]

@@ -6,7 +6,6 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from conftest import docs
 from proxlex.plans.associate import associate
 from proxlex.plans.requests import batch_associate, validate_requests
 
