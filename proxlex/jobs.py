@@ -486,11 +486,13 @@ def _two_deliveries(spark, df: DataFrame, folder: str, key: str):
     return deliver_rest
 
 
-def _run_stream_twice(spark, source: DataFrame, key: str, purpose: str, build):
-    """Run a complete-mode aggregate over ``source`` staged in two deliveries.
+def _run_stream_twice(spark, source: DataFrame, key: str, purpose: str, build,
+                      result_key: list[str]):
+    """Run an update-mode aggregate over ``source`` staged in two deliveries.
 
     The query stops after the first delivery and restarts from its
-    checkpoint for the second, as a service restart would.
+    checkpoint for the second, as a service restart would.  Returns the
+    latest value of every ``result_key``.
     """
     from proxlex.streaming import runner
 
@@ -499,11 +501,11 @@ def _run_stream_twice(spark, source: DataFrame, key: str, purpose: str, build):
     deliver_rest = _two_deliveries(spark, source, folder, key)
     for _ in range(2):
         stream = runner.file_stream(spark, folder, source.schema)
-        runner.run_complete(build(stream), f"{root}/checkpoint", f"{root}/snapshots")
+        runner.run_updates(build(stream), f"{root}/checkpoint", f"{root}/updates")
         if deliver_rest:
             deliver_rest()
             deliver_rest = None
-    return runner.latest_snapshot(spark, f"{root}/snapshots")
+    return runner.latest_values(spark, f"{root}/updates", result_key)
 
 
 def streaming_association(spark, tables_dir, target=DEFAULT_TARGET, n=100):
@@ -513,7 +515,7 @@ def streaming_association(spark, tables_dir, target=DEFAULT_TARGET, n=100):
     t = normalize_target(target)
     posts = read_table(spark, tables_dir, "posts")
     snap = _run_stream_twice(spark, posts, "source_file", "streaming_association",
-                             lambda s: streaming_word_stats(s, t))
+                             lambda s: streaming_word_stats(s, t), ["word"])
     return top_words(stat_ops.score_words(snap), n)
 
 
@@ -524,7 +526,7 @@ def windowed_association_stream(spark, tables_dir, target=DEFAULT_TARGET, n=10):
     t = normalize_target(target)
     posts = read_table(spark, tables_dir, "posts")
     snap = _run_stream_twice(spark, posts, "source_file", "windowed_association_stream",
-                             lambda s: streaming_daily_word_stats(s, t))
+                             lambda s: streaming_daily_word_stats(s, t), ["day", "word"])
     return top_words_per_group(stat_ops.score_words(snap), ["day"], n)
 
 
@@ -534,7 +536,7 @@ def streaming_vocabulary_counts(spark, tables_dir):
 
     posts = read_table(spark, tables_dir, "posts")
     return _run_stream_twice(spark, posts, "source_file", "streaming_vocabulary_counts",
-                             streaming_vocabulary)
+                             streaming_vocabulary, ["word"])
 
 
 def streaming_stats_merge(spark, tables_dir):
@@ -543,7 +545,7 @@ def streaming_stats_merge(spark, tables_dir):
 
     shards = read_table(spark, tables_dir, "stat_shards")
     snap = _run_stream_twice(spark, shards, "shard_id", "streaming_stats_merge",
-                             streaming_shard_merge)
+                             streaming_shard_merge, ["request_id", "word"])
     return snap.select("request_id", "word", "weight_sum", "occurrences",
                        F.col("shards").cast("long"))
 
