@@ -74,20 +74,37 @@ def _weighted_sums(dist: DataFrame, group: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("occurrences"))
 
 
+def _presence_sums(rows: DataFrame) -> DataFrame:
+    """Weight sums when only presence is asked for: no positions are needed.
+
+    A NULL-target row contributes occurrences only; a target row weighs
+    every token other than the target 1.
+    """
+    toks = explode_nonempty(rows, ["scope", "target"], F.col("_a"), ["word"])
+    toks = toks.where(F.col("target").isNull() | (F.col("word") != F.col("target")))
+    weight = F.when(F.col("target").isNull(), F.lit(0.0)).otherwise(F.lit(1.0))
+    return toks.groupBy("target", "scope", "word").agg(
+        F.sum(weight).alias("s0"), F.lit(None).cast("double").alias("s1"),
+        F.lit(None).cast("double").alias("s2"), F.count(F.lit(1)).alias("occurrences"))
+
+
 def corpus_target_stats(docs: DataFrame, targets: list[str], scope_col: str | None,
-                        text_col: str = "text") -> DataFrame:
+                        text_col: str = "text", presence_only: bool = False) -> DataFrame:
     """One pass: per (``target``, ``scope``, ``word``) the three weight sums and a count.
 
     Each document yields one NULL-target pass over all its tokens (whose
     counts are the occurrences of every word) and one pass per requested
     target it holds.  The target list is a literal set with a hashed lookup,
     so finding the targets of a document costs one probe per distinct word.
+    With ``presence_only`` no positions are computed and only ``s0`` is set.
     """
     scope = F.col(scope_col) if scope_col else F.lit(ALL_SCOPE)
     base = docs.select(scope.alias("scope"), token_array(text_col).alias("_a"))
     held = F.filter(F.array_distinct("_a"), lambda w: w.isin(*targets))
     passes = F.concat(F.array(F.lit(None).cast("string")), held)
     rows = base.select("scope", "_a", F.explode(passes).alias("target"))
+    if presence_only:
+        return _presence_sums(rows)
     return _weighted_sums(_pair_distances(rows), ["target", "scope", "word"])
 
 
@@ -130,12 +147,14 @@ def answer_requests(docs: DataFrame, requests: DataFrame, scope_col: str | None
     the weight sums and the occurrence counts are read from them.
     """
     reqs = requests.select("request_id", "target", "weight", "top_n", "scope")
-    sizes = reqs.agg(F.count_distinct("target").alias("n"), F.max("top_n").alias("widest")).first()
+    sizes = reqs.agg(F.count_distinct("target").alias("n"), F.max("top_n").alias("widest"),
+                     F.max("weight").alias("heaviest")).first()
     n, widest = sizes["n"], sizes["widest"]
+    presence_only = sizes["heaviest"] == 0
     tset = reqs.select("target").distinct()
     if n <= inline_targets:
         targets = [r[0] for r in tset.collect()]
-        raw = corpus_target_stats(docs, targets, scope_col, text_col)
+        raw = corpus_target_stats(docs, targets, scope_col, text_col, presence_only)
     else:
         raw = joined_target_stats(docs, materialize(tset), scope_col, text_col, key_cols)
     stats = materialize(raw)

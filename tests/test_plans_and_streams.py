@@ -67,3 +67,13 @@ def test_sketches_within_their_bounds(spark, sf001):
         hi = sum(1 for v in lengths if v <= q.tokens)
         target = q.quantile * len(lengths)
         assert lo - 0.005 * len(lengths) <= target <= hi + 0.005 * len(lengths)
+
+
+def test_two_hop_equals_direct_rankings(spark, sf001):
+    got = jobs.association_two_hop(spark, sf001).collect()
+    posts = read_table(spark, sf001, "posts")
+    firsts = sorted({(r.first_rank, r.first_word) for r in got})
+    assert len(firsts) == 10
+    for rank, word in firsts[:3]:
+        want = [(r["rank"], r.word) for r in associate(posts, word, 0, 10).collect()]
+        assert sorted((r.second_rank, r.second_word) for r in got if r.first_rank == rank) == want

@@ -91,3 +91,22 @@ def test_ranking_drift_is_empty_for_a_fresh_copy_and_shows_changes(spark):
         "neg_score", F.when(F.col("word") == "z", F.lit(-99.0)).otherwise(F.col("neg_score")))
     moved = ranking_drift(reqs, posts, bumped).collect()
     assert moved and any(r.word == "z" and r.stored_rank == 1 for r in moved)
+
+
+def test_presence_only_batches_skip_positions_and_agree(spark):
+    from proxlex.plans.requests import ALL_SCOPE, answer_requests
+
+    texts = ["capital city of the state", "the capital gains tax", "kernel of the truth",
+             "capital capital x y z", ""]
+    posts = spark.createDataFrame(
+        [(t, "2005" if i % 2 else "2006", f"f{i}", i) for i, t in enumerate(texts)],
+        "text string, collection string, source_file string, record_no long")
+    only0 = spark.createDataFrame(
+        [(1, "capital", 0, 5, ALL_SCOPE), (2, "the", 0, 4, "2005")],
+        "request_id long, target string, weight int, top_n int, scope string")
+    mixed = only0.unionByName(spark.createDataFrame(
+        [(3, "kernel", 1, 3, ALL_SCOPE)],
+        "request_id long, target string, weight int, top_n int, scope string"))
+    fast = sorted(map(tuple, answer_requests(posts, only0).collect()))
+    full = sorted(r for r in map(tuple, answer_requests(posts, mixed).collect()) if r[0] != 3)
+    assert fast == full
