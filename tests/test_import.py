@@ -154,3 +154,27 @@ def test_name_collisions(spark):
     files = spark.createDataFrame(rows, "path string, modified timestamp, size long, content binary")
     got = [(r.name, r.files, r.bytes) for r in corpus.basename_collisions(files).collect()]
     assert got == [("a.txt", 2, 7)]
+
+
+def test_due_files_follow_committed_events(spark, tree):
+    t1 = datetime.datetime(2020, 6, 1)
+    # Made-up ledger: a current commit, a stale commit, a start without commit, a failure.
+    log = spark.createDataFrame([
+        (1, "a.txt", "committed", len(FILES["a.txt"]), T0, t1),
+        (1, "a.txt", "committed", len(FILES["a.txt"]), T0, t1),
+        (1, "b.txt", "committed", 999, T0, t1),
+        (2, "c.txt", "started", len(FILES["c.txt"]), T0, t1),
+        (2, "d.txt", "failed", len(FILES["d.txt"]), T0, t1),
+        (3, "gone.txt", "committed", 5, T0, t1),
+    ], "run_id long, path string, event string, size_seen long, modified_seen timestamp, "
+       "logged_at timestamp")
+    due = {r.path for r in ledger.due_files(tree, log).collect()}
+    assert "a.txt" not in due and {"b.txt", "c.txt", "d.txt", "f.bz2"} <= due
+    assert "no.md" not in due
+    status = {r.path: r.status for r in ledger.reconcile(tree, log).collect()}
+    assert status["a.txt"] == "current" and status["b.txt"] == "changed"
+    assert status["c.txt"] == "interrupted" and status["d.txt"] == "failed"
+    assert status["gone.txt"] == "missing_file" and status["f.bz2"] == "never"
+    docs = ledger.incremental_documents(tree, log)
+    full = corpus.import_documents(tree).where("path != 'a.txt'")
+    assert sorted(map(tuple, docs.collect())) == sorted(map(tuple, full.collect()))

@@ -77,3 +77,25 @@ def test_two_hop_equals_direct_rankings(spark, sf001):
     for rank, word in firsts[:3]:
         want = [(r["rank"], r.word) for r in associate(posts, word, 0, 10).collect()]
         assert sorted((r.second_rank, r.second_word) for r in got if r.first_rank == rank) == want
+
+
+def test_chain_follows_best_unvisited_words(spark, sf001):
+    got = [(r.step, r.source, r.word) for r in jobs.association_chain(spark, sf001).collect()]
+    posts = read_table(spark, sf001, "posts")
+    visited, current = ["capital"], "capital"
+    for step, source, word in got:
+        assert source == current
+        best = [r for r in associate(posts, current, 0, len(visited) + 1).collect()
+                if r.word not in visited][0]
+        assert best.word == word and best.score > 0
+        visited.append(word)
+        current = word
+    assert len(got) == 5
+
+
+def test_distinct_id_estimate(spark, sf001):
+    posts = read_table(spark, sf001, "posts")
+    exact = {r.collection: r.n for r in posts.groupBy("collection").agg(
+        F.count_distinct("doc_id").alias("n")).collect()}
+    for r in jobs.distinct_content_approx(spark, sf001).collect():
+        assert abs(r.distinct_doc_ids - exact[r.collection]) <= 0.03 * exact[r.collection]
