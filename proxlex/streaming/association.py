@@ -53,3 +53,29 @@ def streaming_shard_merge(shards: DataFrame) -> DataFrame:
 def import_batch(files: DataFrame) -> DataFrame:
     """Documents of one micro-batch of arriving files (whole files per batch)."""
     return import_documents(files)
+
+
+def stream_import_tree(spark, root: str, checkpoint: str, corpus_sink: str,
+                       files_per_batch: int = 100) -> None:
+    """Import the files that have arrived under ``root`` since the last run, then stop.
+
+    Files are listed by Spark's ``binaryFile`` stream source (recursively);
+    each micro-batch's documents are written under ``corpus_sink`` by batch
+    id, and the checkpoint remembers which files were processed, so a rerun
+    imports only new files and a replayed batch overwrites its own output.
+    """
+    from pyspark.sql import functions as F
+
+    from proxlex.streaming.runner import run_append
+
+    prefix = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    schema = ("path string, modificationTime timestamp, length long, content binary")
+    listing = (spark.readStream.format("binaryFile").schema(schema)
+               .option("recursiveFileLookup", "true")
+               .option("maxFilesPerTrigger", files_per_batch)
+               .load(root))
+    start = F.instr(F.col("path"), F.lit(prefix)) + F.lit(len(prefix))
+    files = listing.select(F.substr(F.col("path"), start).alias("path"),
+                           F.col("modificationTime").alias("modified"),
+                           F.col("length").alias("size"), "content")
+    run_append(files, import_batch, checkpoint, corpus_sink)

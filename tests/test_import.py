@@ -178,3 +178,35 @@ def test_due_files_follow_committed_events(spark, tree):
     docs = ledger.incremental_documents(tree, log)
     full = corpus.import_documents(tree).where("path != 'a.txt'")
     assert sorted(map(tuple, docs.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_streaming_a_folder_imports_each_file_once(spark, scratch):
+    import os
+
+    from proxlex.streaming.association import stream_import_tree
+    from proxlex.streaming.runner import appended
+
+    root = os.path.join(scratch, "incoming")
+    os.makedirs(root)
+    first = {"a.txt": FILES["a.txt"], "f.bz2": FILES["f.bz2"]}
+    second = {"sub/b.txt": FILES["b.txt"], "no.md": FILES["no.md"]}
+
+    def drop(files):
+        for path, content in files.items():
+            full = os.path.join(root, path)
+            os.makedirs(os.path.dirname(full), exist_ok=True)
+            with open(full, "wb") as fh:
+                fh.write(content)
+
+    ckpt, sink = os.path.join(scratch, "ckpt"), os.path.join(scratch, "corpus")
+    drop(first)
+    stream_import_tree(spark, root, ckpt, sink)
+    drop(second)
+    stream_import_tree(spark, root, ckpt, sink)
+    stream_import_tree(spark, root, ckpt, sink)
+    schema = "path string, doc_no long, doc_id string, text string"
+    got = sorted((r.path, r.doc_no, r.text) for r in appended(spark, sink, schema).collect())
+    want = {("a.txt", 0, "a b c "), ("a.txt", 1, ""), ("sub/b.txt", 2, "tails ")}
+    assert want <= set(got)
+    assert len(got) == len(set(got)) == 3 + 3 + 3
+    assert not any(p == "no.md" for p, _, _ in got)
