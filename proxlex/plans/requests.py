@@ -176,7 +176,8 @@ def answer_requests(docs: DataFrame, requests: DataFrame, scope_col: str | None
         return positive.select(F.col("request_id").cast("long"),
                                F.lit(None).cast("long").alias("rank"), "word", "score").limit(0)
     first_words = _first_words(vocab, int(widest) + 1)
-    fillers = (reqs.join(first_words, "scope").where(F.col("word") != F.col("target"))
+    fillers = (reqs.join(first_words, "scope")
+               .where((F.col("_r") <= F.col("top_n") + 1) & (F.col("word") != F.col("target")))
                .join(positive.select("request_id", "word"), ["request_id", "word"], "left_anti")
                .select("request_id", "word", "top_n", F.lit(0.0).alias("score")))
     candidates = positive.unionByName(fillers)
@@ -188,10 +189,14 @@ def answer_requests(docs: DataFrame, requests: DataFrame, scope_col: str | None
 
 
 def _first_words(vocab: DataFrame, m: int) -> DataFrame:
-    """The ``m`` alphabetically first words of each scope."""
+    """The ``m`` alphabetically first words of each scope, with their place ``_r``.
+
+    A request needs at most ``top_n + 1`` of them (``top_n`` fillers, plus the
+    target itself), so each request joins only its own prefix.
+    """
     w = Window.partitionBy("scope").orderBy("word")
     return (vocab.select("scope", "word").withColumn("_r", F.row_number().over(w))
-            .where(F.col("_r") <= m).select("scope", "word"))
+            .where(F.col("_r") <= m))
 
 
 def batch_associate(requests: DataFrame, posts: DataFrame, text_col: str = "text",
