@@ -350,6 +350,11 @@ def high_byte_report(spark, tables_dir):
     return corpus.high_byte_report(_files(spark, tables_dir))
 
 
+def duplicate_raw_files(spark, tables_dir):
+    """Selected files whose decompressed bytes equal another's, which would import twice."""
+    return corpus.duplicate_raw_files(_files(spark, tables_dir))
+
+
 def split_documents(spark, tables_dir):
     """Candidate documents of the selected files, flagged closed and kept."""
     return corpus.split_documents(_files(spark, tables_dir))

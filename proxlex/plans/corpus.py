@@ -155,3 +155,21 @@ def basename_collisions(files: DataFrame) -> DataFrame:
     per_name = selected_files(files).groupBy("name").agg(
         F.count(F.lit(1)).alias("files"), F.sum("size").cast("long").alias("bytes"))
     return per_name.where(F.col("files") >= 2)
+
+
+def duplicate_raw_files(files: DataFrame) -> DataFrame:
+    """Selected files whose bytes, after decompression, equal another selected file's.
+
+    One row per shared content: its MD5, the number of paths holding it, the
+    decompressed size, and the first and last path in name order.  Only
+    hashes travel in the shuffle.
+    """
+    from proxlex.sources.import_tree import file_bytes, selected_files
+
+    data = file_bytes(selected_files(files).select("path", "compressed", "content"))
+    hashed = data.where(F.col("data").isNotNull()).select(
+        "path", F.md5("data").alias("content_md5"), F.octet_length("data").alias("_n"))
+    groups = hashed.groupBy("content_md5").agg(
+        F.count(F.lit(1)).alias("files"), F.max("_n").cast("long").alias("raw_bytes"),
+        F.min("path").alias("first_path"), F.max("path").alias("last_path"))
+    return groups.where(F.col("files") > 1)

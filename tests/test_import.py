@@ -210,3 +210,9 @@ def test_streaming_a_folder_imports_each_file_once(spark, scratch):
     assert want <= set(got)
     assert len(got) == len(set(got)) == 3 + 3 + 3
     assert not any(p == "no.md" for p, _, _ in got)
+
+
+def test_duplicate_raw_files(tree):
+    got = [(r.files, r.raw_bytes, r.first_path, r.last_path)
+           for r in corpus.duplicate_raw_files(tree).collect()]
+    assert got == [(3, len(A), "a.txt", "sub/g.txt.bak")]
