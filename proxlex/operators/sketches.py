@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxlex.operators.tokens import explode_nonempty, token_array
+from proxlex.plans import sqlparts as _q
 
 # Relative standard deviation of the HyperLogLog++ estimates; three standard
 # deviations stay within 3%.
@@ -60,3 +61,12 @@ def length_quantiles(df: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99
     pairs = est.select(F.posexplode("v").alias("i", "tokens"))
     lookup = F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1)
     return pairs.select(lookup.alias("quantile"), F.col("tokens").cast("long"))
+
+
+# SQL restatement (DuckDB, tables as views) of the frequent-word report: exact
+# counts above three quarters of the 0.001 support.
+FREQUENT_WORDS_SQL = f"""
+WITH {_q.POST_TOKENS},
+counts AS (SELECT word, count(*) AS n FROM tok GROUP BY word)
+SELECT word, n::DOUBLE AS occurrences FROM counts
+WHERE n > 0.75 * 0.001 * (SELECT sum(n) FROM counts)"""

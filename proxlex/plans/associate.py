@@ -228,3 +228,8 @@ rk AS (SELECT g, word, score, row_number() OVER (PARTITION BY g ORDER BY score D
        FROM gsc)
 SELECT a.word, a.score AS score_2005, b.score AS score_2006, a.rank AS rank_2005, b.rank AS rank_2006
 FROM rk a JOIN rk b ON a.word = b.word AND a.g = '2005' AND b.g = '2006'"""
+DAY_TOP_WORDS_SQL = f"""
+WITH {_q.presence_group_scores('capital', "date_trunc('day', posted_at AT TIME ZONE 'UTC')")}
+SELECT g AS day, rank, word, score FROM (
+  SELECT g, row_number() OVER (PARTITION BY g ORDER BY score DESC, word) AS rank, word, score
+  FROM gsc) WHERE rank <= 10"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from proxlex import jobs
-from proxlex.operators import distance, stats, tokens
+from proxlex.operators import distance, sketches, stats, tokens
 from proxlex.plans import associate, audit, ledger, requests, stages
 from proxlex.sources import import_tree
 from proxlex.testing.compare import duckdb_rows, same_rows
@@ -24,6 +24,7 @@ CASES = [
     (jobs.association_by_newsgroup, associate.NEWSGROUP_TOP_WORDS_SQL),
     (jobs.association_by_month, associate.MONTH_TOP_WORDS_SQL),
     (jobs.association_shift_between_collections, associate.COLLECTION_SHIFT_SQL),
+    (jobs.heavy_hitter_words, sketches.FREQUENT_WORDS_SQL),
     (jobs.validate_requests, requests.VALIDATED_REQUESTS_SQL),
     (jobs.batch_associate_requests, requests.BATCH_TOP_WORDS_SQL),
     (jobs.target_frequency_by_collection, requests.TARGET_FREQUENCY_SQL),
