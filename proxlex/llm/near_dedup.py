@@ -133,56 +133,90 @@ def _regions(docs: DataFrame, text: str, length: int, percent: int, common: Data
                        .where("low <> high").select("region", "node", "n").distinct(), "near")
 
 
-def _links(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Links that connect every two sets of a region that are similar enough, directly or not."""
+def _may_link(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share enough prefix shingles to be similar enough.
+
+    A similar pair has at least ``least`` common shingles.  The document whose
+    prefix ends first misses at most the others of its own, so the rest of its
+    prefix stands in both.
+    """
+    least = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    needed = F.greatest(F.lit(1), least - F.ceil(percent * F.greatest("n_a", "n_b") / 100) + 1)
+    left = marks.select(F.col("node").alias("a"), F.col("marks").alias("x"))
+    right = marks.select(F.col("node").alias("b"), F.col("marks").alias("y"))
+    return (pairs.join(left, "a").join(right, "b")
+            .where(F.size(F.array_intersect("x", "y")) >= needed).select("a", "b"))
+
+
+class _Sets:
+    """Shingle sets of nodes, read from the documents when a pair first needs them."""
+
+    def __init__(self, docs: DataFrame, one_each: DataFrame, length: int):
+        self.docs, self.one_each, self.length = docs, one_each, length
+        self.have: DataFrame | None = None
+
+    def of(self, pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        if self.have is not None:
+            wanted = wanted.join(self.have.select("node"), "node", "left_anti")
+        keys = materialize(self.one_each.join(wanted, "node"), "near")
+        schema = StructType([StructField("node", LongType()),
+                             StructField("shingles", ArrayType(LongType()))])
+        new = materialize(self.docs.join(keys, "key").select("node", "text").mapInArrow(
+            _full_sets("text", self.length), schema).dropDuplicates(["node"]), "near")
+        self.have = new if self.have is None else self.have.union(new)
+        return self.have
+
+
+def _links(regions: DataFrame, sets: _Sets, percent: int) -> DataFrame | None:
+    """Labels that two nodes share if links connect them; None without any link."""
     radius = (100 - percent) / 100
     links, labels, pivots = None, None, 1
+    marks = materialize(regions.groupBy("node").agg(F.collect_list("region").alias("marks")), "near")
     regions = regions.withColumn("away", F.lit(None).cast("double"))
+    region = Window.partitionBy("region")
     while True:
-        rows = regions
-        if labels is not None:
-            rows = rows.join(labels, "node", "left")
+        if labels is None:
+            rows = regions.withColumn("label", F.col("node"))
         else:
-            rows = rows.withColumn("label", F.col("node"))
-        rows = rows.withColumn("label", F.coalesce("label", "node"))
-        region = Window.partitionBy("region")
+            rows = regions.join(labels, "node", "left").withColumn(
+                "label", F.coalesce("label", "node"))
         rows = materialize(
             rows.withColumns({"low": F.min("label").over(region), "high": F.max("label").over(region)})
             .where("low <> high")
             .withColumns({"rank": F.row_number().over(region.orderBy("node")),
                           "first": F.min("node").over(region)})
             .select("region", "node", "n", "away", "label", "rank", "first"), "near")
+        if rows.isEmpty():
+            return labels
         p = rows.where(F.col("rank") <= pivots).select(
             "region", *[F.col(c).alias(f"p_{c}") for c in ("node", "n", "away", "label", "rank")])
         near = F.coalesce(F.abs(F.col("away") - F.col("p_away")) <= radius + 1e-9, F.lit(True))
-        pairs = materialize(
-            rows.join(p, "region").where(
-                (F.col("rank") > F.col("p_rank")) & (F.col("label") != F.col("p_label"))
-                & (100 * F.least("n", "p_n") >= percent * F.greatest("n", "p_n")) & near)
-            .select(F.col("p_node").alias("a"), F.col("node").alias("b")).distinct(), "near")
-        if not pairs.isEmpty():
-            left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-            right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-            both = F.size(F.array_intersect("x", "y"))
+        pairs = (rows.join(p, "region").where(
+            (F.col("rank") > F.col("p_rank")) & (F.col("label") != F.col("p_label"))
+            & (100 * F.least("n", "p_n") >= percent * F.greatest("n", "p_n")) & near)
+            .select(F.col("p_node").alias("a"), F.col("node").alias("b"),
+                    F.col("p_n").alias("n_a"), F.col("n").alias("n_b")).distinct())
+        pairs = materialize(_may_link(pairs, marks, percent), "near")
+        regions = rows.where(F.col("rank") > pivots)
+        if pairs.isEmpty():
+            regions = regions.select("region", "node", "n", "away")
+        else:
+            known = sets.of(pairs)
+            left = known.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+            right = known.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+            common = F.size(F.array_intersect("x", "y"))
+            union = F.size("x") + F.size("y") - F.col("common")
             tested = materialize(
-                pairs.join(left, "a").join(right, "b")
-                .select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("sum"))
-                .select("a", "b", (100 * F.col("both") >= percent * (F.col("sum") - F.col("both")))
-                        .alias("linked"),
-                        (1 - F.col("both") / (F.col("sum") - F.col("both"))).alias("distance")),
-                "near")
+                pairs.join(left, "a").join(right, "b").withColumn("common", common)
+                .select("a", "b", (100 * F.col("common") >= percent * union).alias("linked"),
+                        (1 - F.col("common") / union).alias("distance")), "near")
             found = tested.where("linked").select("a", "b")
-            links = found if links is None else materialize(links.union(found), "near")
+            links = found if links is None else links.union(found)
             labels = connected_components(links)
-            regions = (rows.where(F.col("rank") > pivots)
-                       .join(tested.select(F.col("a").alias("first"), F.col("b").alias("node"),
-                                           "distance"), ["first", "node"], "left")
-                       .select("region", "node", "n", F.coalesce("distance", F.lit(None))
-                               .alias("away")))
-        else:
-            regions = rows.where(F.col("rank") > pivots).select("region", "node", "n", "away")
-            if regions.isEmpty():
-                return labels
+            regions = regions.join(
+                tested.select(F.col("a").alias("first"), F.col("b").alias("node"), "distance"),
+                ["first", "node"], "left").select("region", "node", "n", F.col("distance").alias("away"))
         pivots *= GROWTH
 
 
@@ -207,15 +241,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     nodes = first.where("NOT common").select("key", "n", "node")
     regions = _regions(source, "text", length, percent, first.where("common"))
 
-    wanted = regions.select("node").distinct()
-    one_each = nodes.where("n > 0").groupBy("node").agg(F.min("key").alias("key")).join(wanted, "node")
-    sets = materialize(
-        source.join(one_each, "key").select("node", "text").mapInArrow(
-            _full_sets("text", length),
-            StructType([StructField("node", LongType()),
-                        StructField("shingles", ArrayType(LongType()))]))
-        .dropDuplicates(["node"]), "near")
-    labels = _links(regions, sets, percent)
+    one_each = nodes.where("n > 0").groupBy("node").agg(F.min("key").alias("key"))
+    labels = _links(regions, _Sets(source, one_each, length), percent)
     if labels is not None:
         nodes = nodes.join(labels, "node", "left").withColumn("node", F.coalesce("label", "node"))
     smallest = nodes.where("n > 0").groupBy("node").agg(F.min("key").alias("smallest"))
