@@ -9,7 +9,7 @@ first shingle, and any document within the radius has its own nearest pivot
 among a short prefix of that order: that prefix is the window into whose
 regions a document is replicated.
 
-Within a region, documents become pivots.  All others are compared with
+Within a region, the most central documents become pivots.  All others are compared with
 them, pairs whose distances to the first pivot differ by more than the radius
 are ruled out by the triangle inequality, and regions whose documents are
 all connected are finished.  What is left is joined again with more pivots,
@@ -33,7 +33,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, St
 from proxlex.llm.components import connected_components
 from proxlex.llm.words import (SPACES, alphabet, groups, hash_words, list_column, mix, shingles,
                                text_bytes)
-from proxlex.operators.partitioning import materialize
+from proxlex.operators.partitioning import broadcast_if_small, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,6 +41,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 LAST_SHINGLES = 1 << 17
 GROWTH = 8
+BROADCAST_KEYS = 1_000_000
 
 
 def shingle_sets(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,7 +160,8 @@ class _Sets:
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         if self.have is not None:
             wanted = wanted.join(self.have.select("node"), "node", "left_anti")
-        keys = materialize(self.one_each.join(wanted, "node"), "near")
+        keys = broadcast_if_small(materialize(self.one_each.join(wanted, "node"), "near"),
+                                  BROADCAST_KEYS)
         schema = StructType([StructField("node", LongType()),
                              StructField("shingles", ArrayType(LongType()))])
         new = materialize(self.docs.join(keys, "key").select("node", "text").mapInArrow(
@@ -172,9 +174,14 @@ def _links(regions: DataFrame, sets: _Sets, percent: int) -> DataFrame | None:
     """Labels that two nodes share if links connect them; None without any link."""
     radius = (100 - percent) / 100
     links, labels, pivots = None, None, 1
-    marks = materialize(regions.groupBy("node").agg(F.collect_list("region").alias("marks")), "near")
-    regions = regions.withColumn("away", F.lit(None).cast("double"))
     region = Window.partitionBy("region")
+    marks = materialize(
+        regions.withColumn("size", F.count("*").over(region)).groupBy("node")
+        .agg(F.collect_list("region").alias("marks"), F.sum("size").alias("centre")), "near")
+    # the original of many copies shares more with them than they do with each other
+    regions = regions.join(marks.select("node", "centre"), "node").withColumn(
+        "away", F.lit(None).cast("double"))
+    central = region.orderBy(F.desc("centre"), "node")
     while True:
         if labels is None:
             rows = regions.withColumn("label", F.col("node"))
@@ -184,9 +191,8 @@ def _links(regions: DataFrame, sets: _Sets, percent: int) -> DataFrame | None:
         rows = materialize(
             rows.withColumns({"low": F.min("label").over(region), "high": F.max("label").over(region)})
             .where("low <> high")
-            .withColumns({"rank": F.row_number().over(region.orderBy("node")),
-                          "first": F.min("node").over(region)})
-            .select("region", "node", "n", "away", "label", "rank", "first"), "near")
+            .withColumns({"rank": F.row_number().over(central), "first": F.first("node").over(central)})
+            .select("region", "node", "n", "centre", "away", "label", "rank", "first"), "near")
         if rows.isEmpty():
             return labels
         p = rows.where(F.col("rank") <= pivots).select(
@@ -200,7 +206,7 @@ def _links(regions: DataFrame, sets: _Sets, percent: int) -> DataFrame | None:
         pairs = materialize(_may_link(pairs, marks, percent), "near")
         regions = rows.where(F.col("rank") > pivots)
         if pairs.isEmpty():
-            regions = regions.select("region", "node", "n", "away")
+            regions = regions.select("region", "node", "n", "centre", "away")
         else:
             known = sets.of(pairs)
             left = known.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
@@ -216,7 +222,8 @@ def _links(regions: DataFrame, sets: _Sets, percent: int) -> DataFrame | None:
             labels = connected_components(links)
             regions = regions.join(
                 tested.select(F.col("a").alias("first"), F.col("b").alias("node"), "distance"),
-                ["first", "node"], "left").select("region", "node", "n", F.col("distance").alias("away"))
+                ["first", "node"], "left").select(
+                    "region", "node", "n", "centre", F.col("distance").alias("away"))
         pivots *= GROWTH
 
 
