@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LEAF_BYTES = 8
-KNOWN_STRINGS = 300_000
+KNOWN_STRINGS = 100_000
+DECODE_IDS = 1 << 19
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -151,11 +153,15 @@ def decode(docs: DataFrame, ranks_file: str, ids: str = "token_ids", name: str =
         begin = np.cumsum(length) - length
         data = np.frombuffer(b"".join(t for _, t in tokens), dtype=np.uint8)
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                column = part.column("_ids")
-                flat = column.flatten().to_numpy(zero_copy_only=False)
-                count = np.array([len(x) if x.is_valid else 0 for x in column], dtype=np.int64)
+            counts = pc.fill_null(pc.list_value_length(batch.column("_ids")), 0).to_numpy()
+            total = np.cumsum(counts, dtype=np.int64)
+            low = 0
+            while low < batch.num_rows:
+                done = total[low - 1] if low else 0
+                high = max(low + 1, int(np.searchsorted(total, done + DECODE_IDS, side="right")))
+                part, count = batch.slice(low, high - low), counts[low:high]
+                low = high
+                flat = part.column("_ids").flatten().to_numpy(zero_copy_only=False)
                 size = np.concatenate([[0], np.cumsum(length[flat])])
                 bounds = size[np.concatenate([[0], np.cumsum(count)])]
                 joined = data[ragged(begin[flat], length[flat])]

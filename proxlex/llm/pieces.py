@@ -12,6 +12,7 @@ before it and an apostrophe takes a short ending after it.
 from __future__ import annotations
 
 import sys
+from array import array
 from collections.abc import Callable
 from itertools import chain
 
@@ -28,7 +29,7 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
                0x202F, 0x205F, 0x3000]
 BLOCK_CHARS = 1 << 20
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 400_000
 
 
 def character_kinds() -> np.ndarray:
@@ -106,8 +107,9 @@ def encode_texts(texts: list[str | None], encode: Callable[[list[str]], list[lis
                  cache_name: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of every text, one after another, and each text's bounds.
 
-    ``encode`` gets every distinct piece of a block once; the ids of pieces
-    seen before are kept under ``cache_name`` for as long as the worker lives.
+    ``encode`` gets every distinct piece of a block once.  The ids of the first
+    KNOWN_PIECES pieces, most frequent ones among them, are kept under
+    ``cache_name`` for as long as the worker lives.
     """
     known = worker_cache().setdefault(cache_name, {})
     parts, counts = [], np.zeros(len(texts), dtype=np.int64)
@@ -125,13 +127,14 @@ def encode_texts(texts: list[str | None], encode: Callable[[list[str]], list[lis
         name, at, which = np.unique(mix((total[ends] - total[starts]) * inverse[starts]),
                                     return_index=True, return_inverse=True)
         names = name.tolist()
-        new = [i for i, n in enumerate(names) if n not in known]
-        if len(known) + len(new) > KNOWN_PIECES:
-            known.clear()
-            new = range(len(names))
-        known.update(zip((names[i] for i in new), encode(
-            [joined[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])))
-        ids = [known[n] for n in names]
+        ids = [known.get(n) for n in names]
+        new = [i for i, own in enumerate(ids) if own is None]
+        found = [array("i", own) for own in encode(
+            [joined[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])]
+        for i, own in zip(new, found):
+            ids[i] = own
+        room = max(0, KNOWN_PIECES - len(known))
+        known.update(zip((names[i] for i in new[:room]), found))
         length = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(length.sum()))
         begin = np.cumsum(length) - length
