@@ -232,7 +232,8 @@ def _post_task(frequent: np.ndarray, parts: int, table: np.ndarray, seen: np.nda
     return run
 
 
-def _score_task(totals: Totals):
+def _score_task(totals: Totals, parts: int):
+    """Sums of a part for each document, grouped by the part that adds them up."""
     def run(posts: pa.Table, model: pa.Table) -> pa.Table:
         flat = lambda name: (posts.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
                              if posts.num_rows else np.zeros(0))
@@ -243,12 +244,25 @@ def _score_task(totals: Totals):
                                       flat("contexts").astype(np.int64), totals)
         sums = [np.zeros(len(key)), *_sums(text, len(key), score, count)]
         own = [flat(n).astype(float) for n in ("n", "known", "score", "base")]
-        return pa.table([np.concatenate([key, flat("own").astype(np.int64)]),
-                         *[np.concatenate(pair) for pair in zip(sums, own)]],
-                        names=["key", "n", "known", "score", "base"])
+        keys = np.concatenate([key, flat("own").astype(np.int64)])
+        to = keys % parts
+        order = np.argsort(to, kind="stable")
+        part, first = np.unique(to[order], return_index=True)
+        bounds = np.append(first, len(order))
+        return pa.table([pa.array(part), _lists(bounds, keys[order], pa.int64()), *[
+            _lists(bounds, np.concatenate(pair)[order], pa.float64()) for pair in zip(sums, own)]],
+            names=["to", "keys", "n", "known", "score", "base"])
     return run
 
 
+def _add_up(table: pa.Table) -> pa.Table:
+    """One row per document from the sums of all parts."""
+    flat = lambda name: table.column(name).combine_chunks().flatten().to_numpy()
+    key, which = np.unique(flat("keys"), return_inverse=True)
+    names = ["n", "known", "score", "base"]
+    return pa.table([key, *[np.bincount(which, weights=flat(n)) for n in names]], names=["key", *names])
+
+
 def score_texts(docs: DataFrame, learn_from: DataFrame, key: str = "doc_id", text: str = "text",
                 contexts: int = CONTEXTS) -> DataFrame:
     """Per document its tokens, how many of them are known, and the log10 probability of its text.
@@ -301,10 +315,11 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, key: str = "doc_id", tex
         f"{lists}, keys array<long>, own array<long>, n array<double>, known array<double>, "
         "score array<double>, base array<double>")
     scored = posts.groupBy("part").cogroup(model.groupBy("part")).applyInArrow(
-        _score_task(totals), "key long, n double, known double, score double, base double")
+        _score_task(totals, parts), "to long, keys array<long>, n array<double>, known array<double>, "
+        "score array<double>, base array<double>").groupBy("to").applyInArrow(
+        _add_up, "key long, n double, known double, score double, base double")
     n_train = int(totals.customers.sum())
-    return (scored.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "known", "score", "base")])
-            .where("n > 0").select(
+    return (scored.where("n > 0").select(
         F.col("key").alias(key), F.round("n").cast("long").alias("n_tokens"),
         F.round("known").cast("long").alias("n_known"), F.lit(n_train).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n") * float(np.log10(n_train + totals.vocabulary + 1))).alias("base_score"),
