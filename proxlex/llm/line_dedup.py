@@ -69,17 +69,21 @@ def character_parity(line: Column) -> Column:
         F.when(c == "", 0).otherwise(F.call_function("shiftleft", F.lit(1), F.ascii(c) % 32))))
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two lines, longer than ``edits``, are within ``edits`` insertions, deletions, replacements.
+def characters(line: Column) -> Column:
+    """The characters of a line, one by one."""
+    return F.filter(F.split(line, ""), lambda c: c != "")
+
+
+def within_edits(x: Column, y: Column, edits: int) -> Column:
+    """Whether two lines, longer than ``edits`` and given by their characters, are within ``edits`` insertions, deletions, replacements.
 
     The band of cells near the diagonal moves down with every character of
-    ``b``.  Bits of ``up`` and ``down`` say where the distance grows or falls
+    ``y``.  Bits of ``up`` and ``down`` say where the distance grows or falls
     from one row of the band to the next; ``cost`` follows the lowest row of
-    the band to the end of ``a``, and then runs along it.
+    the band to the end of ``x``, and then runs along it.
     """
     width = 2 * edits + 1
     full, low = (1 << width) - 1, 1 << (width - 1)
-    x, y = F.filter(F.split(a, ""), lambda c: c != ""), F.filter(F.split(b, ""), lambda c: c != "")
     long = lambda n: F.lit(n).cast("long")
     shifted = lambda c: F.call_function("shiftright", c, F.lit(1))
     inverse = lambda c: F.bitwise_not(c).bitwiseAND(long(full))
@@ -88,33 +92,32 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         match = long(0)
         for bit in range(width):
             at = j - edits + bit
-            match = match + F.when((at >= 0) & (F.get(s["x"], F.greatest(at, F.lit(0))) == F.get(s["y"], j)),
+            match = match + F.when((at >= 0) & (F.get(x, F.greatest(at, F.lit(0))) == F.get(y, j)),
                                    long(1 << bit)).otherwise(long(0))
-        return F.struct(s["x"].alias("x"), s["y"].alias("y"), s["up"].alias("up"), s["down"].alias("down"),
+        return F.struct(s["up"].alias("up"), s["down"].alias("down"),
                         s["cost"].alias("cost"), match.alias("match"), j.alias("j"))
 
     def move(s: Column) -> Column:
         same = (((s["match"].bitwiseAND(s["up"]) + s["up"]).bitwiseXOR(s["up"]))
                 .bitwiseOR(s["match"]).bitwiseOR(s["down"]).bitwiseAND(long(full)))
-        return F.struct(s["x"].alias("x"), s["y"].alias("y"), s["up"].alias("up"), s["down"].alias("down"),
+        return F.struct(s["up"].alias("up"), s["down"].alias("down"),
                         s["cost"].alias("cost"), same.alias("same"), s["j"].alias("j"))
 
     def finish(s: Column) -> Column:
         right_up = s["down"].bitwiseOR(inverse(s["same"].bitwiseOR(s["up"])))
         right_down = s["same"].bitwiseAND(s["up"])
-        past = s["j"] - (F.size(s["x"]) - edits)
+        past = s["j"] - (F.size(x) - edits)
         row = F.when(past < 0, long(low)).otherwise(
             F.call_function("shiftright", long(low), F.greatest(past + 1, F.lit(0))))
         on = lambda bits: F.when(bits.bitwiseAND(row) != 0, 1).otherwise(0)
         cost = s["cost"] + F.when(past < 0, 1 - on(s["same"])).otherwise(on(right_up) - on(right_down))
         next_same = shifted(s["same"])
         return F.struct(
-            s["x"].alias("x"), s["y"].alias("y"),
             right_down.bitwiseOR(inverse(next_same.bitwiseOR(right_up))).alias("up"),
             next_same.bitwiseAND(right_up).alias("down"), cost.alias("cost"))
 
     through = lambda f, value: F.get(F.transform(F.array(value), f), F.lit(0))
-    start = F.struct(x.alias("x"), y.alias("y"), long(full - ((1 << edits) - 1)).alias("up"),
+    start = F.struct(long(full - ((1 << edits) - 1)).alias("up"),
                      long(0).alias("down"), F.lit(edits).alias("cost"))
     end = F.aggregate(F.sequence(F.lit(0), F.size(y) - 1), start,
                       lambda s, j: through(finish, through(move, step(s, j))))
@@ -140,7 +143,9 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
         & (apart <= 2 * max_edits)).select("a", "b").distinct(), "lines")
     wanted = broadcast_if_small(materialize(
         pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "lines"), BROADCAST_LINES)
-    texts = materialize(lines.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")), "lines")
+    # stored by character, so that a comparison does not split its lines at every step
+    texts = materialize(lines.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")).select(
+        "id", characters(F.col("line")).alias("line")), "lines")
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
     return both.where(within_edits(F.col("line_a"), F.col("line_b"), max_edits)).select("a", "b")

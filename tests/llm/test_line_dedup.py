@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from proxlex.llm.line_dedup import drop_repeated_lines, repeated_lines, within_edits
+from proxlex.llm.line_dedup import characters, drop_repeated_lines, repeated_lines, within_edits
 
 
 def changed(rng, line, edits):
@@ -34,7 +34,7 @@ def test_banded_distance(spark):
             pairs.append((a, b))
     df = spark.createDataFrame(pairs, "a string, b string")
     for edits in (1, 2, 3):
-        got = df.select("a", "b", within_edits(F.col("a"), F.col("b"), edits)).collect()
+        got = df.select("a", "b", within_edits(characters(F.col("a")), characters(F.col("b")), edits)).collect()
         assert [r[2] for r in got] == [distance(r[0], r[1]) <= edits for r in got]
 
 
