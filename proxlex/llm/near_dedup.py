@@ -96,14 +96,16 @@ def _prefixes(text: str, length: int, percent: int, last):
                     size = n - -(-percent * n // 100) + 1
                     chosen = (np.argpartition(order[own], size - 1)[:size] if size < n
                               else np.arange(n))
+                    chosen = chosen[np.argsort(order[own][chosen])]
                     rows.append((flat[own][chosen], node[i], n))
             if rows:
                 count = [len(r[0]) for r in rows]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([r[0] for r in rows]).view(np.int64)),
                      pa.array(np.repeat(np.array([r[1] for r in rows]), count).view(np.int64)),
-                     pa.array(np.repeat(np.array([r[2] for r in rows], np.int32), count))],
-                    names=["region", "node", "n"])
+                     pa.array(np.repeat(np.array([r[2] for r in rows], np.int32), count)),
+                     pa.array(np.concatenate([np.arange(c, dtype=np.int32) for c in count]))],
+                    names=["region", "node", "n", "at"])
     return run
 
 
@@ -118,7 +120,10 @@ def _full_sets(text: str, length: int):
 
 
 def _regions(docs: DataFrame, text: str, length: int, percent: int, common: DataFrame) -> DataFrame:
-    """Rows (region, node, n) of every region that holds at least two different sets."""
+    """Rows (region, node, n, at) of every region that holds at least two different sets.
+
+    ``at`` is the place of the region's shingle in the order of the node's own.
+    """
     often = (common.groupBy("node").agg(F.sum("n").alias("n"))
              .orderBy(F.desc("n"), "node").limit(LAST_SHINGLES).toPandas())
     shingle = often["node"].to_numpy(dtype=np.int64).view(np.uint64)
@@ -126,12 +131,12 @@ def _regions(docs: DataFrame, text: str, length: int, percent: int, common: Data
     rank = np.arange(len(shingle), 0, -1).astype(np.uint64)
     last = docs.sparkSession.sparkContext.broadcast((shingle[order], rank[order]))
     schema = StructType([StructField("region", LongType()), StructField("node", LongType()),
-                         StructField("n", IntegerType())])
+                         StructField("n", IntegerType()), StructField("at", IntegerType())])
     prefixes = docs.select(text).mapInArrow(_prefixes(text, length, percent, last), schema)
     region = Window.partitionBy("region")
     return materialize(prefixes.withColumns({"low": F.min("node").over(region),
                                              "high": F.max("node").over(region)})
-                       .where("low <> high").select("region", "node", "n").distinct(), "near")
+                       .where("low <> high").select("region", "node", "n", "at").distinct(), "near")
 
 
 def _may_link(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
@@ -192,21 +197,24 @@ def _links(regions: DataFrame, sets: _Sets, percent: int) -> DataFrame | None:
             rows.withColumns({"low": F.min("label").over(region), "high": F.max("label").over(region)})
             .where("low <> high")
             .withColumns({"rank": F.row_number().over(central), "first": F.first("node").over(central)})
-            .select("region", "node", "n", "centre", "away", "label", "rank", "first"), "near")
+            .select("region", "node", "n", "at", "centre", "away", "label", "rank", "first"), "near")
         if rows.isEmpty():
             return labels
         p = rows.where(F.col("rank") <= pivots).select(
-            "region", *[F.col(c).alias(f"p_{c}") for c in ("node", "n", "away", "label", "rank")])
+            "region", *[F.col(c).alias(f"p_{c}") for c in ("node", "n", "at", "away", "label", "rank")])
         near = F.coalesce(F.abs(F.col("away") - F.col("p_away")) <= radius + 1e-9, F.lit(True))
+        # the first common shingle of a similar pair has enough shingles after it in both
+        least = F.ceil(percent * (F.col("n") + F.col("p_n")) / (100 + percent))
+        enough = F.least(F.col("n") - F.col("at"), F.col("p_n") - F.col("p_at")) >= least
         pairs = (rows.join(p, "region").where(
             (F.col("rank") > F.col("p_rank")) & (F.col("label") != F.col("p_label"))
-            & (100 * F.least("n", "p_n") >= percent * F.greatest("n", "p_n")) & near)
+            & (100 * F.least("n", "p_n") >= percent * F.greatest("n", "p_n")) & enough & near)
             .select(F.col("p_node").alias("a"), F.col("node").alias("b"),
                     F.col("p_n").alias("n_a"), F.col("n").alias("n_b")).distinct())
         pairs = materialize(_may_link(pairs, marks, percent), "near")
         regions = rows.where(F.col("rank") > pivots)
         if pairs.isEmpty():
-            regions = regions.select("region", "node", "n", "centre", "away")
+            regions = regions.select("region", "node", "n", "at", "centre", "away")
         else:
             known = sets.of(pairs)
             left = known.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
@@ -223,7 +231,7 @@ def _links(regions: DataFrame, sets: _Sets, percent: int) -> DataFrame | None:
             regions = regions.join(
                 tested.select(F.col("a").alias("first"), F.col("b").alias("node"), "distance"),
                 ["first", "node"], "left").select(
-                    "region", "node", "n", "centre", F.col("distance").alias("away"))
+                    "region", "node", "n", "at", "centre", F.col("distance").alias("away"))
         pivots *= GROWTH
 
 
