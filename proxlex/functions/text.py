@@ -63,7 +63,7 @@ def normalize_target(target: str | None) -> str:
 
 def is_single_token(col: Column) -> Column:
     """True when a (lower-cased) string column is exactly one token."""
-    return F.coalesce(col.rlike("^" + TOKEN_PATTERN + "$"), F.lit(False))
+    return F.coalesce(col.rlike("^" + TOKEN_PATTERN + r"\z"), F.lit(False))
 
 
 def latin1_text(raw: Column) -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from proxlex.operators.partitioning import materialize
 
 
 def score_order() -> tuple:
@@ -77,9 +78,9 @@ def rank_all_scalable(scores: DataFrame, group: Sequence[str] = (), buckets: int
     """
     n = buckets or scores.sparkSession.sparkContext.defaultParallelism
     order = [*[F.col(g) for g in group], F.col("score").desc(), F.col("word").asc()]
-    sliced = (scores.select(*group, "word", "score")
-              .repartitionByRange(n, *order)
-              .withColumn("_slice", F.spark_partition_id()))
+    # stored once: the bounds of the slices are sampled and would differ in a second run
+    sliced = materialize(scores.select(*group, "word", "score").repartitionByRange(n, *order)
+                         .withColumn("_slice", F.spark_partition_id()), "ranks")
     counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -24,8 +24,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_words(df: DataFrame, group: str, text_col: str = "text",
                           rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per group: estimated number of distinct tokens."""
-    occ = explode_nonempty(df, [group], token_array(text_col), ["word"])
+    """Per group: estimated number of distinct tokens; 0 for a group without any."""
+    occ = df.select(group, F.explode_outer(token_array(text_col)).alias("word"))
     return occ.groupBy(group).agg(
         F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 

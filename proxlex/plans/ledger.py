@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from proxlex.operators.partitioning import materialize
 from proxlex.plans.corpus import import_documents
-from proxlex.sources.import_tree import selected_files
+from proxlex.sources.import_tree import file_bytes, selected_files
 
 LOG_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("path", StringType()),
@@ -95,7 +96,8 @@ def run_incremental_import(spark: SparkSession, files: DataFrame, log_path: str,
     for its due files, writes their documents, then logs ``committed``.  A
     rerun after a stop imports only files that no run committed, and
     :func:`current_corpus` shows each path's documents from its latest
-    committed run, so a re-imported path replaces its earlier documents.
+    committed run, so a re-imported path replaces its earlier documents.  Files
+    that cannot be decompressed are logged as ``failed`` and stay due.
     Returns the run id.
     """
     log = read_log(spark, log_path)
@@ -110,7 +112,9 @@ def run_incremental_import(spark: SparkSession, files: DataFrame, log_path: str,
     docs = import_documents(due).withColumn("run_id", F.lit(run_id).cast("long"))
     (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(corpus_path))
-    _log_events(spark, listing, run_id, "committed", log_path)
+    damaged = materialize(file_bytes(due).where("compressed AND data IS NULL").select("path"), "import")
+    _log_events(spark, listing.join(damaged, "path", "left_semi"), run_id, "failed", log_path)
+    _log_events(spark, listing.join(damaged, "path", "left_anti"), run_id, "committed", log_path)
     return run_id
 
 

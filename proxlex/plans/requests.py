@@ -44,7 +44,7 @@ def validate_requests(requests: DataFrame,
     target = F.lower(F.col("target"))
     target_ok = is_single_token(target)
     fn = F.col("func_num")
-    fn_ok = fn.isNull() | F.coalesce(fn.rlike(r"^0*[0-2]$"), F.lit(False))
+    fn_ok = fn.isNull() | F.coalesce(fn.rlike(r"^0*[0-2]\z"), F.lit(False))
     weight = F.when(fn.isNull(), F.lit(0)).when(fn_ok, F.substring(fn, -1, 1).cast("int"))
     top_ok = F.col("top_n").isNull() | (F.col("top_n") >= 1)
     top_n = F.when(F.col("top_n").isNull(), F.lit(DEFAULT_TOP_N)).when(top_ok, F.col("top_n"))

@@ -113,6 +113,19 @@ def test_resuming_imports_only_uncommitted_files(spark, tree, scratch):
     assert [r.run_id for r in runs] == [1]
 
 
+def test_damaged_files_fail_and_stay_due(spark, tree, scratch):
+    day = datetime.datetime(2007, 1, 1)
+    cut = bz2.compress(b"text\n" * 900)[:-9]  # a made-up damaged file
+    damaged = spark.createDataFrame([("cut.bz2", day, len(cut), bytearray(cut))], tree.schema)
+    log_path, corpus_path = f"{scratch}/log", f"{scratch}/corpus"
+    ledger.run_incremental_import(spark, tree.union(damaged), log_path, corpus_path)
+    log = spark.read.parquet(log_path)
+    bad = ["broken.bz2", "cut.bz2"]
+    assert sorted(r.path for r in log.where("event = 'failed'").collect()) == bad
+    due = ledger.due_files(tree.union(damaged), log)
+    assert sorted(r.path for r in due.collect()) == bad
+
+
 def test_folder_tree_reads_like_the_table(spark, tree, scratch):
     import os
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import docs
 from proxlex.operators.ranking import cap_ties, rank_all_scalable, top_words
+from proxlex.operators.sketches import approx_distinct_words
 from proxlex.operators.stats import merge_stats, word_stats
 from proxlex.plans.associate import association_scores, associate, associate_as_coded
 from proxlex.plans.incremental import StatsStore
@@ -46,6 +47,23 @@ def test_scalable_full_rank_matches_a_sort(spark):
     assert got == sorted(want)
 
 
+def test_full_ranks_do_not_depend_on_reused_exchanges(spark):
+    scores = spark.range(20_000).select(F.col("id").cast("string").alias("word"),
+                                        (F.xxhash64("id") % 50).cast("double").alias("score"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranks = sorted(r["rank"] for r in rank_all_scalable(scores).select("rank").collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert ranks == list(range(1, 20_001))
+
+
+def test_collections_without_words_have_none(spark):
+    texts = spark.createDataFrame([("a", ""), ("b", "x y x")], "collection string, text string")
+    got = {r[0]: r[1] for r in approx_distinct_words(texts, "collection").collect()}
+    assert got == {"a": 0.0, "b": 2.0}
+
+
 def test_merging_shard_statistics_is_independent_of_grouping(spark):
     texts = [f"{'capital ' if i % 3 == 0 else ''}alpha beta gamma delta {i % 5}" for i in range(40)]
     full = {r.word: (r.weight_sum, r.occurrences)

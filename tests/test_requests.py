@@ -18,6 +18,7 @@ REQUESTS = [
     (7, "capital", "x", None, None), (8, "capital", "3", None, None),
     (9, "capital", "2", 0, None), (10, "capital", "2", 3, "1999"),
     (11, None, "0", None, None), (12, "", "0", None, None), (13, "capital", "-1", None, None),
+    (14, "capital\n", "1", None, None), (15, "capital", "1\n", None, None),
 ]
 
 
@@ -31,9 +32,10 @@ def test_validation_rules(spark):
     got = {r.request_id: r for r in validate_requests(_requests(spark)).collect()}
     assert got[1].valid and got[1].weight == 1 and got[1].top_n == 100
     assert got[2].reason == "target" and got[3].reason == "target"
+    assert got[14].reason == "target"
     assert got[4].valid and got[4].target == "capital" and got[4].weight == 1
     assert got[5].valid and got[5].target == "kernel" and got[5].weight == 0
-    assert [got[i].reason for i in (6, 7, 8, 13)] == ["weight"] * 4
+    assert [got[i].reason for i in (6, 7, 8, 13, 15)] == ["weight"] * 5
     assert got[6].weight is None
     assert got[9].reason == "top_n" and got[9].top_n is None
     assert got[10].reason == "collection"
