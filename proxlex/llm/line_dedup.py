@@ -21,6 +21,8 @@ from proxlex.operators.partitioning import broadcast_if_small, materialize
 MAX_EDITS = 2
 MIN_CHARS = 30
 BROADCAST_LINES = 500_000
+# Characters counted one by one to rule out candidates, roughly by frequency.
+COUNTED = "etaoinsrhldcumfpgwybvkxjqz0123456789"
 
 
 def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -64,9 +66,46 @@ def probe_keys(line: Column, length: Column, edits: int) -> Column:
 
 
 def character_parity(line: Column) -> Column:
-    """32 bits: whether characters of each class occur an odd number of times; an edit flips two at most."""
-    return F.aggregate(F.split(line, ""), F.lit(0), lambda bits, c: bits.bitwiseXOR(
-        F.when(c == "", 0).otherwise(F.call_function("shiftleft", F.lit(1), F.ascii(c) % 32))))
+    """63 bits: whether characters of each class occur an odd number of times; an edit flips two at most.
+
+    Lower-case letters and digits are a class each.  They are taken out of the
+    line one after another, commonest first, and the bits say whether the
+    lengths in between are odd; neighbouring bits differ where a character's
+    count is odd.  Characters beyond ASCII share the other 26 bits.
+    """
+    odd = lambda text: F.length(text).cast("long").bitwiseAND(F.lit(1))
+    taken = F.aggregate(
+        F.array(*[F.lit(c) for c in COUNTED]), F.struct(line.alias("rest"), F.lit(0).cast("long").alias("bits")),
+        lambda s, c: F.struct(F.replace(s["rest"], c, F.lit("")).alias("rest"),
+                              (s["bits"] * 2 + odd(s["rest"])).alias("bits")),
+        lambda s: s["bits"] * 2 + odd(s["rest"]))
+    counted = F.get(F.transform(F.array(taken), lambda b: b.bitwiseXOR(F.call_function("shiftright", b, F.lit(1)))), F.lit(0))
+    others = F.aggregate(
+        F.split(F.regexp_replace(line, r"[\x00-\x7F]+", ""), ""), F.lit(0).cast("long"),
+        lambda bits, c: bits.bitwiseXOR(F.when(c == "", F.lit(0).cast("long")).otherwise(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 26))))
+    return F.call_function("shiftleft", others, F.lit(len(COUNTED) + 1)).bitwiseOR(counted)
+
+
+def shared_start(x: Column, y: Column) -> Column:
+    """Number of characters that two different strings have in common at their start."""
+    return F.aggregate(
+        F.array(*[F.lit(1 << bit) for bit in reversed(range(30))]), F.lit(0),
+        lambda n, more: F.when(F.substring(x, F.lit(1), n + more) == F.substring(y, F.lit(1), n + more),
+                               n + more).otherwise(n))
+
+
+def differing_parts(pairs: DataFrame, edits: int) -> DataFrame:
+    """``pairs`` with the characters ``x``, ``y`` of both lines where these differ.
+
+    What both lines share at either end needs no edit and is left out, but
+    for ``edits + 1`` characters that keep the rest longer than ``edits``.
+    """
+    for _ in range(2):  # cut the start, turn round, cut the end, turn back
+        pairs = pairs.withColumn("cut", F.greatest(shared_start(F.col("x"), F.col("y")) - edits, F.lit(1)))
+        pairs = pairs.select("a", "b", *[
+            F.reverse(F.substring(F.col(c), F.col("cut"), F.length(c))).alias(c) for c in "xy"])
+    return pairs.select("a", "b", *[characters(F.col(c)).alias(c) for c in "xy"])
 
 
 def characters(line: Column) -> Column:
@@ -80,7 +119,9 @@ def within_edits(x: Column, y: Column, edits: int) -> Column:
     The band of cells near the diagonal moves down with every character of
     ``y``.  Bits of ``up`` and ``down`` say where the distance grows or falls
     from one row of the band to the next; ``cost`` follows the lowest row of
-    the band to the end of ``x``, and then runs along it.
+    the band to the end of ``x``, and then runs along it.  It never falls on
+    the way down and by at most the width of the band after that, so nothing
+    more is computed once it is too high.
     """
     width = 2 * edits + 1
     full, low = (1 << width) - 1, 1 << (width - 1)
@@ -120,7 +161,8 @@ def within_edits(x: Column, y: Column, edits: int) -> Column:
     start = F.struct(long(full - ((1 << edits) - 1)).alias("up"),
                      long(0).alias("down"), F.lit(edits).alias("cost"))
     end = F.aggregate(F.sequence(F.lit(0), F.size(y) - 1), start,
-                      lambda s, j: through(finish, through(move, step(s, j))))
+                      lambda s, j: F.when(s["cost"] > 3 * edits, s).otherwise(
+                          through(finish, through(move, step(s, j)))))
     return end["cost"] <= edits
 
 
@@ -143,12 +185,12 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
         & (apart <= 2 * max_edits)).select("a", "b").distinct(), "lines")
     wanted = broadcast_if_small(materialize(
         pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "lines"), BROADCAST_LINES)
+    texts = materialize(lines.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")), "lines")
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"))
     # stored by character, so that a comparison does not split its lines at every step
-    texts = materialize(lines.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")).select(
-        "id", characters(F.col("line")).alias("line")), "lines")
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
-    return both.where(within_edits(F.col("line_a"), F.col("line_b"), max_edits)).select("a", "b")
+    parts = materialize(differing_parts(both, max_edits), "lines")
+    return parts.where(within_edits(F.col("x"), F.col("y"), max_edits)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
