@@ -19,25 +19,23 @@ from proxlex.functions.text import normalize_target
 from proxlex.operators import distance as dist_ops
 from proxlex.operators import sketches
 from proxlex.operators import stats as stat_ops
-from proxlex.operators.partitioning import spread
+from proxlex.operators.partitioning import sample_by_key
 from proxlex.operators.ranking import top_words, top_words_per_group
 from proxlex.operators.tokens import target_positions as positions_of
 from proxlex.operators.tokens import tokenize as tokenize_docs
 from proxlex.plans import associate as assoc
-from proxlex.plans import audit, corpus, ledger, requests as req_plans, stages
+from proxlex.plans import audit, context, corpus, keywords, ledger, requests as req_plans, stages
 from proxlex.plans.timeutil import utc_trunc
 from proxlex.session import work_dir
 from proxlex.sources import import_tree
-from proxlex.sources.tables import read_table
+from proxlex.sources.tables import read_table, stream_table
 
 DEFAULT_TARGET = "capital"
 ROW_KEY = ["source_file", "record_no"]
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The corpus, hash-spread on its row identity when it has too few splits."""
-    posts = read_table(spark, tables_dir, "posts")
-    return spread(posts, by=ROW_KEY)
+    return read_table(spark, tables_dir, "posts")
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,9 +146,12 @@ def association_shift_between_collections(spark, tables_dir, target=DEFAULT_TARG
 
 
 def associate_sampled(spark, tables_dir, target=DEFAULT_TARGET, fraction=0.25, seed=7, n=100):
-    """Top inverse-distance words from a seeded random sample of the rows."""
+    """Top inverse-distance words from a seeded random sample of the rows.
+
+    A hash of its key decides on a row, so the sample does not depend on how the rows are split.
+    """
     normalize_target(target)
-    sample = _posts(spark, tables_dir).sample(fraction=fraction, seed=seed)
+    sample = sample_by_key(_posts(spark, tables_dir), ROW_KEY, fraction, seed)
     return assoc.associate(sample, target, 1, n)
 
 
@@ -166,6 +167,28 @@ def association_chain(spark, tables_dir, target=DEFAULT_TARGET, steps=5):
     return assoc.chain(_posts(spark, tables_dir), target, steps)
 
 
+def associate_phrase_window(spark, tables_dir, phrase="capital gains", k=5, n=100):
+    """Top words standing within ``k`` tokens of a two-word phrase."""
+    return context.associate_phrase(_posts(spark, tables_dir), phrase, k, n)
+
+
+def concordance(spark, tables_dir, target=DEFAULT_TARGET, k=5):
+    """Every occurrence of the target as written, with the text around it."""
+    return context.concordance(_posts(spark, tables_dir), target, k, keep=ROW_KEY)
+
+
+def newsgroup_keywords(spark, tables_dir, n=20):
+    """Words that set each newsgroup (trimmed, lower-cased) apart from all other posts."""
+    group = F.lower(F.regexp_replace(F.col("newsgroup"), r"^\s+|\s+$", ""))
+    posts = _posts(spark, tables_dir).select(group.alias("newsgroup"), "text")
+    return keywords.group_keywords(posts, "newsgroup", n)
+
+
+def stop_word_profile(spark, tables_dir):
+    """Per collection, every word by frequency with its share of all tokens, alone and summed up."""
+    return keywords.word_shares(_posts(spark, tables_dir), "collection")
+
+
 # Requests -------------------------------------------------------------------
 
 def validate_requests(spark, tables_dir):
@@ -473,53 +496,30 @@ def incremental_association(spark, tables_dir, target=DEFAULT_TARGET, n=100, bat
     store = StatsStore(spark, root, ["word"], ["weight_sum", "occurrences"], "batch")
     for i, b in enumerate([*range(batches), 0]):
         part = posts.where(_hash_bucket("source_file", batches) == b)
-        stats = stat_ops.word_stats(spread(part, by=ROW_KEY), t, 1)
+        stats = stat_ops.word_stats(part, t, 1)
         version = store.apply(stats.withColumn("batch", F.lit(f"bucket-{b}")))
         ranking = top_words(stat_ops.score_words(store.current()), n)
         write_ranked(ranking, f"{root}/rankings/v={version}-{i}")
     return top_words(stat_ops.score_words(store.current()), n)
 
 
-def _two_deliveries(spark, df: DataFrame, folder: str, key: str):
-    """Stage ``df`` as a file stream in two deliveries; returns a callable adding the second."""
-    first = df.where(_hash_bucket(key, 2) == 0)
-    second = df.where(_hash_bucket(key, 2) == 1)
-    first.repartition(2).write.mode("errorifexists").parquet(folder)
-
-    def deliver_rest():
-        second.repartition(2).write.mode("append").parquet(folder)
-    return deliver_rest
-
-
-def _run_stream_twice(spark, source: DataFrame, key: str, purpose: str, build,
+def _latest_of_stream(spark, tables_dir: str, table: str, purpose: str, build,
                       result_key: list[str]):
-    """Run an update-mode aggregate over ``source`` staged in two deliveries.
-
-    The query stops after the first delivery and restarts from its
-    checkpoint for the second, as a service restart would.  Returns the
-    latest value of every ``result_key``.
-    """
+    """Run an update-mode aggregate over the files of ``table``; the latest value of every key."""
     from proxlex.streaming import runner
 
     root = work_dir(spark, purpose)
-    folder = f"{root}/incoming"
-    deliver_rest = _two_deliveries(spark, source, folder, key)
-    for _ in range(2):
-        stream = runner.file_stream(spark, folder, source.schema)
-        runner.run_updates(build(stream), f"{root}/checkpoint", f"{root}/updates")
-        if deliver_rest:
-            deliver_rest()
-            deliver_rest = None
+    stream = stream_table(spark, tables_dir, table)
+    runner.run_updates(build(stream), f"{root}/checkpoint", f"{root}/updates")
     return runner.latest_values(spark, f"{root}/updates", result_key)
 
 
 def streaming_association(spark, tables_dir, target=DEFAULT_TARGET, n=100):
-    """Live presence ranking over a posts stream, restarted once from its checkpoint."""
+    """Live presence ranking over a posts stream."""
     from proxlex.streaming.association import streaming_word_stats
 
     t = normalize_target(target)
-    posts = read_table(spark, tables_dir, "posts")
-    snap = _run_stream_twice(spark, posts, "source_file", "streaming_association",
+    snap = _latest_of_stream(spark, tables_dir, "posts", "streaming_association",
                              lambda s: streaming_word_stats(s, t), ["word"])
     return top_words(stat_ops.score_words(snap), n)
 
@@ -529,8 +529,7 @@ def windowed_association_stream(spark, tables_dir, target=DEFAULT_TARGET, n=10):
     from proxlex.streaming.association import streaming_daily_word_stats
 
     t = normalize_target(target)
-    posts = read_table(spark, tables_dir, "posts")
-    snap = _run_stream_twice(spark, posts, "source_file", "windowed_association_stream",
+    snap = _latest_of_stream(spark, tables_dir, "posts", "windowed_association_stream",
                              lambda s: streaming_daily_word_stats(s, t), ["day", "word"])
     return top_words_per_group(stat_ops.score_words(snap), ["day"], n)
 
@@ -539,8 +538,7 @@ def streaming_vocabulary_counts(spark, tables_dir):
     """Running occurrences of every word over a posts stream."""
     from proxlex.streaming.association import streaming_vocabulary
 
-    posts = read_table(spark, tables_dir, "posts")
-    return _run_stream_twice(spark, posts, "source_file", "streaming_vocabulary_counts",
+    return _latest_of_stream(spark, tables_dir, "posts", "streaming_vocabulary_counts",
                              streaming_vocabulary, ["word"])
 
 
@@ -548,29 +546,21 @@ def streaming_stats_merge(spark, tables_dir):
     """Shard statistics merged as shards stream in, repeated deliveries once."""
     from proxlex.streaming.association import streaming_shard_merge
 
-    shards = read_table(spark, tables_dir, "stat_shards")
-    snap = _run_stream_twice(spark, shards, "shard_id", "streaming_stats_merge",
+    snap = _latest_of_stream(spark, tables_dir, "stat_shards", "streaming_stats_merge",
                              streaming_shard_merge, ["request_id", "word"])
     return snap.select("request_id", "word", "weight_sum", "occurrences",
                        F.col("shards").cast("long"))
 
 
 def streaming_import(spark, tables_dir):
-    """Documents of files imported as they arrive, restarted once from the checkpoint."""
+    """Documents of files imported as they arrive."""
     from proxlex.streaming import runner
     from proxlex.streaming.association import import_batch
 
-    files = _files(spark, tables_dir)
     root = work_dir(spark, "streaming_import")
-    folder = f"{root}/incoming"
-    deliver_rest = _two_deliveries(spark, files, folder, "path")
     schema = "path string, doc_no long, doc_id string, text string"
-    for _ in range(2):
-        stream = runner.file_stream(spark, folder, files.schema)
-        runner.run_append(stream, import_batch, f"{root}/checkpoint", f"{root}/corpus")
-        if deliver_rest:
-            deliver_rest()
-            deliver_rest = None
+    stream = stream_table(spark, tables_dir, "raw_files")
+    runner.run_append(stream, import_batch, f"{root}/checkpoint", f"{root}/corpus")
     return runner.appended(spark, f"{root}/corpus", schema).select(
         "path", "doc_no", "doc_id", "text")
 

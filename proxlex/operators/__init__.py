@@ -1,7 +1,7 @@
 """DataFrame-to-DataFrame operators: tokens, distances, statistics, ranking."""
 
 from proxlex.operators.distance import exact_distances, lagged_distances, nearest_distance
-from proxlex.operators.ranking import cap_ties, rank_all, top_words, top_words_per_group
+from proxlex.operators.ranking import cap_ties, top_words, top_words_per_group
 from proxlex.operators.stats import (
     aggregate_stats,
     cooccurrence_counts,
@@ -17,6 +17,6 @@ from proxlex.operators.tokens import target_positions, tokenize
 __all__ = [
     "aggregate_stats", "cap_ties", "cooccurrence_counts", "exact_distances",
     "lagged_distances", "merge_stats", "multi_weight_stats", "nearest_distance",
-    "rank_all", "score_words", "target_positions", "tokenize", "top_words",
+    "score_words", "target_positions", "tokenize", "top_words",
     "top_words_per_group", "vocabulary", "weighted_occurrences", "word_stats",
 ]

@@ -5,23 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame, by: Sequence[str] = (), min_partitions: int | None = None
-           ) -> DataFrame:
-    """Spread ``df`` over the cluster when it has fewer partitions than cores.
-
-    A corpus stored as few large row groups scans as few tasks; spreading it
-    once lets tokenising use every core.  With ``by`` the rows are hashed on
-    those columns (deterministic on retry, and a file holding many rows is
-    still split across tasks when ``by`` includes a row number); otherwise
-    they are dealt round-robin.  Inputs that already have enough splits are
-    returned unchanged, so at scale this adds no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *by) if by else df.repartition(target)
+def sample_by_key(df: DataFrame, key: Sequence[str], fraction: float, seed: int) -> DataFrame:
+    """The rows whose seeded key hash falls into ``fraction`` of its range; equal keys go together."""
+    scale = 1_000_000
+    return df.where(F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(scale)) < round(fraction * scale))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
@@ -30,8 +20,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     The count is a separate small job; beyond the bound Spark plans a
     shuffle join instead, so the broadcast never grows with the data.
     """
-    from pyspark.sql import functions as F
-
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

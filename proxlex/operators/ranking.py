@@ -46,13 +46,6 @@ def top_words_per_group(scores: DataFrame, group: Sequence[str], n: int | str =
     return kept.select(*group, F.col("rank").cast("long"), "word", "score", *extra)
 
 
-def rank_all(scores: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Every word with its rank by score descending, ties by word."""
-    w = Window.partitionBy(*group).orderBy(*score_order()) if group else Window.orderBy(*score_order())
-    return scores.select(*group, F.row_number().over(w).cast("long").alias("rank"),
-                         "word", "score")
-
-
 def cap_ties(scores: DataFrame, n: int = 100, group: Sequence[str] = ()) -> DataFrame:
     """At most ``n`` alphabetically first words for each distinct score (per group).
 

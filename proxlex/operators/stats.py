@@ -116,11 +116,6 @@ def vocabulary(df: DataFrame, text_col: str = "text", group: Sequence[str] = ())
         F.count(F.lit(1)).alias("occurrences"), F.count_if(first).alias("documents"))
 
 
-def positive(col: Column) -> Column:
-    """True for strictly positive scores."""
-    return col > F.lit(0.0)
-
-
 # SQL restatements (DuckDB, tables as views) used to cross-check these operators.
 INVERSE_WORD_STATS_SQL = (f"WITH {_q.POST_TOKENS}, {_q.nearest('capital')}, "
                           f"{_q.word_scores('capital', 1)} "

@@ -17,6 +17,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The imported corpus: one row per document."""
-    return read_table(spark, tables_dir, "posts")
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of the folder as a stream of its files, whether it is one file or a folder of them."""
+    # a stream takes a single file only when its path is a pattern
+    pattern = f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+    return spark.readStream.schema(read_table(spark, tables_dir, name).schema).parquet(pattern)

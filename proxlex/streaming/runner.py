@@ -19,16 +19,9 @@ from pyspark.sql import functions as F
 from proxlex.sources.sinks import path_exists
 
 
-def stage_as_files(df: DataFrame, folder: str, parts: int) -> str:
-    """Write ``df`` as ``parts`` Parquet files under ``folder``, to serve as a file stream."""
-    df.repartition(parts).write.mode("errorifexists").parquet(folder)
-    return folder
-
-
-def file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
     """A streaming DataFrame over the Parquet files arriving in ``folder``."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+    return spark.readStream.schema(schema).parquet(folder)
 
 
 def _batch_folder(sink: str, batch_id: int) -> str:
