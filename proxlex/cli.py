@@ -4,6 +4,7 @@
     python -m proxlex scores    --tables DIR --target capital --weight 0 --out OUT
     python -m proxlex batch     --tables DIR --out OUT --invalid OUT2
     python -m proxlex import    --tables DIR --out CORPUS [--tree ROOT]
+    python -m proxlex import-archives --tables DIR --out CORPUS --report OUT2
     python -m proxlex quarantine --tables DIR --accepted OUT --quarantined OUT2
     python -m proxlex dedup     --tables DIR --out OUT
     python -m proxlex rank-stored --tables DIR --out OUT
@@ -68,13 +69,24 @@ def run_import(spark: SparkSession, tables: str | None, out: str, tree: str | No
     files = (import_tree.read_import_tree(spark, tree) if tree
              else read_table(spark, tables, "raw_files"))
     corpus.import_documents(files).write.mode("errorifexists").parquet(out)
-    for row in corpus.import_stats(files).orderBy("path").collect():
+    for row in corpus.import_stats(files).orderBy("path").toLocalIterator():
         print(f"{row.path}\t{row.records} records\t{row.bytes} bytes")
     t = corpus.import_totals(files).first()
     print(f"{t.files} files, {t.records} records, {t.bytes} bytes ({t.megabytes} MB), "
           f"average {t.avg_record_bytes} bytes per record")
 
 
+def run_import_archives(spark: SparkSession, tables: str, out: str, report: str) -> None:
+    """Import files delivered in pieces; report documents, bytes and any reason for none per file."""
+    for path in (out, report):
+        refuse_existing(spark, path)
+    docs, state = corpus.import_archives(read_table(spark, tables, "archive_pieces"))
+    docs.write.mode("errorifexists").parquet(out)
+    sizes = spark.read.parquet(out).groupBy("path").agg(
+        F.count("*").alias("documents"), F.sum(F.octet_length("text")).alias("bytes"))
+    state.join(sizes, "path", "left").fillna(0, ["documents", "bytes"]).write.parquet(report)
+
+
 def run_quarantine(spark: SparkSession, tables: str, accepted: str, quarantined: str) -> None:
     """Split the corpus by posting-time validity into two tables."""
     audit.write_quarantine(read_table(spark, tables, "posts"), accepted, quarantined)
@@ -115,6 +127,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tables")
     p.add_argument("--tree")
     p.add_argument("--out", required=True)
+    p = sub.add_parser("import-archives")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--report", required=True)
     p = sub.add_parser("quarantine")
     p.add_argument("--tables", required=True)
     p.add_argument("--accepted", required=True)
@@ -138,6 +154,8 @@ def main(argv: list[str] | None = None) -> int:
         run_batch(spark, args.tables, args.out, args.invalid)
     elif args.cmd == "import":
         run_import(spark, args.tables, args.out, args.tree)
+    elif args.cmd == "import-archives":
+        run_import_archives(spark, args.tables, args.out, args.report)
     elif args.cmd == "quarantine":
         run_quarantine(spark, args.tables, args.accepted, args.quarantined)
     elif args.cmd == "dedup":

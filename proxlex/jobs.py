@@ -2,8 +2,8 @@
 
 Each job takes a session and the folder holding ``posts.parquet``,
 ``raw_files.parquet``, ``import_log.parquet``, ``requests.parquet``,
-``stat_shards.parquet`` and ``interim_scores.parquet``, and returns a lazy
-DataFrame with the job's result.  Parameters have the defaults a user of
+``stat_shards.parquet``, ``interim_scores.parquet`` and
+``archive_pieces.parquet``, and returns a lazy DataFrame with the job's result.  Parameters have the defaults a user of
 the command line gets; target words are checked before any data is read.
 Jobs that keep state (streams, incremental tables) work in a fresh folder
 under the session's checkpoint folder.
@@ -388,6 +388,11 @@ def import_text_tree(spark, tables_dir):
     return corpus.import_documents(_files(spark, tables_dir))
 
 
+def import_large_archives(spark, tables_dir):
+    """Documents of raw files too large for one value, read from their pieces."""
+    return corpus.import_archives(read_table(spark, tables_dir, "archive_pieces"))[0]
+
+
 def import_stats(spark, tables_dir):
     """Documents and text bytes per selected file."""
     return corpus.import_stats(_files(spark, tables_dir))

@@ -24,20 +24,19 @@ BROADCAST_TARGETS = 10_000
 
 def corpus_profile(posts: DataFrame, group: str = "collection") -> DataFrame:
     """Per collection: rows, distinct ids, empty and non-ASCII texts, tokens, vocabulary, bytes."""
-    a = token_array("text")
-    per_row = posts.select(group, "doc_id", F.col("text"), F.size(a).alias("_tokens"))
-    rows = per_row.groupBy(group).agg(
+    rows = posts.groupBy(group).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("doc_id").alias("distinct_doc_ids"),
         F.count_if(F.col("text") == "").alias("empty_texts"),
         F.count_if(F.col("text").rlike(r"[^\x{00}-\x{7F}]")).alias("non_ascii_texts"),
-        F.sum("_tokens").cast("long").alias("tokens"),
         F.sum(F.octet_length("text")).cast("long").alias("bytes"))
-    words = (explode_nonempty(posts, [group], a, ["word"]).distinct()
-             .groupBy(group).agg(F.count(F.lit(1)).alias("distinct_words")))
+    words = (explode_nonempty(posts, [group], token_array("text"), ["word"])
+             .groupBy(group, "word").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(group).agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct_words")))
     out = rows.join(words, group, "left")
     return out.select(group, "rows", "distinct_doc_ids", "empty_texts", "non_ascii_texts",
-                      "tokens", F.coalesce("distinct_words", F.lit(0)).alias("distinct_words"),
+                      F.coalesce("tokens", F.lit(0)).alias("tokens"),
+                      F.coalesce("distinct_words", F.lit(0)).alias("distinct_words"),
                       "bytes")
 
 

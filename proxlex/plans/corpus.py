@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxlex.functions.text import content_id
+from proxlex.operators.partitioning import materialize
+from proxlex.sources.archives import lines_of_pieces, read_pieces
 from proxlex.sources.import_tree import clean_lines, raw_lines, selected_files
 
 BLOCK_LINES = 1 << 16
@@ -67,6 +69,19 @@ def import_documents(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     return docs.select("path", "doc_no", content_id("text").alias("doc_id"), "text")
 
 
+def import_archives(pieces: DataFrame, block_lines: int = BLOCK_LINES) -> tuple[DataFrame, DataFrame]:
+    """The corpus made from files of any size in ``pieces``, and the state of every file.
+
+    Documents are those of :func:`import_documents`.  Files that lack a piece
+    or cannot be unpacked give none; their ``reason`` is in the second table.
+    """
+    data, state = read_pieces(pieces)
+    lines = materialize(clean_lines(lines_of_pieces(data)).select("path", "line_no", "line", "is_marker"),
+                        "archive_lines")
+    docs = assemble_documents(number_documents(lines, block_lines)).where(F.col("kept"))
+    return docs.select("path", "doc_no", content_id("text").alias("doc_id"), "text"), state
+
+
 def import_stats(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Per selected file: ``records`` imported and text ``bytes`` read (dropped tail included).
 

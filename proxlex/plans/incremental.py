@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxlex.operators.partitioning import materialize
 from proxlex.sources.sinks import path_exists
 
 
@@ -58,9 +59,12 @@ class StatsStore:
         """Fold ``batch`` (key, sums and the unit column) in; returns the new version.
 
         Rows of units already applied are dropped first, so a repeated or
-        rerun batch leaves the table as it was.
+        rerun batch leaves the table as it was.  The sums of what is left are
+        stored first, so that the batch is computed once.
         """
-        fresh = batch.join(self.applied().select(self.unit_col), self.unit_col, "left_anti")
+        fresh = materialize(
+            batch.join(self.applied().select(self.unit_col), self.unit_col, "left_anti")
+            .groupBy(self.unit_col, *self.key).agg(*[F.sum(c).alias(c) for c in self.sums]), "batch")
         units = fresh.select(self.unit_col).distinct()
         if units.isEmpty():
             return self.version()

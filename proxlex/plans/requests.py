@@ -261,12 +261,14 @@ def ranking_drift(requests: DataFrame, posts: DataFrame, stored: DataFrame, n: i
 
     The stored list is the request's ``n`` best stored scores (sign restored,
     repeats once); the fresh list answers the same request over the corpus
-    now.  One row per word in either list whose rank or presence differs,
+    now.  Both are cut at the request's own ``top_n``, and requests that are not
+    valid are left out.  One row per word in either list whose rank or presence differs,
     with both ranks and scores (NULL where a list lacks the word).
     """
     from proxlex.plans.stages import rank_interim_scores
 
-    old = rank_interim_scores(stored, n).select(
+    asked = validate_requests(requests).where("valid").select("request_id", "top_n")
+    old = rank_interim_scores(stored, n).join(asked, "request_id").where("rank <= top_n").select(
         "request_id", "word", F.col("rank").alias("stored_rank"),
         F.col("score").alias("stored_score"))
     ids = old.select("request_id").distinct()

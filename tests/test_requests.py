@@ -93,6 +93,9 @@ def test_ranking_drift_is_empty_for_a_fresh_copy_and_shows_changes(spark):
         "neg_score", F.when(F.col("word") == "z", F.lit(-99.0)).otherwise(F.col("neg_score")))
     moved = ranking_drift(reqs, posts, bumped).collect()
     assert moved and any(r.word == "z" and r.stored_rank == 1 for r in moved)
+    # a request that cannot run, and words stored beyond a request's own limit, are no drift
+    more = stored.union(spark.createDataFrame([(9, -5.0, "tax"), (4, -1e-9, "zzz")], stored.schema))
+    assert ranking_drift(_requests(spark).where("request_id IN (1, 4, 9)"), posts, more).count() == 0
 
 
 def test_presence_only_batches_skip_positions_and_agree(spark):
