@@ -6,9 +6,8 @@ from collections import Counter
 from math import isclose, log10
 
 import numpy as np
-import pyarrow as pa
 
-from proxlex.llm.perplexity import Seatings, Totals, _seat_task, score_texts, scores_of_tables
+from proxlex.llm.perplexity import STRENGTH, learn, score_texts, scores_of_tables
 
 
 def words(text):
@@ -18,7 +17,7 @@ def words(text):
 def test_counts_and_base_score(spark):
     texts = ["the cat sat", "The dog sat on the mat", None, "", "the the the cat", "é x", "new words the"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n int")
-    got = {r["doc_id"]: r for r in score_texts(docs, docs.where("doc_id < 6"), contexts=3).collect()}
+    got = {r["doc_id"]: r for r in score_texts(docs, docs.where("doc_id < 6"), frequent_words=3).collect()}
     count = Counter(w for t in texts[:6] for w in words(t))
     total = sum(count.values())
     assert set(got) == set(range(7))
@@ -30,17 +29,30 @@ def test_counts_and_base_score(spark):
         assert isclose(got[i]["base_score"], base, rel_tol=1e-9) and got[i]["score"] < 0
 
 
-def test_probabilities_of_a_context_sum_to_one():
+def test_probabilities_after_every_word_sum_to_one(spark):
     rng = np.random.default_rng(1)
-    words, contexts = np.divmod(rng.choice(60, 40, replace=False), 3)
-    part = pa.table({"part": [0], "words": [words], "contexts": [contexts.astype(np.int32)],
-                     "counts": [rng.integers(1, 90, 40)]})
-    row = _seat_task(2, 1)(part).to_pylist()[0]
-    totals = Totals(np.array(row["customers"]), np.array(row["seatings"]), len(row["types"]), sum(row["above"]))
-    outcomes = np.append(np.unique(words), 999).astype(np.uint64)  # 999 stands for any unseen word
-    for context in range(3):
-        score, _ = Seatings(row).score(outcomes, np.full(len(outcomes), context), totals)
-        assert isclose((10 ** score).sum(), 1, rel_tol=1e-5)
+    tokens = (rng.zipf(1.5, 3000) % 40).tolist()
+    count = Counter(zip(tokens, tokens[-1:] + tokens[:-1]))
+    pairs = spark.createDataFrame([(w, c, n) for (w, c), n in count.items()], "word long, context long, n long")
+    words, seated, unseen = learn(pairs)
+    words = {r["word"]: r for r in words.collect()}
+    more = {(r["word"], r["context"]): r["seated"] for r in seated.collect()}
+    assert set(words) == set(tokens) and set(more) == set(count)
+    assert {w: r["n"] for w, r in words.items()} == Counter(tokens)
+    for c, of in words.items():
+        chances = [r["parent"] + more.get((w, c), 0) for w, r in words.items()]
+        assert isclose((sum(chances) + unseen) * of["own"] / (STRENGTH + of["n"]), 1, rel_tol=1e-9)
+
+
+def test_rare_words_are_contexts_of_their_own(spark):
+    texts = [f"the left{i} right{i} of" for i in range(30) for _ in range(4)]
+    asked = [f"the left{i} right{(i + move) % 30} of" for move in (0, 1) for i in range(30)]
+    learn_from = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    few, many = ({r["doc_id"]: r["score"] for r in score_texts(docs, learn_from, frequent_words=n).collect()}
+                 for n in (3, 50))
+    assert all(few[i] > few[i + 30] + 1 for i in range(30))
+    assert all(isclose(few[i], many[i], rel_tol=1e-9) for i in few)
 
 
 def test_held_out_texts_are_likelier_than_by_counts(spark, data_root):
