@@ -7,6 +7,9 @@ length at the places where a segment can stand.  Candidates whose character
 counts differ too much are ruled out in the join; the others are verified
 with a banded edit distance whose column is kept in the bits of two numbers.
 
+Short lines are often alike by chance, so they are allowed half the edits, and
+the shortest none.
+
 Only DataFrame functions are used.
 """
 
@@ -20,6 +23,7 @@ from proxlex.operators.partitioning import broadcast_if_small, materialize
 
 MAX_EDITS = 2
 MIN_CHARS = 30
+SHORT_CHARS = 12
 BROADCAST_LINES = 500_000
 # Characters counted one by one to rule out candidates, roughly by frequency.
 COUNTED = "etaoinsrhldcumfpgwybvkxjqz0123456789"
@@ -103,9 +107,9 @@ def differing_parts(pairs: DataFrame, edits: int) -> DataFrame:
     """
     for _ in range(2):  # cut the start, turn round, cut the end, turn back
         pairs = pairs.withColumn("cut", F.greatest(shared_start(F.col("x"), F.col("y")) - edits, F.lit(1)))
-        pairs = pairs.select("a", "b", *[
+        pairs = pairs.select("a", "b", "allowed", *[
             F.reverse(F.substring(F.col(c), F.col("cut"), F.length(c))).alias(c) for c in "xy"])
-    return pairs.select("a", "b", *[characters(F.col(c)).alias(c) for c in "xy"])
+    return pairs.select("a", "b", "allowed", *[characters(F.col(c)).alias(c) for c in "xy"])
 
 
 def characters(line: Column) -> Column:
@@ -113,7 +117,7 @@ def characters(line: Column) -> Column:
     return F.filter(F.split(line, ""), lambda c: c != "")
 
 
-def within_edits(x: Column, y: Column, edits: int) -> Column:
+def within_edits(x: Column, y: Column, edits: int, allowed: Column | None = None) -> Column:
     """Whether two lines, longer than ``edits`` and given by their characters, are within ``edits`` insertions, deletions, replacements.
 
     The band of cells near the diagonal moves down with every character of
@@ -121,7 +125,8 @@ def within_edits(x: Column, y: Column, edits: int) -> Column:
     from one row of the band to the next; ``cost`` follows the lowest row of
     the band to the end of ``x``, and then runs along it.  It never falls on
     the way down and by at most the width of the band after that, so nothing
-    more is computed once it is too high.
+    more is computed once it is too high.  ``allowed`` may set a lower limit for
+    some of the lines.
     """
     width = 2 * edits + 1
     full, low = (1 << width) - 1, 1 << (width - 1)
@@ -163,26 +168,42 @@ def within_edits(x: Column, y: Column, edits: int) -> Column:
     end = F.aggregate(F.sequence(F.lit(0), F.size(y) - 1), start,
                       lambda s, j: F.when(s["cost"] > 3 * edits, s).otherwise(
                           through(finish, through(move, step(s, j)))))
-    return end["cost"] <= edits
+    return end["cost"] <= (F.lit(edits) if allowed is None else allowed)
+
 
+def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
+                  short_chars: int = SHORT_CHARS) -> DataFrame:
+    """Links ``a``, ``b`` between ids of different lines close to each other.
 
-def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Links ``a``, ``b`` between ids of different lines of ``min_chars`` or more, ``max_edits`` apart at most."""
+    Lines of ``min_chars`` or more are ``max_edits`` apart at most; if the
+    shorter one has fewer, but ``short_chars`` or more, half as many.
+    """
+    few = max_edits // 2
+    min_chars = max(min_chars, max_edits * 2 + 2)
+    short_chars = min(max(short_chars, few * 2 + 2), min_chars) if few else min_chars
     length = F.length("line")
-    distinct = (lines.where(length >= max(min_chars, max_edits * 2 + 2)).groupBy("line")
+    distinct = (lines.where(length >= short_chars).groupBy("line")
                 .agg(F.first("id").alias("id")).withColumn("length", length))
+
+    def keys(of) -> Column:
+        """Keys for all edits, for half as many, or for both where a longer line can be close to a short one."""
+        none = F.array().cast("array<long>")
+        some = lambda where, edits: F.when(where, of(F.col("line"), F.col("length"), edits)).otherwise(none)
+        long = some(F.col("length") >= min_chars, max_edits)
+        return F.concat(long, some(F.col("length") < min_chars + few, few)) if short_chars < min_chars else long
+
     keyed = distinct.select("id", "length", character_parity(F.col("line")).alias("parity"),
-                            index_keys(F.col("line"), F.col("length"), max_edits).alias("own"),
-                            probe_keys(F.col("line"), F.col("length"), max_edits).alias("asked"))
+                            keys(index_keys).alias("own"), keys(probe_keys).alias("asked"))
     keyed = materialize(keyed, "lines")
     index = keyed.select(F.explode("own").alias("key"), F.col("id").alias("a"), F.col("length").alias("la"),
                          F.col("parity").alias("pa"))
     probe = keyed.select(F.explode("asked").alias("key"), F.col("id").alias("b"),
                          F.col("length").alias("lb"), F.col("parity").alias("pb"))
     apart = F.bit_count(F.col("pa").bitwiseXOR(F.col("pb")))
+    allowed = F.when(F.col("la") < min_chars, few).otherwise(max_edits)
     pairs = materialize(index.join(probe, "key").where(
         ((F.col("la") < F.col("lb")) | ((F.col("la") == F.col("lb")) & (F.col("a") < F.col("b"))))
-        & (apart <= 2 * max_edits)).select("a", "b").distinct(), "lines")
+        & (apart <= 2 * allowed)).select("a", "b", allowed.alias("allowed")).distinct(), "lines")
     wanted = broadcast_if_small(materialize(
         pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "lines"), BROADCAST_LINES)
     texts = materialize(lines.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")), "lines")
@@ -190,21 +211,23 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"))
     # stored by character, so that a comparison does not split its lines at every step
     parts = materialize(differing_parts(both, max_edits), "lines")
-    return parts.where(within_edits(F.col("x"), F.col("y"), max_edits)).select("a", "b")
+    return parts.where(within_edits(F.col("x"), F.col("y"), max_edits, F.col("allowed"))).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                   max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+                   max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
+                   short_chars: int = SHORT_CHARS) -> DataFrame:
     """Per document: its lines, how many repeat an earlier one, and their numbers.
 
     Lines are in one class if they are equal or linked by lines at most
-    ``max_edits`` apart; those shorter than ``min_chars`` only if equal.  The
+    ``max_edits`` apart; those shorter than ``min_chars`` at most half as many,
+    and those shorter than ``short_chars`` only if equal.  The
     first line of a class (by document key, then number) stays.  Blank lines
     and NULL or empty texts count no lines.  Lines are told apart by a 64-bit
     hash.
     """
     lines = lines_of(docs, key, text)
-    classes = connected_components(similar_lines(lines, max_edits, min_chars))
+    classes = connected_components(similar_lines(lines, max_edits, min_chars, short_chars))
     places = materialize(lines.select("key", "line_no", "id").join(
         classes.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "line_no", F.coalesce("label", "id").alias("class")), "lines")

@@ -68,3 +68,15 @@ def test_classes_equal_all_pairs(spark):
     assert kept == {i: t and "\n".join(x for n, x in enumerate(t.split("\n")) if n not in want[i])
                     for i, t, _ in docs}
     assert repeated_lines(df.limit(0)).count() == 0
+
+
+def test_short_lines_are_allowed_fewer_edits(spark):
+    # menu lines with slips, made up for the test
+    lines = ["Share this page.", "Share this page", "Shore this pages", "Menu", "Men", "Home, News, Contact",
+             "Home News, Contact", "Home News Contacts", "a line of twenty-nine letters", "a line of twenty-nine letters.",
+             "a line of twenty-nine letter"]
+    kinds = {n: line for n, line in enumerate(lines)}
+    want = {n for n, line in kinds.items() if any(
+        distance(line, kinds[m]) <= 1 and min(len(line), len(kinds[m])) >= 12 for m in range(n))}
+    df = spark.createDataFrame(list(kinds.items()), "doc_id long, text string")
+    assert {r["doc_id"] for r in repeated_lines(df).where("n_repeated = 1").collect()} == want == {1, 6, 9, 10}
