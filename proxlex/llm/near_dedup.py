@@ -270,12 +270,16 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
                          length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One document of every group of similar ones, the one with the smallest key.
 
-    Columns stay as they were.  Rows with one key stay or go together.
+    Columns stay as they were.  Rows are numbered first, so that those without
+    a key, or with the same, are told apart; a row without a key stays only if
+    no similar one has a key.
     """
-    kept = similar_groups(docs, key, text, length, percent).where(
-        F.col("component_id") == F.col(key)).select(F.col(key).alias("_kept")).distinct()
-    own = docs.select(F.struct(*docs.columns).alias("_row"), F.col(key).alias("_key"))
-    return own.join(kept, F.col("_key") == F.col("_kept"), "left_semi").select("_row.*")
+    own = materialize(docs.select(F.monotonically_increasing_id().alias("_id"),
+                                  F.struct(*docs.columns).alias("_row")), "near")
+    groups = similar_groups(own.select("_id", F.col(f"_row.{text}").alias("_text")), "_id", "_text", length, percent)
+    kept = groups.join(own.select("_id", F.col(f"_row.{key}").alias("_key")), "_id").groupBy("component_id").agg(
+        F.min(F.struct(F.col("_key").isNull().alias("none"), "_key", "_id")).alias("first"))
+    return own.join(kept.select("first._id"), "_id", "left_semi").select("_row.*")
 
 
 def similar_groups_of_tables(spark, tables: str) -> DataFrame:

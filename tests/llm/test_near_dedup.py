@@ -58,6 +58,14 @@ def test_one_document_of_each_group_stays(spark):
         {group for _, group in plain_groups(docs).values()})
 
 
+def test_documents_without_a_key_stay_unless_similar(spark):
+    rows = [(None, "one two three four five"), (None, "six seven eight nine ten"), (None, None),
+            (3, "ONE two three four five"), (4, "a b c d e"), (4, "f g h i j"), (None, "six seven eight  nine ten")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r[0] or 0, " ".join((r[1] or "").split())) for r in kept) == [
+        (0, ""), (0, "six seven eight nine ten"), (3, "ONE two three four five"), (4, "a b c d e"), (4, "f g h i j")]
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
