@@ -19,15 +19,17 @@ from proxlex.functions.text import normalize_target
 from proxlex.operators import distance as dist_ops
 from proxlex.operators import sketches
 from proxlex.operators import stats as stat_ops
-from proxlex.operators.partitioning import sample_by_key
+from proxlex.operators.partitioning import materialize, sample_by_key
 from proxlex.operators.ranking import top_words, top_words_per_group
 from proxlex.operators.tokens import target_positions as positions_of
 from proxlex.operators.tokens import tokenize as tokenize_docs
 from proxlex.plans import associate as assoc
 from proxlex.plans import audit, context, corpus, keywords, ledger, requests as req_plans, stages
+from proxlex.plans import thesaurus as thesauri
 from proxlex.plans.timeutil import utc_trunc
 from proxlex.session import work_dir
 from proxlex.sources import import_tree
+from proxlex.sources.sinks import write_ranked_files
 from proxlex.sources.tables import read_table, stream_table
 
 DEFAULT_TARGET = "capital"
@@ -586,3 +588,24 @@ def scores_seq_roundtrip(spark, tables_dir):
     root = f"{work_dir(spark, 'scores_seq_roundtrip')}/scores"
     write_scores_seq(read_table(spark, tables_dir, "interim_scores"), root)
     return read_scores_seq(spark, root)
+
+
+# The whole vocabulary -------------------------------------------------------
+
+def association_thesaurus(spark, tables_dir, k=thesauri.WINDOW, n=thesauri.LISTED):
+    """For every word, the words most associated with it nearby, from a table stored for lookup by target."""
+    path = f"{work_dir(spark, 'thesaurus')}/table"
+    thesauri.write_thesaurus(thesauri.thesaurus(_posts(spark, tables_dir), k, n), path)
+    return spark.read.parquet(path)
+
+
+def word_concepts(spark, tables_dir, k=thesauri.WINDOW, partners=thesauri.PARTNERS):
+    """Groups of words that are among each other's closest associations."""
+    return thesauri.word_concepts(thesauri.thesaurus(_posts(spark, tables_dir), k, partners), partners)
+
+
+def corpus_phrases(spark, tables_dir):
+    """Two-word phrases, strongest first; the ranking is also written as text in rank order."""
+    ranked = materialize(thesauri.phrases(_posts(spark, tables_dir)), "phrases")
+    write_ranked_files(ranked, f"{work_dir(spark, 'phrases')}/text", ["strength", "first_word", "second_word"])
+    return ranked

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxlex.operators.partitioning import materialize
@@ -59,27 +59,33 @@ def cap_ties(scores: DataFrame, n: int = 100, group: Sequence[str] = ()) -> Data
     return kept.select(*group, "word", "score")
 
 
-def rank_all_scalable(scores: DataFrame, group: Sequence[str] = (), buckets: int | None = None
-                      ) -> DataFrame:
-    """Every word with its rank by score descending, ties by word, without one big sort task.
+def rank_rows(rows: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
+              buckets: int | None = None) -> DataFrame:
+    """``rows`` with their ``rank`` from 1 in the given order (per group), without one big sort task.
 
-    Rows are range-partitioned on (group, -score, word) into ``buckets``
-    sorted slices.  A rank is the number of rows of the same group in earlier
+    Rows are range-partitioned on group and order into ``buckets`` sorted
+    slices.  A rank is the number of rows of the same group in earlier
     slices, taken from a small table of per-slice counts, plus the row's
     place inside its slice.  No task ever holds more than one slice, however
     large a group is.
     """
-    n = buckets or scores.sparkSession.sparkContext.defaultParallelism
-    order = [*[F.col(g) for g in group], F.col("score").desc(), F.col("word").asc()]
+    n = buckets or rows.sparkSession.sparkContext.defaultParallelism
     # stored once: the bounds of the slices are sampled and would differ in a second run
-    sliced = materialize(scores.select(*group, "word", "score").repartitionByRange(n, *order)
+    sliced = materialize(rows.repartitionByRange(n, *[F.col(g) for g in group], *order)
                          .withColumn("_slice", F.spark_partition_id()), "ranks")
     counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_slice",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(*group, "_slice").orderBy(*score_order())
-    ranked = (sliced.join(offsets, [*group, "_slice"])
-              .withColumn("rank", (F.col("_off") + F.row_number().over(inside)).cast("long")))
+    inside = Window.partitionBy(*group, "_slice").orderBy(*order)
+    return (sliced.join(offsets, [*group, "_slice"])
+            .withColumn("rank", (F.col("_off") + F.row_number().over(inside)).cast("long"))
+            .select(*rows.columns, "rank"))
+
+
+def rank_all_scalable(scores: DataFrame, group: Sequence[str] = (), buckets: int | None = None
+                      ) -> DataFrame:
+    """Every word with its rank by score descending, ties by word; see :func:`rank_rows`."""
+    ranked = rank_rows(scores.select(*group, "word", "score"), score_order(), group, buckets)
     return ranked.select(*group, "rank", "word", "score")
