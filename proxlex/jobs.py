@@ -24,7 +24,7 @@ from proxlex.operators.ranking import top_words, top_words_per_group
 from proxlex.operators.tokens import target_positions as positions_of
 from proxlex.operators.tokens import tokenize as tokenize_docs
 from proxlex.plans import associate as assoc
-from proxlex.plans import audit, context, corpus, keywords, ledger, requests as req_plans, stages
+from proxlex.plans import audit, context, corpus, keywords, ledger, positions, requests as req_plans, stages
 from proxlex.plans import thesaurus as thesauri
 from proxlex.plans.timeutil import utc_trunc
 from proxlex.session import work_dir
@@ -609,3 +609,10 @@ def corpus_phrases(spark, tables_dir):
     ranked = materialize(thesauri.phrases(_posts(spark, tables_dir)), "phrases")
     write_ranked_files(ranked, f"{work_dir(spark, 'phrases')}/text", ["strength", "first_word", "second_word"])
     return ranked
+
+
+def search_posts(spark, tables_dir):
+    """The posts that best match each requested word or phrase, from a stored index of word positions."""
+    path = f"{work_dir(spark, 'positions')}/index"
+    positions.write_positions(_posts(spark, tables_dir), path)
+    return positions.search_phrases(spark, path, read_table(spark, tables_dir, "requests"), [*ROW_KEY, "doc_id"])
