@@ -24,12 +24,12 @@ from proxlex.operators.ranking import top_words, top_words_per_group
 from proxlex.operators.tokens import target_positions as positions_of
 from proxlex.operators.tokens import tokenize as tokenize_docs
 from proxlex.plans import associate as assoc
-from proxlex.plans import audit, context, corpus, keywords, ledger, positions, requests as req_plans, stages
+from proxlex.plans import audit, context, corpus, keywords, ledger, long_texts, positions, requests as req_plans, stages
 from proxlex.plans import thesaurus as thesauri
 from proxlex.plans.timeutil import utc_trunc
 from proxlex.session import work_dir
 from proxlex.sources import import_tree
-from proxlex.sources.sinks import write_ranked_files
+from proxlex.sources.sinks import write_ranked, write_ranked_files
 from proxlex.sources.tables import read_table, stream_table
 
 DEFAULT_TARGET = "capital"
@@ -495,7 +495,6 @@ def incremental_association(spark, tables_dir, target=DEFAULT_TARGET, n=100, bat
     is delivered twice), and the ranking is rewritten after every batch.
     """
     from proxlex.plans.incremental import StatsStore
-    from proxlex.sources.sinks import write_ranked
 
     t = normalize_target(target)
     posts = read_table(spark, tables_dir, "posts")
@@ -616,3 +615,13 @@ def search_posts(spark, tables_dir):
     path = f"{work_dir(spark, 'positions')}/index"
     positions.write_positions(_posts(spark, tables_dir), path)
     return positions.search_phrases(spark, path, read_table(spark, tables_dir, "requests"), [*ROW_KEY, "doc_id"])
+
+
+def associate_long_texts(spark, tables_dir, target=DEFAULT_TARGET, n=100):
+    """Top words by inverse distance in whole files, however large; also written as text, with the files left out."""
+    normalize_target(target)
+    ranked, state = long_texts.associate_long(read_table(spark, tables_dir, "archive_pieces"), target, 1, n)
+    root, ranked = work_dir(spark, "long_texts"), materialize(ranked, "long_texts")
+    write_ranked(ranked, f"{root}/ranked")
+    state.where("reason IS NOT NULL").write.parquet(f"{root}/left_out")
+    return ranked

@@ -26,15 +26,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 UNPACKED_BYTES = 8 << 20
 
 
-def _unpack_pieces(data: bytes, stream: bz2.BZ2Decompressor) -> Iterator[bytes]:
-    """What ``stream`` yields after ``data``, in values of bounded size."""
-    while not stream.eof:
-        out = stream.decompress(data, UNPACKED_BYTES)
-        data = b""
-        if out:
-            yield out
-        elif stream.needs_input:
-            return
+class _Bzip2:
+    """The unpacked bytes of joined bzip2 streams; bytes after the last stream are left out."""
+
+    def __init__(self):
+        self.stream, self.ended, self.over = bz2.BZ2Decompressor(), False, False
+
+    def unpack(self, data: bytes) -> Iterator[bytes]:
+        """What comes out after ``data``, in values of bounded size."""
+        while data and not self.over:
+            if self.stream.eof:
+                self.stream = bz2.BZ2Decompressor()
+            fresh = self.ended
+            while True:
+                try:
+                    out = self.stream.decompress(data, UNPACKED_BYTES)
+                except OSError:
+                    if not fresh:
+                        raise
+                    self.over = True
+                    return
+                data = b""
+                if out:
+                    fresh = False
+                    yield out
+                if self.stream.eof or self.stream.needs_input:
+                    break
+            self.ended = self.stream.eof
+            data = self.stream.unused_data
+
+    def complete(self) -> bool:
+        return self.over or self.stream.eof
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,19 +74,19 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             name, piece = batch.column("path")[i].as_py(), batch.column("piece_no")[i].as_py()
             if name != path:
                 if path is not None:
-                    yield row(None, sound and stream.eof)
-                path, last, number, stream, sound = name, None, 0, bz2.BZ2Decompressor(), True
+                    yield row(None, sound and stream.complete())
+                path, last, number, stream, sound = name, None, 0, _Bzip2(), True
             if piece == last or not sound:
                 continue
             last = piece
             try:
-                for data in _unpack_pieces(batch.column("content")[i].as_py(), stream):
+                for data in stream.unpack(batch.column("content")[i].as_py()):
                     yield row(data, None)
                     number += 1
             except OSError:
                 sound = False
     if path is not None:
-        yield row(None, sound and stream.eof)
+        yield row(None, sound and stream.complete())
 
 
 def read_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
