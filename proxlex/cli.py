@@ -27,7 +27,6 @@ from proxlex.operators.ranking import rank_all_scalable
 from proxlex.plans import associate as assoc
 from proxlex.plans import audit, corpus, requests, stages
 from proxlex.session import build_session
-from proxlex.sources import import_tree
 from proxlex.sources.sinks import refuse_existing, write_ranked, write_ranked_per_group, write_scores
 from proxlex.sources.tables import read_table
 
@@ -66,14 +65,19 @@ def run_batch(spark: SparkSession, tables: str, out: str, invalid: str) -> None:
 def run_import(spark: SparkSession, tables: str | None, out: str, tree: str | None = None) -> None:
     """Import a raw tree into a corpus table and print per-file and total statistics."""
     refuse_existing(spark, out)
-    files = (import_tree.read_import_tree(spark, tree) if tree
-             else read_table(spark, tables, "raw_files"))
-    corpus.import_documents(files).write.mode("errorifexists").parquet(out)
-    for row in corpus.import_stats(files).orderBy("path").toLocalIterator():
+    if tree:
+        docs, report = corpus.import_folder(spark, tree)
+        report = report.withColumnRenamed("documents", "records")
+    else:
+        files = read_table(spark, tables, "raw_files")
+        docs, report = corpus.import_documents(files), corpus.import_stats(files)
+    docs.write.mode("errorifexists").parquet(out)
+    count = records = size = 0
+    for row in report.select("path", "records", "bytes").orderBy("path").toLocalIterator():
         print(f"{row.path}\t{row.records} records\t{row.bytes} bytes")
-    t = corpus.import_totals(files).first()
-    print(f"{t.files} files, {t.records} records, {t.bytes} bytes ({t.megabytes} MB), "
-          f"average {t.avg_record_bytes} bytes per record")
+        count, records, size = count + 1, records + row.records, size + row.bytes
+    print(f"{count} files, {records} records, {size} bytes ({size >> 20} MB), "
+          f"average {size // records if records else None} bytes per record")
 
 
 def run_import_archives(spark: SparkSession, tables: str, out: str, report: str) -> None:

@@ -12,22 +12,30 @@ block size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proxlex.functions.text import content_id
 from proxlex.operators.partitioning import materialize
 from proxlex.sources.archives import lines_of_pieces, read_pieces
 from proxlex.sources.import_tree import clean_lines, raw_lines, selected_files
+from proxlex.sources.raw_folder import read_folder
+from proxlex.sources.seqfile import read_corpus_seq_per_file, write_corpus_seq_per_file
+from proxlex.sources.sinks import refuse_existing
 
 BLOCK_LINES = 1 << 16
 TAIL_MIN_BYTES = 5
 
 
-def number_documents(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Add ``doc_no``: the number of marker lines before each line in its file."""
+def number_documents(lines: DataFrame, block_lines: int = BLOCK_LINES,
+                     block: Column | None = None) -> DataFrame:
+    """Add ``doc_no``: the number of marker lines before each line in its file.
+
+    ``block`` tells which block of its file a line is in, if not by its number.
+    """
     marker = F.col("is_marker").cast("int")
-    blocked = lines.withColumn("_block", F.floor(F.col("line_no") / F.lit(block_lines)))
+    blocked = lines.withColumn(
+        "_block", F.floor(F.col("line_no") / F.lit(block_lines)) if block is None else block)
     per_block = blocked.groupBy("path", "_block").agg(F.sum(marker).alias("_m"))
     before = Window.partitionBy("path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -82,6 +90,36 @@ def import_archives(pieces: DataFrame, block_lines: int = BLOCK_LINES) -> tuple[
     return docs.select("path", "doc_no", content_id("text").alias("doc_id"), "text"), state
 
 
+def import_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The corpus made from a folder of raw files of any size, and a report of its files.
+
+    Documents are those of :func:`import_documents`.  The report has, per
+    selected file, its ``path``, ``number``, stored ``size``, the ``reason``
+    why it gave nothing, if any, its ``documents`` and the ``bytes`` of their
+    texts.  The folder is read once.
+    """
+    raw, files = read_folder(spark, root)
+    lines = clean_lines(raw).select("path", "line_no", "line", "is_marker")
+    kept = assemble_documents(number_documents(lines, block=F.col("line_no.part"))).where(F.col("kept"))
+    docs = materialize(kept.select("path", "doc_no", content_id("text").alias("doc_id"), "text"), "corpus")
+    sums = docs.groupBy("path").agg(F.count("*").alias("documents"), F.sum(F.octet_length("text")).alias("bytes"))
+    return docs, files.join(sums, "path", "left").fillna(0, ["documents", "bytes"])
+
+
+def import_folder_to_seq(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Import a folder of raw files into one SequenceFile of documents per file, and read them back.
+
+    ``out/corpus`` gets the files and ``out/report`` the report of
+    :func:`import_folder` as a table.  An ``out`` that exists is refused
+    before anything is read.
+    """
+    refuse_existing(spark, out)
+    docs, report = import_folder(spark, root)
+    write_corpus_seq_per_file(docs, report, f"{out}/corpus")
+    report.write.parquet(f"{out}/report")
+    return read_corpus_seq_per_file(spark, f"{out}/corpus")
+
+
 def import_stats(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Per selected file: ``records`` imported and text ``bytes`` read (dropped tail included).
 

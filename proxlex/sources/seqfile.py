@@ -7,12 +7,14 @@ DataFrames with explicit schemas right after.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from proxlex.sources.sinks import refuse_existing
+from proxlex.operators.partitioning import materialize
+from proxlex.sources.sinks import path_exists, refuse_existing
 
+SEQ_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 SEQ_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 TEXT = "org.apache.hadoop.io.Text"
 DOUBLE = "org.apache.hadoop.io.DoubleWritable"
@@ -40,45 +42,101 @@ def read_corpus_seq(spark: SparkSession, path: str, key: str = "doc_id",
     return spark.createDataFrame(rdd, schema)
 
 
+def _write_files(rows: DataFrame, root: str, names: list[str], number: str, order: str, key: str, value: str,
+                 key_class: str) -> None:
+    """Write one block-compressed SequenceFile ``root/<name>`` per number of ``rows``, all in one job.
+
+    ``number`` says which of ``names`` a row belongs to; rows are stored in
+    ``order``.  A name without rows gets an empty file.
+    """
+    spark = rows.sparkSession
+    refuse_existing(spark, root)
+    if not names:
+        return
+    pairs = (rows.repartitionById(len(names), F.col(number).cast("int")).sortWithinPartitions(order)
+             .select(key, value).rdd.map(tuple))
+    pairs.saveAsNewAPIHadoopFile(root, SEQ_OUTPUT, keyClass=key_class, valueClass=TEXT, conf=BLOCK_COMPRESSION)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for i, name in enumerate(names):
+        target = jvm.org.apache.hadoop.fs.Path(folder, name)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(folder, f"part-r-{i:05d}"), target):
+            raise OSError(f"could not name {target}")
+
+
+def _read_files(spark: SparkSession, root: str, key_class: str, schema: StructType) -> DataFrame:
+    """All SequenceFiles below ``root``: ``file`` (relative name), ``part``, ``place`` and the pair."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    top = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    pairs = spark.sparkContext.newAPIHadoopFile(
+        root, SEQ_INPUT, key_class, TEXT, conf={"mapreduce.input.fileinputformat.input.dir.recursive": "true"})
+    plain = lambda name: F.regexp_replace(name, r"^(\w+):/+", "$1:/")
+    return spark.createDataFrame(pairs, schema).select(
+        F.substr(plain(F.input_file_name()), F.length(plain(F.lit(top))) + 2).alias("file"),
+        F.input_file_block_start().alias("part"), F.monotonically_increasing_id().alias("place"), *schema.names)
+
+
+def _visible(path: str) -> str:
+    """``path`` with names that readers would pass over made visible; different paths stay different."""
+    hidden = {"_": "%5F", ".": "%2E"}
+    return "/".join(hidden.get(p[0], p[0]) + p[1:] for p in path.replace("%", "%25").split("/"))
+
+
+def write_corpus_seq_per_file(docs: DataFrame, files: DataFrame, root: str) -> None:
+    """Write one SequenceFile of (``doc_id``, ``text``) per input file, named after its path.
+
+    ``files`` lists the input files with their ``path``, ``number`` from 0 and
+    ``reason``; those with a reason get none.  Names that start with an
+    underscore or a dot are stored with its percent code.
+    """
+    sound = files.where("reason IS NULL").select("path").orderBy("path")
+    paths = [row["path"] for row in sound.toLocalIterator()]
+    numbered = docs.sparkSession.createDataFrame(list(enumerate(paths)), "_file long, path string")
+    _write_files(docs.join(numbered, "path"), root, [_visible(p) + ".seq" for p in paths], "_file", "doc_no",
+                 "doc_id", "text", TEXT)
+
+
+def read_corpus_seq_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` of the input file, ``record_no`` from 0, ``doc_id`` and ``text`` of every stored document."""
+    schema = StructType([StructField("doc_id", StringType()), StructField("text", StringType())])
+    rows = materialize(_read_files(spark, root, TEXT, schema), "records")
+    # a file's parts are numbered by their sizes, so no task orders a whole file
+    before = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("file", "part").agg(F.count("*").alias("n")).select(
+        "file", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    place = F.row_number().over(Window.partitionBy("file", "part").orderBy("place")) - 1
+    name = F.regexp_replace(F.regexp_replace("file", r"\.seq$", ""), r"(^|/)%5F", "$1_")
+    path = F.replace(F.regexp_replace(name, r"(^|/)%2E", "$1."), F.lit("%25"), F.lit("%"))
+    return rows.join(parts, ["file", "part"]).select(
+        path.alias("path"), (F.col("first") + place).alias("record_no"), "doc_id", "text")
+
+
 def write_scores_seq(scores: DataFrame, root: str, group: str = "request_id") -> list[str]:
-    """Write each group's ``(neg_score, word)`` pairs as SequenceFiles in ``root/<group>=<id>``.
+    """Write each group's ``(neg_score, word)`` pairs as one SequenceFile ``root/<group>=<id>``.
 
-    Keys are the negated scores as doubles, as stage one stores them.  The
-    distinct group ids are the only values brought to the driver.
+    Keys are the negated scores as doubles, as stage one stores them.  One
+    job writes all files; only the ids, which name them, come to the driver.
     """
-    refuse_existing(scores.sparkSession, root)
-    ids = [r[0] for r in scores.select(group).distinct().orderBy(group).collect()]
-    folders = []
-    for gid in ids:
-        folder = f"{root.rstrip('/')}/{group}={gid}"
-        part = scores.where(F.col(group) == gid).select("neg_score", "word")
-        part.rdd.map(lambda r: (float(r[0]), r[1])).saveAsNewAPIHadoopFile(
-            folder, SEQ_OUTPUT, keyClass=DOUBLE, valueClass=TEXT, conf=BLOCK_COMPRESSION)
-        folders.append(folder)
-    return folders
+    ids = [r[0] for r in scores.select(group).distinct().orderBy(group).toLocalIterator()]
+    numbered = scores.sparkSession.createDataFrame(list(enumerate(ids)), StructType(
+        [StructField("_file", LongType()), scores.schema[group]]))
+    rows = scores.select(group, F.col("neg_score").cast("double"), "word").join(numbered, group)
+    names = [f"{group}={i}" for i in ids]
+    _write_files(rows, root, names, "_file", "neg_score", "neg_score", "word", DOUBLE)
+    return [f"{root.rstrip('/')}/{name}" for name in names]
 
 
 def read_scores_seq(spark: SparkSession, root: str, group: str = "request_id") -> DataFrame:
-    """Read ``root/<group>=<id>`` folders back as ``group``, ``score`` (true sign), ``word``.
+    """Read ``root/<group>=<id>`` files back as ``group``, ``score`` (true sign), ``word``.
 
     ``-0.0`` and ``0.0`` both come back as ``0.0``.
     """
-    jvm = spark.sparkContext._jvm
-    hroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    schema = StructType([StructField(group, LongType()), StructField("neg", DoubleType()),
-                         StructField("word", StringType())])
-    frames = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(group + "="):
-            continue
-        gid = int(name.split("=", 1)[1])
-        rdd = spark.sparkContext.sequenceFile(status.getPath().toString(), DOUBLE, TEXT)
-        frames.append(spark.createDataFrame(rdd.map(lambda kv, g=gid: (g, kv[0], kv[1])), schema))
-    if not frames:
-        return spark.createDataFrame([], schema).select(group, F.col("neg").alias("score"), "word")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select(group, (F.negate("neg") + F.lit(0.0)).alias("score"), "word")
+    schema = StructType([StructField("neg", DoubleType()), StructField("word", StringType())])
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], f"{group} long, score double, word string")
+    rows = _read_files(spark, root, DOUBLE, schema)
+    return rows.select(F.substring_index("file", "=", -1).cast("long").alias(group),
+                       (F.negate("neg") + F.lit(0.0)).alias("score"), "word")
