@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from proxlex.llm.pieces import encode_texts
-from proxlex.llm.words import groups, list_column, ragged, worker_cache
+from proxlex.llm.words import groups, list_column, ragged, tokeniser_cache
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -112,7 +112,7 @@ class Encoder:
 
 
 def _encoder(ranks, path: str) -> Encoder:
-    cache = worker_cache()
+    cache = tokeniser_cache()
     if ("encoder", path) not in cache:
         cache["encoder", path] = Encoder(ranks.value)
     return cache["encoder", path]

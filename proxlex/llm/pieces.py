@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark import cloudpickle
 
-from proxlex.llm.words import mix, powers, ragged, worker_cache
+from proxlex.llm.words import mix, powers, ragged, tokeniser_cache, worker_cache
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -111,7 +111,7 @@ def encode_texts(texts: list[str | None], encode: Callable[[list[str]], list[lis
     KNOWN_PIECES pieces, most frequent ones among them, are kept under
     ``cache_name`` for as long as the worker lives.
     """
-    known = worker_cache().setdefault(cache_name, {})
+    known = tokeniser_cache().setdefault(cache_name, {})
     parts, counts = [], np.zeros(len(texts), dtype=np.int64)
     for first, group in _blocks([t or "" for t in texts]):
         joined = "".join(group)

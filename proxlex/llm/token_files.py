@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, LongType, StructField, StructType)
 
 from proxlex.llm.pieces import encode_texts
-from proxlex.llm.words import groups, list_column, worker_cache
+from proxlex.llm.words import groups, list_column, tokeniser_cache
 from proxlex.session import work_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -137,7 +137,7 @@ def piece_encoder(definition: str):
     is a piece of its own and its token holds no other byte, so cutting the
     ids there gives back those of each piece.
     """
-    cache = worker_cache()
+    cache = tokeniser_cache()
     key = "tokenizer", zlib.crc32(definition.encode())
     if key not in cache:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
