@@ -37,14 +37,6 @@ def worker_cache() -> dict:
     return sys.__dict__.setdefault("_proxlex_llm_cache", {})
 
 
-def tokeniser_cache() -> dict:
-    """The part of the worker's cache that holds encoders and known tokens, its largest tables.
-
-    A task that hashes words frees what tokenising tasks before it have left.
-    """
-    return worker_cache().setdefault("tokeniser", {})
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -116,7 +108,6 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, letters: Alphabet) -> Words
     Works in blocks that end between words, so a text of any length needs
     memory for its words only.
     """
-    worker_cache().pop("tokeniser", None)
     hashes, starts = [], []
     low, end = int(bounds[0]), int(bounds[-1])
     while low < end:
