@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from proxlex.operators.partitioning import materialize
 
+SLICES = 64
+
 
 def score_order() -> tuple:
     """Score descending, then word ascending."""
@@ -31,6 +33,24 @@ def top_words(scores: DataFrame, n: int = 100) -> DataFrame:
     return ranked.select(F.col("rank").cast("long"), "word", "score")
 
 
+def first_of_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column], n: Column,
+                    widest: int | None = None) -> DataFrame:
+    """Per group, the first ``n`` rows in ``order``, with their ``rank`` from 1.
+
+    ``n`` may differ by row.  Words first compete within slices of their
+    group, so no task sorts a whole vocabulary, however large the limits are.
+    If ``widest``, the largest limit, is small, tasks also drop rows before
+    they are shuffled.
+    """
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64("word"), F.lit(SLICES)))
+    within = Window.partitionBy(*group, "_slice").orderBy(*order)
+    best = sliced.withColumn("_place", F.row_number().over(within)).where(F.col("_place") <= n)
+    best = best if widest is None else best.where(F.col("_place") <= widest)
+    overall = Window.partitionBy(*group).orderBy(*order)
+    return best.withColumn("rank", F.row_number().over(overall).cast("long")).where(
+        F.col("rank") <= n).drop("_slice", "_place")
+
+
 def top_words_per_group(scores: DataFrame, group: Sequence[str], n: int | str = 100,
                         extra: Sequence[str] = ()) -> DataFrame:
     """Per group, the ``n`` highest scores with ``rank`` from 1.
@@ -39,10 +59,11 @@ def top_words_per_group(scores: DataFrame, group: Sequence[str], n: int | str =
     With a number, Spark keeps at most ``n`` rows per group in each task
     before the shuffle (a partial window group limit).
     """
-    w = Window.partitionBy(*group).orderBy(*score_order())
-    ranked = scores.withColumn("rank", F.row_number().over(w))
-    limit = F.col(n) if isinstance(n, str) else F.lit(n)
-    kept = ranked.where(F.col("rank") <= limit)
+    if isinstance(n, str):
+        kept = first_of_groups(scores, group, score_order(), F.col(n))
+    else:
+        w = Window.partitionBy(*group).orderBy(*score_order())
+        kept = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return kept.select(*group, F.col("rank").cast("long"), "word", "score", *extra)
 
 

@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxlex.functions.scoring import association_score
 from proxlex.functions.text import is_single_token
 from proxlex.functions.weights import guarded, inverse, presence, square_root
-from proxlex.operators.ranking import score_order
+from proxlex.operators.ranking import first_of_groups, score_order
 from proxlex.operators.distance import explode_gaps
 from proxlex.operators.partitioning import materialize
 from proxlex.operators.tokens import explode_nonempty, target_index_array, token_array
@@ -180,12 +180,8 @@ def answer_requests(docs: DataFrame, requests: DataFrame, scope_col: str | None
                .where((F.col("_r") <= F.col("top_n") + 1) & (F.col("word") != F.col("target")))
                .join(positive.select("request_id", "word"), ["request_id", "word"], "left_anti")
                .select("request_id", "word", "top_n", F.lit(0.0).alias("score")))
-    candidates = positive.unionByName(fillers)
-    w = Window.partitionBy("request_id").orderBy(*score_order())
-    ranked = candidates.withColumn("rank", F.row_number().over(w))
-    kept = ranked.where(F.col("rank") <= int(widest)).where(F.col("rank") <= F.col("top_n"))
-    return kept.select(F.col("request_id").cast("long"), F.col("rank").cast("long"),
-                       "word", "score")
+    kept = first_of_groups(positive.unionByName(fillers), ["request_id"], score_order(), F.col("top_n"), int(widest))
+    return kept.select(F.col("request_id").cast("long"), "rank", "word", "score")
 
 
 def _first_words(vocab: DataFrame, m: int) -> DataFrame:
@@ -194,9 +190,8 @@ def _first_words(vocab: DataFrame, m: int) -> DataFrame:
     A request needs at most ``top_n + 1`` of them (``top_n`` fillers, plus the
     target itself), so each request joins only its own prefix.
     """
-    w = Window.partitionBy("scope").orderBy("word")
-    return (vocab.select("scope", "word").withColumn("_r", F.row_number().over(w))
-            .where(F.col("_r") <= m))
+    return first_of_groups(vocab.select("scope", "word"), ["scope"], [F.col("word")], F.lit(m), m).withColumnRenamed(
+        "rank", "_r")
 
 
 def batch_associate(requests: DataFrame, posts: DataFrame, text_col: str = "text",

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from conftest import docs
-from proxlex.operators.ranking import cap_ties, rank_all_scalable, top_words
+from proxlex.operators.ranking import cap_ties, rank_all_scalable, top_words, top_words_per_group
 from proxlex.operators.sketches import approx_distinct_words
 from proxlex.operators.stats import merge_stats, word_stats
 from proxlex.plans.associate import association_scores, associate, associate_as_coded
@@ -94,3 +94,12 @@ def test_stats_store_applies_each_unit_once(spark, scratch):
     got = {r.word: r.n for r in store.current().collect()}
     assert got == {"x": 6, "y": 2}
     assert store.version() == 2
+
+
+def test_limits_of_each_group(spark):
+    rows = [(g, f"w{i:04}", float(i % 97), 5000 if g == 1 else g) for g in (1, 2, 3) for i in range(900)]
+    df = spark.createDataFrame(rows, "g int, word string, score double, n int")
+    got = top_words_per_group(df, ["g"], "n").collect()
+    want = {g: sorted((-s, w) for h, w, s, _ in rows if h == g)[:5000 if g == 1 else g] for g in (1, 2, 3)}
+    assert {(r["g"], r["rank"], r["word"], r["score"]) for r in got} == {
+        (g, i, w, -s) for g, best in want.items() for i, (s, w) in enumerate(best, 1)}
