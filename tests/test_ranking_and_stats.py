@@ -103,3 +103,17 @@ def test_limits_of_each_group(spark):
     want = {g: sorted((-s, w) for h, w, s, _ in rows if h == g)[:5000 if g == 1 else g] for g in (1, 2, 3)}
     assert {(r["g"], r["rank"], r["word"], r["score"]) for r in got} == {
         (g, i, w, -s) for g, best in want.items() for i, (s, w) in enumerate(best, 1)}
+
+
+def test_small_batches_write_little(spark, scratch):
+    store = StatsStore(spark, scratch, ["word"], ["n"], "batch")
+    size = lambda version: spark.read.parquet(f"{scratch}/changes/v={version}").count()
+    batch = lambda name, words: spark.createDataFrame([(name, f"w{i}", 1) for i in words], "batch string, word string, n long")
+    assert store.current() is None
+    for version, (name, words) in enumerate([("a", range(900)), ("b", range(900)), ("c", [1]), ("d", [1, 2000])], 1):
+        assert store.apply(batch(name, words)) == version
+        assert store.apply(batch(name, words)) == version
+        assert size(version) == len(words)
+    got = {r["word"]: r["n"] for r in store.current().collect()}
+    assert got == {f"w{i}": 2 for i in range(900)} | {"w1": 4, "w2000": 1}
+    assert [r["version"] for r in spark.read.parquet(f"{scratch}/merges").collect()] == [2]
