@@ -25,8 +25,9 @@ from proxlex.functions.text import normalize_target
 from proxlex.functions.weights import resolve
 from proxlex.operators.ranking import rank_all_scalable
 from proxlex.plans import associate as assoc
-from proxlex.plans import audit, corpus, requests, stages
+from proxlex.plans import audit, corpus, ledger, requests, stages
 from proxlex.session import build_session
+from proxlex.sources.import_tree import read_import_tree
 from proxlex.sources.sinks import refuse_existing, write_ranked, write_ranked_per_group, write_scores
 from proxlex.sources.tables import read_table
 
@@ -80,6 +81,23 @@ def run_import(spark: SparkSession, tables: str | None, out: str, tree: str | No
           f"average {size // records if records else None} bytes per record")
 
 
+def run_import_due(spark: SparkSession, tables: str | None, log: str, corpus_path: str, current: str,
+                   tree: str | None = None) -> None:
+    """Import new and changed files into a corpus that keeps every run, and write its current documents.
+
+    May be run again at any time, also after a stop: documents count only once
+    their run is committed in the ledger ``log``, and those of a changed file
+    take the place of its earlier ones.  ``current`` must be a new path.
+    """
+    refuse_existing(spark, current)
+    files = read_import_tree(spark, tree) if tree else read_table(spark, tables, "raw_files")
+    run_id = ledger.run_incremental_import(spark, files, log, corpus_path)
+    ledger.current_corpus(spark, corpus_path, log).write.mode("errorifexists").parquet(current)
+    for row in ledger.read_log(spark, log).where(F.col("run_id") == run_id).groupBy("event").count().orderBy(
+            "event").toLocalIterator():
+        print(f"run {run_id}\t{row['event']}\t{row['count']} files")
+
+
 def run_import_archives(spark: SparkSession, tables: str, out: str, report: str) -> None:
     """Import files delivered in pieces; report documents, bytes and any reason for none per file."""
     for path in (out, report):
@@ -131,6 +149,12 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tables")
     p.add_argument("--tree")
     p.add_argument("--out", required=True)
+    p = sub.add_parser("import-due")
+    p.add_argument("--tables")
+    p.add_argument("--tree")
+    p.add_argument("--log", required=True)
+    p.add_argument("--corpus", required=True)
+    p.add_argument("--current", required=True)
     p = sub.add_parser("import-archives")
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
@@ -158,6 +182,8 @@ def main(argv: list[str] | None = None) -> int:
         run_batch(spark, args.tables, args.out, args.invalid)
     elif args.cmd == "import":
         run_import(spark, args.tables, args.out, args.tree)
+    elif args.cmd == "import-due":
+        run_import_due(spark, args.tables, args.log, args.corpus, args.current, args.tree)
     elif args.cmd == "import-archives":
         run_import_archives(spark, args.tables, args.out, args.report)
     elif args.cmd == "quarantine":

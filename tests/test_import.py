@@ -8,6 +8,7 @@ import gzip
 
 import pytest
 
+from proxlex import cli
 from proxlex.plans import corpus, ledger
 from proxlex.sources import import_tree
 
@@ -229,3 +230,32 @@ def test_duplicate_raw_files(tree):
     got = [(r.files, r.raw_bytes, r.first_path, r.last_path)
            for r in corpus.duplicate_raw_files(tree).collect()]
     assert got == [(3, len(A), "a.txt", "sub/g.txt.bak")]
+
+
+def test_changed_files_replace_their_documents(spark, tmp_path, capsys, monkeypatch):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.txt").write_bytes(b"first text\n")
+    (tmp_path / "in/b.txt").write_bytes(b"other text\n")
+    run = lambda name: cli.run_import_due(spark, None, f"{tmp_path}/log", f"{tmp_path}/corpus", f"{tmp_path}/{name}",
+                                          str(tmp_path / "in"))
+    texts = lambda name: sorted(r["text"] for r in spark.read.parquet(f"{tmp_path}/{name}").collect())
+    run("one")
+    assert texts("one") == ["first text ", "other text "]
+
+    (tmp_path / "in/a.txt").write_bytes(b"first text, longer\n")
+    log_events = ledger._log_events
+
+    def stop_before_commit(spark, files, run_id, event, path):
+        if event == "committed":
+            raise KeyboardInterrupt
+        log_events(spark, files, run_id, event, path)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(ledger, "_log_events", stop_before_commit)
+        run("stopped")
+    current = ledger.current_corpus(spark, f"{tmp_path}/corpus", f"{tmp_path}/log")
+    assert sorted(r["text"] for r in current.collect()) == ["first text ", "other text "]
+
+    capsys.readouterr()
+    run("two")
+    assert texts("two") == ["first text, longer ", "other text "]
+    assert capsys.readouterr().out.splitlines() == ["run 3\tcommitted\t1 files", "run 3\tstarted\t1 files"]
