@@ -24,7 +24,8 @@ from proxlex.operators.ranking import top_words, top_words_per_group
 from proxlex.operators.tokens import target_positions as positions_of
 from proxlex.operators.tokens import tokenize as tokenize_docs
 from proxlex.plans import associate as assoc
-from proxlex.plans import audit, context, corpus, keywords, ledger, long_texts, positions, requests as req_plans, stages
+from proxlex.plans import (audit, context, corpus, keywords, ledger, long_texts, positions, post_fields,
+                           requests as req_plans, stages)
 from proxlex.plans import thesaurus as thesauri
 from proxlex.plans.timeutil import utc_trunc
 from proxlex.session import work_dir
@@ -625,3 +626,8 @@ def associate_long_texts(spark, tables_dir, target=DEFAULT_TARGET, n=100):
     write_ranked(ranked, f"{root}/ranked")
     state.where("reason IS NOT NULL").write.parquet(f"{root}/left_out")
     return ranked
+
+
+def import_post_fields(spark, tables_dir):
+    """Raw posts with sender, subject and date, without quoted lines, from a table written once."""
+    return materialize(post_fields.posts_with_fields(_files(spark, tables_dir)), "post_fields")
