@@ -77,15 +77,19 @@ def _weighted_sums(dist: DataFrame, group: Sequence[str]) -> DataFrame:
 def _presence_sums(rows: DataFrame) -> DataFrame:
     """Weight sums when only presence is asked for: no positions are needed.
 
-    A NULL-target row contributes occurrences only; a target row weighs
-    every token other than the target 1.
+    ``rows`` have a token array ``_a`` and the targets ``held`` in it.  Words
+    are counted per set of held targets first, so each token is read once,
+    however many targets stand beside it.
     """
-    toks = explode_nonempty(rows, ["scope", "target"], F.col("_a"), ["word"])
-    toks = toks.where(F.col("target").isNull() | (F.col("word") != F.col("target")))
-    weight = F.when(F.col("target").isNull(), F.lit(0.0)).otherwise(F.lit(1.0))
-    return toks.groupBy("target", "scope", "word").agg(
+    sets = explode_nonempty(rows, ["scope", "held"], F.col("_a"), ["word"]).groupBy("scope", "held", "word").agg(
+        F.count("*").alias("_n"))
+    every = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.col("held")))
+    counts = sets.select("scope", "word", "_n", every.alias("target")).where(
+        F.col("target").isNull() | (F.col("word") != F.col("target")))
+    weight = F.when(F.col("target").isNull(), F.lit(0.0)).otherwise(F.col("_n").cast("double"))
+    return counts.groupBy("target", "scope", "word").agg(
         F.sum(weight).alias("s0"), F.lit(None).cast("double").alias("s1"),
-        F.lit(None).cast("double").alias("s2"), F.count(F.lit(1)).alias("occurrences"))
+        F.lit(None).cast("double").alias("s2"), F.sum("_n").alias("occurrences"))
 
 
 def corpus_target_stats(docs: DataFrame, targets: list[str], scope_col: str | None,
@@ -101,10 +105,10 @@ def corpus_target_stats(docs: DataFrame, targets: list[str], scope_col: str | No
     scope = F.col(scope_col) if scope_col else F.lit(ALL_SCOPE)
     base = docs.select(scope.alias("scope"), token_array(text_col).alias("_a"))
     held = F.filter(F.array_distinct("_a"), lambda w: w.isin(*targets))
+    if presence_only:
+        return _presence_sums(base.select("scope", "_a", F.array_sort(held).alias("held")))
     passes = F.concat(F.array(F.lit(None).cast("string")), held)
     rows = base.select("scope", "_a", F.explode(passes).alias("target"))
-    if presence_only:
-        return _presence_sums(rows)
     return _weighted_sums(_pair_distances(rows), ["target", "scope", "word"])
 
 
