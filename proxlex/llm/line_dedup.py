@@ -3,9 +3,9 @@
 Of a line cut into one segment more than the edits allowed, at least one
 segment stands unchanged in any line that close, near its own place.  Every
 line is indexed by its segments, and looked up by its substrings of matching
-length at the places where a segment can stand.  Candidates whose character
-counts differ too much are ruled out in the join; the others are verified
-with a banded edit distance whose column is kept in the bits of two numbers.
+length at the places where a segment can stand.  Only hashes travel in that
+join.  Candidates whose character counts differ too much are ruled out in it;
+the others are verified with a banded edit distance whose column is kept in the bits of two numbers.
 
 Short lines are often alike by chance, so they are allowed half the edits, and
 the shortest none.
@@ -25,70 +25,58 @@ MAX_EDITS = 2
 MIN_CHARS = 30
 SHORT_CHARS = 12
 BROADCAST_LINES = 500_000
-# Characters counted one by one to rule out candidates, roughly by frequency.
-COUNTED = "etaoinsrhldcumfpgwybvkxjqz0123456789"
+# Characters counted to rule out candidates, roughly by frequency.
+COUNTED = "etaoinsrhldcumfpgwyb"
 
 
-def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, ``line_no`` (from 0), ``line`` and its hash ``id``, for every line that is not blank."""
-    lines = docs.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"[^\x09-\x0D\x20]")).withColumn("id", F.xxhash64("line"))
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n")
 
 
-def _key(length, segment: int, part: Column) -> Column:
-    return F.xxhash64(length, F.lit(segment), part)
+def _filled(line: Column) -> Column:
+    return line.rlike(r"[^\x09-\x0D\x20]")
 
 
-def _segment(length, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of segment ``i`` of a line of ``length`` characters."""
-    start = F.floor(length * i / (edits + 1))
-    return (start + 1).cast("int"), (F.floor(length * (i + 1) / (edits + 1)) - start).cast("int")
+def lines_of(docs: DataFrame, text: str) -> DataFrame:
+    """``line`` and its hash ``id``, for every line that is not blank."""
+    lines = docs.select(F.explode(_lines(F.col(text))).alias("line"))
+    return lines.where(_filled(F.col("line"))).withColumn("id", F.xxhash64("line"))
 
 
-def index_keys(line: Column, length: Column, edits: int) -> Column:
-    """A key for each segment of a line."""
-    return F.array(*[_key(length, i, F.substring(line, *_segment(length, i, edits)))
-                     for i in range(edits + 1)])
-
-
-def probe_keys(line: Column, length: Column, edits: int) -> Column:
+def segment_keys(line: Column, length: Column, edits: int) -> Column:
     """Keys of all segments that lines as long or up to ``edits`` shorter can share with this one.
 
-    Segment ``i`` has moved by at most ``i`` places if the edits before it are
-    fewest, and by the difference in length give or take ``edits - i`` if
-    those after it are.
+    The first ``edits + 1`` keys are those of the line's own segments.  In
+    another line, segment ``i`` has moved by at most ``i`` places if the edits
+    before it are fewest, and by the difference in length give or take
+    ``edits - i`` if those after it are.
     """
-    keys = []
-    for shorter in range(edits + 1):
+    places = [(shorter, i, move) for shorter in range(edits + 1) for i in range(edits + 1)
+              for move in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]
+    places.sort(key=lambda place: (place[0], place[2] != 0))
+
+    def key(shorter: int, i: int, move: int) -> Column:
         other = length - shorter
-        for i in range(edits + 1):
-            start, size = _segment(other, i, edits)
-            for move in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(F.when(start + move >= 1, _key(
-                    other, i, F.substring(line, start + move, size))))
-    return F.array_compact(F.array_distinct(F.array(*keys)))
+        start, end = (F.floor(other * n / (edits + 1)).cast("int") for n in (i, i + 1))
+        return F.xxhash64(other, F.lit(i), F.substring(line, start + move + 1, end - start))
+
+    return F.array(*[key(*place) for place in places])
 
 
 def character_parity(line: Column) -> Column:
-    """63 bits: whether characters of each class occur an odd number of times; an edit flips two at most.
+    """Bits that say whether characters of each class occur an odd number of times; an edit flips two at most.
 
-    Lower-case letters and digits are a class each.  They are taken out of the
-    line one after another, commonest first, and the bits say whether the
-    lengths in between are odd; neighbouring bits differ where a character's
-    count is odd.  Characters beyond ASCII share the other 26 bits.
+    Each of the counted letters is a class.  Characters beyond ASCII share 26
+    more, and all others have none.
     """
-    odd = lambda text: F.length(text).cast("long").bitwiseAND(F.lit(1))
-    taken = F.aggregate(
-        F.array(*[F.lit(c) for c in COUNTED]), F.struct(line.alias("rest"), F.lit(0).cast("long").alias("bits")),
-        lambda s, c: F.struct(F.replace(s["rest"], c, F.lit("")).alias("rest"),
-                              (s["bits"] * 2 + odd(s["rest"])).alias("bits")),
-        lambda s: s["bits"] * 2 + odd(s["rest"]))
-    counted = F.get(F.transform(F.array(taken), lambda b: b.bitwiseXOR(F.call_function("shiftright", b, F.lit(1)))), F.lit(0))
+    bits = F.lit(0).cast("long")
+    for i, c in enumerate(COUNTED):
+        bits = bits + F.size(F.split(line, c)).bitwiseAND(F.lit(1)).cast("long") * (1 << i)
     others = F.aggregate(
         F.split(F.regexp_replace(line, r"[\x00-\x7F]+", ""), ""), F.lit(0).cast("long"),
-        lambda bits, c: bits.bitwiseXOR(F.when(c == "", F.lit(0).cast("long")).otherwise(
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 26))))
-    return F.call_function("shiftleft", others, F.lit(len(COUNTED) + 1)).bitwiseOR(counted)
+        lambda found, c: found.bitwiseXOR(F.when(c == "", F.lit(0).cast("long")).otherwise(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 26 + len(COUNTED)))))
+    return bits + F.when(F.octet_length(line) > F.length(line), others).otherwise(F.lit(0).cast("long"))
 
 
 def shared_start(x: Column, y: Column) -> Column:
@@ -181,76 +169,83 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     few = max_edits // 2
     min_chars = max(min_chars, max_edits * 2 + 2)
     short_chars = min(max(short_chars, few * 2 + 2), min_chars) if few else min_chars
-    length = F.length("line")
-    distinct = (lines.where(length >= short_chars).groupBy("line")
-                .agg(F.first("id").alias("id")).withColumn("length", length))
-
-    def keys(of) -> Column:
-        """Keys for all edits, for half as many, or for both where a longer line can be close to a short one."""
-        none = F.array().cast("array<long>")
-        some = lambda where, edits: F.when(where, of(F.col("line"), F.col("length"), edits)).otherwise(none)
-        long = some(F.col("length") >= min_chars, max_edits)
-        return F.concat(long, some(F.col("length") < min_chars + few, few)) if short_chars < min_chars else long
-
-    keyed = distinct.select("id", "length", character_parity(F.col("line")).alias("parity"),
-                            keys(index_keys).alias("own"), keys(probe_keys).alias("asked"))
-    keyed = materialize(keyed, "lines")
-    index = keyed.select(F.explode("own").alias("key"), F.col("id").alias("a"), F.col("length").alias("la"),
-                         F.col("parity").alias("pa"))
-    probe = keyed.select(F.explode("asked").alias("key"), F.col("id").alias("b"),
-                         F.col("length").alias("lb"), F.col("parity").alias("pb"))
+    line, length = F.col("line"), F.length("line")
+    none = F.array().cast("array<bigint>")
+    # a line little longer than min_chars can also be close to a short one
+    keyed = lines.where(length >= short_chars).select(
+        "id", character_parity(line).alias("parity"),
+        F.when(length >= min_chars, segment_keys(line, length, max_edits)).otherwise(none).alias("many"),
+        (F.when(length < min_chars + few, segment_keys(line, length, few)).otherwise(none)
+         if few else none).alias("few"))
+    keyed = materialize(keyed.dropDuplicates(["id"]), "lines")
+    own = F.concat(F.slice("many", 1, max_edits + 1), F.slice("few", 1, few + 1))
+    index = keyed.select(F.explode(own).alias("key"), F.col("id").alias("a"), F.col("parity").alias("pa"))
+    probe = keyed.select(F.explode(F.concat("many", "few")).alias("key"), F.col("id").alias("b"),
+                         F.col("parity").alias("pb"))
     apart = F.bit_count(F.col("pa").bitwiseXOR(F.col("pb")))
-    allowed = F.when(F.col("la") < min_chars, few).otherwise(max_edits)
-    pairs = materialize(index.join(probe, "key").where(
-        ((F.col("la") < F.col("lb")) | ((F.col("la") == F.col("lb")) & (F.col("a") < F.col("b"))))
-        & (apart <= 2 * allowed)).select("a", "b", allowed.alias("allowed")).distinct(), "lines")
+    pairs = materialize(index.join(probe, "key").where((F.col("a") != F.col("b")) & (apart <= 2 * max_edits)).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "lines")
+
     wanted = broadcast_if_small(materialize(
-        pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "lines"), BROADCAST_LINES)
+        pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines"), BROADCAST_LINES)
     texts = materialize(lines.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")), "lines")
+    shorter = F.least(F.length("x"), F.length("y"))
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"))
+            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
+            .withColumn("allowed", F.when(shorter < min_chars, few).otherwise(max_edits)))
     # stored by character, so that a comparison does not split its lines at every step
     parts = materialize(differing_parts(both, max_edits), "lines")
     return parts.where(within_edits(F.col("x"), F.col("y"), max_edits, F.col("allowed"))).select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                   max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
-                   short_chars: int = SHORT_CHARS) -> DataFrame:
-    """Per document: its lines, how many repeat an earlier one, and their numbers.
+def _repeated(numbered: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
+              short_chars: int = SHORT_CHARS) -> DataFrame:
+    """``row``, ``key`` and the repeated lines of rows of ``row``, ``key``, ``text``."""
+    rows = materialize(numbered.select("row", "key", F.transform(
+        _lines(F.col("text")), lambda line: F.when(_filled(line), F.xxhash64(line))).alias("ids")), "lines")
+    classes = connected_components(similar_lines(lines_of(numbered, "text"), max_edits, min_chars, short_chars))
+    lines = rows.select("row", "key", F.posexplode("ids").alias("line_no", "id")).where("id IS NOT NULL")
+    places = materialize(lines.join(classes.withColumnRenamed("node", "id"), "id", "left").select(
+        "row", F.struct(F.col("key").isNull().alias("none"), "key", "row", "line_no").alias("place"),
+        F.coalesce("label", "id").alias("class")), "lines")
+    first = places.groupBy("class").agg(F.min("place").alias("first"))
+    again = ~F.col("place").eqNullSafe(F.col("first"))
+    counts = places.join(first, "class").groupBy("row").agg(
+        F.count("*").alias("n_lines"), F.count_if(again).alias("n_repeated"),
+        F.array_sort(F.collect_list(F.when(again, F.col("place.line_no")))).alias("repeated"))
+    return rows.select("row", "key").join(counts, "row", "left").select(
+        "row", "key", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+        F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"),
+        F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
+
+
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", **limits) -> DataFrame:
+    """Per row of ``docs``: its lines, how many repeat an earlier one, and their numbers.
 
     Lines are in one class if they are equal or linked by lines at most
     ``max_edits`` apart; those shorter than ``min_chars`` at most half as many,
     and those shorter than ``short_chars`` only if equal.  The
-    first line of a class (by document key, then number) stays.  Blank lines
+    first line of a class (by document key, then row, then number) stays; rows
+    without a key come last.  Rows are numbered, so those without a key or with
+    the same one are told apart.  Blank lines
     and NULL or empty texts count no lines.  Lines are told apart by a 64-bit
     hash.
     """
-    lines = lines_of(docs, key, text)
-    classes = connected_components(similar_lines(lines, max_edits, min_chars, short_chars))
-    places = materialize(lines.select("key", "line_no", "id").join(
-        classes.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "line_no", F.coalesce("label", "id").alias("class")), "lines")
-    first = places.groupBy("class").agg(F.min(F.struct("key", "line_no")).alias("first"))
-    repeated = places.join(first, "class").withColumn(
-        "again", F.struct("key", "line_no") != F.col("first"))
-    counts = repeated.groupBy("key").agg(
-        F.count("*").alias("n_lines"), F.count_if("again").alias("n_repeated"),
-        F.array_sort(F.collect_list(F.when(F.col("again"), F.col("line_no")))).alias("repeated"))
-    return docs.select(F.col(key).alias("key")).join(counts, "key", "left").select(
-        F.col("key").alias(key), F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
-        F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"),
-        F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
+    found = _repeated(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
+                                  F.col(text).alias("text")), **limits)
+    return found.select(F.col("key").alias(key), "n_lines", "n_repeated", "repeated")
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", **limits) -> DataFrame:
     """The documents without their repeated lines; all other columns stay as they were."""
-    own = docs.select(F.struct(*docs.columns).alias("_row"), F.col(key).alias("_key"))
-    found = repeated_lines(docs, key, text, **limits).select(
-        F.col(key).alias("_other"), F.col("repeated").alias("_repeated")).where(F.size("_repeated") > 0)
-    kept = F.array_join(F.filter(F.split(F.col(f"_row.{text}"), "\n"), lambda line, i: ~F.coalesce(
+    own = materialize(docs.select(F.monotonically_increasing_id().alias("_id"),
+                                  F.struct(*docs.columns).alias("_row")), "lines")
+    found = _repeated(own.select(F.col("_id").alias("row"), F.col(f"_row.{key}").alias("key"),
+                                 F.col(f"_row.{text}").alias("text")), **limits)
+    found = found.where("n_repeated > 0").select(F.col("row").alias("_id"), F.col("repeated").alias("_repeated"))
+    kept = F.array_join(F.filter(_lines(F.col(f"_row.{text}")), lambda line, i: ~F.coalesce(
         F.array_contains("_repeated", i), F.lit(False))), "\n")
-    return own.join(found.dropDuplicates(["_other"]), F.col("_key") == F.col("_other"), "left").select(
+    return own.join(found, "_id", "left").select(
         *[kept.alias(c) if c == text else F.col(f"_row.{c}") for c in docs.columns])
 
 

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from proxlex.llm import line_dedup
 from proxlex.llm.line_dedup import characters, drop_repeated_lines, repeated_lines, within_edits
 
 
@@ -70,7 +71,8 @@ def test_classes_equal_all_pairs(spark):
     assert repeated_lines(df.limit(0)).count() == 0
 
 
-def test_short_lines_are_allowed_fewer_edits(spark):
+def test_short_lines_are_allowed_fewer_edits(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", 0)  # as with too many candidates to send to every task
     # menu lines with slips, made up for the test
     lines = ["Share this page.", "Share this page", "Shore this pages", "Menu", "Men", "Home, News, Contact",
              "Home News, Contact", "Home News Contacts", "a line of twenty-nine letters", "a line of twenty-nine letters.",
@@ -80,3 +82,20 @@ def test_short_lines_are_allowed_fewer_edits(spark):
         distance(line, kinds[m]) <= 1 and min(len(line), len(kinds[m])) >= 12 for m in range(n))}
     df = spark.createDataFrame(list(kinds.items()), "doc_id long, text string")
     assert {r["doc_id"] for r in repeated_lines(df).where("n_repeated = 1").collect()} == want == {1, 6, 9, 10}
+
+
+def test_rows_without_a_key_or_with_the_same_one_are_told_apart(spark):
+    # made up for the test: two documents share key 5, one has none, one came twice
+    rows = [("5", "a line that only this text has\nthe footer of all our pages"),
+            ("5", "another line found nowhere else\nthe footer of all our pages"),
+            (None, "the text without a key is kept\nthe footer of all our page"),
+            ("7", "delivered twice, word for word"), ("7", "delivered twice, word for word"), ("8", None)]
+    df = spark.createDataFrame(rows, "doc_id string, text string")
+    found = sorted((r["doc_id"] or "", r["n_lines"], r["repeated"]) for r in repeated_lines(df).collect())
+    assert found == [("", 2, [1]), ("5", 2, []), ("5", 2, [1]), ("7", 1, []), ("7", 1, [0]), ("8", 0, [])]
+    kept = [r["text"] for r in drop_repeated_lines(df).collect()]
+    lines = sorted(line for text in kept if text for line in text.split("\n"))
+    assert lines == sorted(["a line that only this text has", "another line found nowhere else",
+                            "the text without a key is kept", "the footer of all our pages",
+                            "delivered twice, word for word"])
+    assert len(kept) == 6
