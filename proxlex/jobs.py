@@ -25,7 +25,7 @@ from proxlex.operators.tokens import target_positions as positions_of
 from proxlex.operators.tokens import tokenize as tokenize_docs
 from proxlex.plans import associate as assoc
 from proxlex.plans import (audit, context, corpus, keywords, ledger, long_texts, positions, post_fields,
-                           requests as req_plans, stages)
+                           requests as req_plans, stages, topics)
 from proxlex.plans import thesaurus as thesauri
 from proxlex.plans.timeutil import utc_trunc
 from proxlex.session import work_dir
@@ -611,6 +611,11 @@ def corpus_phrases(spark, tables_dir):
     return ranked
 
 
+def word_topics(spark, tables_dir, k=topics.TOPICS):
+    """Weights of all words in the topics of the posts; the model and each post's shares are stored beside them."""
+    return topics.write_topics(_posts(spark, tables_dir), f"{work_dir(spark, 'topics')}/posts", k)
+
+
 def search_posts(spark, tables_dir):
     """The posts that best match each requested word or phrase, from a stored index of word positions."""
     path = f"{work_dir(spark, 'positions')}/index"
