@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from proxlex.plans.topics import shares_of_new, write_topics
+from proxlex.plans.topics import learn_topics, shares_of_new, write_topics
 
 # made up for the test: two subjects, a word found once, and texts without words
 SEA = "ship sail harbour wave anchor captain"
@@ -51,3 +51,10 @@ def test_topics_tell_subjects_apart(spark, scratch):
     got = {r["doc_id"]: np.argmax(r["shares"]) if max(r["shares"]) > 0.6 else None
            for r in shares_of_new(new, f"{scratch}/topics").collect()}
     assert got == {1: np.argmax(shares[1]), 2: np.argmax(shares[0]), 3: None}
+
+
+def test_a_model_is_a_table_of_the_most_frequent_words(spark):
+    df = spark.createDataFrame([(SEA,), (SEA,), (KITCHEN + " Nutmeg",), (KITCHEN,), (None,)], "text string")
+    rows = learn_topics(df, 2, words=12).collect()
+    assert sorted(r["word"] for r in rows) == sorted([*SEA.split(), *KITCHEN.split()])
+    assert np.allclose(np.sum([r["weights"] for r in rows], axis=0), 1)
