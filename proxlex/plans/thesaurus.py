@@ -8,6 +8,12 @@ pairs are spread by both words.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +25,60 @@ from proxlex.operators.ranking import rank_rows, top_words_per_group
 from proxlex.operators.tokens import explode_nonempty, token_array
 from proxlex.plans import sqlparts as _q
 
+# Tasks get the functions of this module with their code, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WINDOW = 5
 LISTED = 10
 PARTNERS = 3
+# Tokens whose pairs a task counts together; more of them merge more repeats and take more memory.
+COUNTED_AT_ONCE = 1 << 20
+
+
+def _pair_counts(k: int):
+    """Task function that counts, in token lists, the occurrences of words near each target."""
+
+    def count(lists):
+        coded = lists.flatten().dictionary_encode()
+        words, own = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        document = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+        codes = []
+        for step in range(1, min(k, len(own) - 1) + 1):
+            for side in (-1, 1):
+                # places in the same text; a word that was met nearer, or on the left as near, counts already
+                at = np.arange(step, len(own)) if side < 0 else np.arange(len(own) - step)
+                at = at[(document[at] == document[at + side * step]) & (own[at] != own[at + side * step])]
+                target = own[at + side * step]
+                new = np.ones(len(at), dtype=bool)
+                for other in [d for n in range(1, step) for d in (-n, n)] + ([-step] if side > 0 else []):
+                    near = at + other
+                    inside = (near >= 0) & (near < len(own))
+                    near = np.where(inside, near, at)
+                    new &= (own[near] != target) | (document[near] != document[at])
+                codes.append(target[new] * len(words) + own[at[new]])
+        codes = np.sort(np.concatenate(codes)) if codes else np.zeros(0, dtype=np.int64)
+        starts = np.flatnonzero(np.diff(codes, prepend=-1))
+        times = np.diff(np.append(starts, len(codes)))
+        return pa.RecordBatch.from_arrays(
+            [words.take(pa.array(codes[starts] // max(len(words), 1))),
+             words.take(pa.array(codes[starts] % max(len(words), 1))), pa.array(times)], ["target", "word", "near"])
+
+    def run(batches):
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch.column(0))
+            size += len(batch.column(0).flatten())
+            if size >= COUNTED_AT_ONCE:
+                yield from _cut(count(pa.concat_arrays(held)))
+                held, size = [], 0
+        if held:
+            yield from _cut(count(pa.concat_arrays(held)))
+
+    return run
+
+
+def _cut(rows, size: int = 1 << 16):
+    return (rows.slice(i, size) for i in range(0, rows.num_rows, size))
 
 
 def near_words(docs: DataFrame, k: int = WINDOW, text_col: str = "text") -> DataFrame:
@@ -29,11 +86,9 @@ def near_words(docs: DataFrame, k: int = WINDOW, text_col: str = "text") -> Data
 
     An occurrence counts once for a target, however many of them are near.
     """
-    rows = explode_nonempty(docs.select(token_array(text_col).alias("_a")), ["_a"], F.col("_a"), ["_i", "word"])
-    first = F.greatest(F.col("_i") - k, F.lit(0))
-    around = F.array_except(F.slice("_a", first + 1, F.col("_i") + k + 1 - first), F.array("word"))
-    pairs = explode_nonempty(rows.select("word", around.alias("_near")), ["word"], F.col("_near"), ["target"])
-    return pairs.groupBy("target", "word").agg(F.count("*").alias("near"))
+    pairs = docs.select(token_array(text_col).alias("_a")).mapInArrow(
+        _pair_counts(k), "target string, word string, near long")
+    return pairs.groupBy("target", "word").agg(F.sum("near").alias("near"))
 
 
 def thesaurus(docs: DataFrame, k: int = WINDOW, n: int = LISTED, text_col: str = "text") -> DataFrame:
