@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from proxlex import jobs
@@ -78,3 +79,10 @@ def test_ranked_files_are_in_order(spark, scratch):
     assert lines == [f"{float(1000 - i)}\tw{i}" for i in range(1, 1001)]
     with pytest.raises(FileExistsError):
         write_ranked_files(ranked, f"{scratch}/out")
+
+
+def test_a_task_merges_equal_pairs_of_all_its_texts():
+    texts = pa.array([["a", "b"], [], ["b", "a", "b"]], pa.list_(pa.string()))
+    batches = [pa.RecordBatch.from_arrays([texts], ["_a"])] * 2
+    rows = [row for batch in th._pair_counts(5)(batches) for row in batch.to_pylist()]
+    assert sorted((r["target"], r["word"], r["near"]) for r in rows) == [("a", "b", 6), ("b", "a", 4)]
