@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxlex.functions.scoring import association_score
@@ -148,9 +148,16 @@ def answer_requests(docs: DataFrame, requests: DataFrame, scope_col: str | None
     ``weight`` (0, 1 or 2), ``top_n`` and ``scope`` (a value of ``scope_col``,
     or ``*`` for all documents).  The per-word statistics of all requests are
     computed in one pass and written to the checkpoint folder, since both
-    the weight sums and the occurrence counts are read from them.
+    the weight sums and the occurrence counts are read from them.  Requests
+    that ask the same (target, weight and scope) share one ranking, as long as
+    the longest of them needs.
     """
-    reqs = requests.select("request_id", "target", "weight", "top_n", "scope")
+    asked = requests.select("request_id", "target", "weight", "top_n", "scope")
+    same = ["target", "weight", "scope"]
+    # stored once: the numbers of the questions would differ in a second run
+    questions = materialize(asked.groupBy(*same).agg(F.max("top_n").alias("top_n")).withColumn(
+        "question", F.monotonically_increasing_id()), "questions")
+    reqs = questions.withColumnRenamed("question", "request_id")
     sizes = reqs.agg(F.count_distinct("target").alias("n"), F.max("top_n").alias("widest"),
                      F.max("weight").alias("heaviest")).first()
     n, widest = sizes["n"], sizes["widest"]
@@ -177,7 +184,7 @@ def answer_requests(docs: DataFrame, requests: DataFrame, scope_col: str | None
                            association_score(s, F.col("occurrences")).alias("score"))
     positive = scored.where(F.col("score") > 0)
     if widest is None:
-        return positive.select(F.col("request_id").cast("long"),
+        return positive.select("request_id",
                                F.lit(None).cast("long").alias("rank"), "word", "score").limit(0)
     first_words = _first_words(vocab, int(widest) + 1)
     fillers = (reqs.join(first_words, "scope")
@@ -185,7 +192,11 @@ def answer_requests(docs: DataFrame, requests: DataFrame, scope_col: str | None
                .join(positive.select("request_id", "word"), ["request_id", "word"], "left_anti")
                .select("request_id", "word", "top_n", F.lit(0.0).alias("score")))
     kept = first_of_groups(positive.unionByName(fillers), ["request_id"], score_order(), F.col("top_n"), int(widest))
-    return kept.select(F.col("request_id").cast("long"), "rank", "word", "score")
+    lists = kept.select(F.col("request_id").alias("question"), "rank", "word", "score")
+    own = asked.join(questions.drop("top_n"), same).join(lists, "question").where(F.col("rank") <= F.col("top_n"))
+    place = F.row_number().over(Window.partitionBy("request_id").orderBy(*score_order()))
+    return own.withColumn("rank", place.cast("long")).where(F.col("rank") <= F.col("top_n")).select(
+        F.col("request_id").cast("long"), "rank", "word", "score")
 
 
 def _first_words(vocab: DataFrame, m: int) -> DataFrame:

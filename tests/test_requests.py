@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from proxlex.plans import requests
 from proxlex.plans.associate import associate
 from proxlex.plans.requests import batch_associate, validate_requests
 
@@ -115,3 +116,23 @@ def test_presence_only_batches_skip_positions_and_agree(spark):
     fast = sorted(map(tuple, answer_requests(posts, only0).collect()))
     full = sorted(r for r in map(tuple, answer_requests(posts, mixed).collect()) if r[0] != 3)
     assert fast == full
+
+
+def test_equal_questions_are_ranked_once(spark, monkeypatch):
+    posts = spark.createDataFrame([("2005", "the capital of the land", "f", 1), ("2006", "a capital idea", "f", 2)],
+                                  "collection string, text string, source_file string, record_no long")
+    # made-up requests: the same question many times, with lists of different lengths
+    asked = spark.createDataFrame([(i, "capital", "1", 1 + i % 3, None, T0) for i in range(30)],
+                                  _requests(spark).schema)
+    ranked, first = [], requests.first_of_groups
+
+    def counted(rows, *args):
+        ranked.append(rows.count())
+        return first(rows, *args)
+
+    monkeypatch.setattr(requests, "first_of_groups", counted)
+    got = batch_associate(asked, posts).collect()
+    assert max(ranked) < 20
+    lists = {i: [(r["rank"], r["word"]) for r in got if r["request_id"] == i] for i in range(30)}
+    for i, own in lists.items():
+        assert sorted(own) == sorted(lists[2])[:1 + i % 3] and len(own) == 1 + i % 3
