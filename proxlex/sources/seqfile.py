@@ -85,6 +85,16 @@ def _visible(path: str) -> str:
     return "/".join(hidden.get(p[0], p[0]) + p[1:] for p in path.replace("%", "%25").split("/"))
 
 
+def _with_file_numbers(rows: DataFrame, column: str, values: list) -> DataFrame:
+    """``rows`` with the place of ``column``'s value among ``values`` as ``_file``.
+
+    Only the values are sent to every task: Spark does not know how few they
+    are and would collect the rows instead when those compress well.
+    """
+    kind = StructType([StructField("_file", LongType()), rows.schema[column]])
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(list(enumerate(values)), kind)), column)
+
+
 def write_corpus_seq_per_file(docs: DataFrame, files: DataFrame, root: str) -> None:
     """Write one SequenceFile of (``doc_id``, ``text``) per input file, named after its path.
 
@@ -94,9 +104,8 @@ def write_corpus_seq_per_file(docs: DataFrame, files: DataFrame, root: str) -> N
     """
     sound = files.where("reason IS NULL").select("path").orderBy("path")
     paths = [row["path"] for row in sound.toLocalIterator()]
-    numbered = docs.sparkSession.createDataFrame(list(enumerate(paths)), "_file long, path string")
-    _write_files(docs.join(numbered, "path"), root, [_visible(p) + ".seq" for p in paths], "_file", "doc_no",
-                 "doc_id", "text", TEXT)
+    _write_files(_with_file_numbers(docs, "path", paths), root, [_visible(p) + ".seq" for p in paths], "_file",
+                 "doc_no", "doc_id", "text", TEXT)
 
 
 def read_corpus_seq_per_file(spark: SparkSession, root: str) -> DataFrame:
@@ -121,9 +130,7 @@ def write_scores_seq(scores: DataFrame, root: str, group: str = "request_id") ->
     job writes all files; only the ids, which name them, come to the driver.
     """
     ids = [r[0] for r in scores.select(group).distinct().orderBy(group).toLocalIterator()]
-    numbered = scores.sparkSession.createDataFrame(list(enumerate(ids)), StructType(
-        [StructField("_file", LongType()), scores.schema[group]]))
-    rows = scores.select(group, F.col("neg_score").cast("double"), "word").join(numbered, group)
+    rows = _with_file_numbers(scores.select(group, F.col("neg_score").cast("double"), "word"), group, ids)
     names = [f"{group}={i}" for i in ids]
     _write_files(rows, root, names, "_file", "neg_score", "neg_score", "word", DOUBLE)
     return [f"{root.rstrip('/')}/{name}" for name in names]

@@ -8,6 +8,7 @@ import pytest
 
 from conftest import docs
 from proxlex.plans.associate import associate
+from proxlex.sources import seqfile
 from proxlex.sources.seqfile import read_corpus_seq, read_scores_seq, write_corpus_seq, write_scores_seq
 from proxlex.sources.sinks import read_ranked, write_ranked, write_ranked_per_group, write_scores
 
@@ -84,3 +85,11 @@ def test_command_line_runs_write_their_outputs(spark, sf001, scratch):
     corpus_out = os.path.join(scratch, "corpus")
     cli.run_import(spark, sf001, corpus_out)
     assert spark.read.parquet(corpus_out).count() > 0
+
+
+def test_only_file_names_are_broadcast(spark, scratch):
+    # Equal texts take little room in a file, so Spark would take the documents for the smaller side.
+    spark.range(1000).selectExpr("'a.txt' AS path", "repeat('x', 1000) AS text").write.parquet(f"{scratch}/docs")
+    rows = seqfile._with_file_numbers(spark.read.parquet(f"{scratch}/docs"), "path", ["0.txt", "a.txt"])
+    assert "BuildRight" in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.select("_file").distinct().collect() == [(1,)]
