@@ -23,6 +23,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` in parts of about equal size, more of them the larger it is.
+
+    For costly steps over texts: a scan makes one task of each row group,
+    however large it is or how few there are.
+    """
+    return df.hint("rebalance")
+
+
 def materialize(df: DataFrame, purpose: str = "tables") -> DataFrame:
     """Write ``df`` as a Parquet table under the session's checkpoint folder and read it back.
 

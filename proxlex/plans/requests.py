@@ -21,7 +21,7 @@ from proxlex.functions.text import is_single_token
 from proxlex.functions.weights import guarded, inverse, presence, square_root
 from proxlex.operators.ranking import first_of_groups, score_order
 from proxlex.operators.distance import explode_gaps
-from proxlex.operators.partitioning import materialize
+from proxlex.operators.partitioning import materialize, spread
 from proxlex.operators.tokens import explode_nonempty, target_index_array, token_array
 from proxlex.plans import sqlparts as _q
 
@@ -103,7 +103,8 @@ def corpus_target_stats(docs: DataFrame, targets: list[str], scope_col: str | No
     With ``presence_only`` no positions are computed and only ``s0`` is set.
     """
     scope = F.col(scope_col) if scope_col else F.lit(ALL_SCOPE)
-    base = docs.select(scope.alias("scope"), token_array(text_col).alias("_a"))
+    base = spread(docs.select(scope.alias("scope"), F.col(text_col).alias("_text"))).select(
+        "scope", token_array("_text").alias("_a"))
     held = F.filter(F.array_distinct("_a"), lambda w: w.isin(*targets))
     if presence_only:
         return _presence_sums(base.select("scope", "_a", F.array_sort(held).alias("held")))

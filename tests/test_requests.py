@@ -136,3 +136,11 @@ def test_equal_questions_are_ranked_once(spark, monkeypatch):
     lists = {i: [(r["rank"], r["word"]) for r in got if r["request_id"] == i] for i in range(30)}
     for i, own in lists.items():
         assert sorted(own) == sorted(lists[2])[:1 + i % 3] and len(own) == 1 + i % 3
+
+
+def test_texts_of_one_large_part_are_spread(spark):
+    texts = [f"capital word{i} " + "filler " * 300 for i in range(4000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    stats = requests.corpus_target_stats(docs, ["capital"], None)
+    assert stats.select("word").distinct().count() == 4002
+    assert "REBALANCE_PARTITIONS" in stats._jdf.queryExecution().executedPlan().toString()
