@@ -2,6 +2,8 @@
 
 import os
 
+import numpy as np
+
 from proxlex.llm import language, quality
 
 
@@ -45,3 +47,9 @@ def test_language_of_odd_rows(spark):
     untaught = language.predict(docs, language.train(docs.limit(0))).collect()
     assert {r["lang_pred"] for r in untaught} == {"und"}
     assert language.predict(docs.limit(0), language.train(docs)).count() == 0
+
+
+def test_learnt_texts_take_eight_bytes_an_ngram():
+    index, count, size = quality.features(np.array([7, 3, 7, 7], dtype=np.int64))
+    assert (index.tolist(), count.tolist(), size) == ([3, 7], [1, 3], 4)
+    assert index.nbytes + count.nbytes == 8 * 2
