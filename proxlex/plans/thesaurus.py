@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from proxlex.functions.scoring import association_score
 from proxlex.functions.text import normalize_target
 from proxlex.operators.components import connected_components
-from proxlex.operators.partitioning import materialize
+from proxlex.operators.partitioning import materialize, spread
 from proxlex.operators.ranking import rank_rows, top_words_per_group
 from proxlex.operators.tokens import explode_nonempty, token_array
 from proxlex.plans import sqlparts as _q
@@ -42,20 +42,25 @@ def _pair_counts(k: int):
         coded = lists.flatten().dictionary_encode()
         words, own = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
         document = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+        size, steps = len(own), range(1, min(k, len(own) - 1) + 1)
+        # whether a token comes again so many places later in its text
+        again = {gap: (own[:-gap] == own[gap:]) & (document[:-gap] == document[gap:])
+                 for gap in range(1, min(2 * k, size - 1) + 1)}
         codes = []
-        for step in range(1, min(k, len(own) - 1) + 1):
-            for side in (-1, 1):
-                # places in the same text; a word that was met nearer, or on the left as near, counts already
-                at = np.arange(step, len(own)) if side < 0 else np.arange(len(own) - step)
-                at = at[(document[at] == document[at + side * step]) & (own[at] != own[at + side * step])]
-                target = own[at + side * step]
-                new = np.ones(len(at), dtype=bool)
-                for other in [d for n in range(1, step) for d in (-n, n)] + ([-step] if side > 0 else []):
-                    near = at + other
-                    inside = (near >= 0) & (near < len(own))
-                    near = np.where(inside, near, at)
-                    new &= (own[near] != target) | (document[near] != document[at])
-                codes.append(target[new] * len(words) + own[at[new]])
+        for step in steps:
+            left, right = own[:-step], own[step:]
+            pair = (document[:-step] == document[step:]) & (left != right)
+            # a word that was met nearer to its target, or with it on the left as near, counts already
+            after, before = pair.copy(), pair
+            for gap in again:
+                if gap < step:
+                    after &= ~again[gap][:size - step]
+                    before &= ~again[gap][step - gap:]
+                elif step < gap <= 2 * step:
+                    before[gap - step:] &= ~again[gap]
+                    if gap < 2 * step:
+                        after[:size - gap] &= ~again[gap]
+            codes += [left[after] * len(words) + right[after], right[before] * len(words) + left[before]]
         codes = np.sort(np.concatenate(codes)) if codes else np.zeros(0, dtype=np.int64)
         starts = np.flatnonzero(np.diff(codes, prepend=-1))
         times = np.diff(np.append(starts, len(codes)))
@@ -86,7 +91,8 @@ def near_words(docs: DataFrame, k: int = WINDOW, text_col: str = "text") -> Data
 
     An occurrence counts once for a target, however many of them are near.
     """
-    pairs = docs.select(token_array(text_col).alias("_a")).mapInArrow(
+    texts = spread(docs.select(F.col(text_col).alias("_text")))
+    pairs = texts.select(token_array("_text").alias("_a")).mapInArrow(
         _pair_counts(k), "target string, word string, near long")
     return pairs.groupBy("target", "word").agg(F.sum("near").alias("near"))
 

@@ -86,3 +86,11 @@ def test_a_task_merges_equal_pairs_of_all_its_texts():
     batches = [pa.RecordBatch.from_arrays([texts], ["_a"])] * 2
     rows = [row for batch in th._pair_counts(5)(batches) for row in batch.to_pylist()]
     assert sorted((r["target"], r["word"], r["near"]) for r in rows) == [("a", "b", 6), ("b", "a", 4)]
+
+
+def test_texts_of_one_part_are_spread_before_pairs_are_counted(spark):
+    # Made-up texts in which a word stands on both sides of another, and in the next text.
+    docs = spark.createDataFrame([("a b a a",), ("b c",), (None,), ("a b a a",)], "text string").coalesce(1)
+    near = th.near_words(docs, 2)
+    assert "REBALANCE_PARTITIONS" in near._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, near.collect())) == [("a", "b", 2), ("b", "a", 6), ("b", "c", 1), ("c", "b", 1)]
