@@ -12,7 +12,6 @@ before it and an apostrophe takes a short ending after it.
 from __future__ import annotations
 
 import sys
-from array import array
 from collections.abc import Callable
 from itertools import chain
 
@@ -28,8 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPACE, LETTER, NUMBER, OTHER = range(4)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
                0x202F, 0x205F, 0x3000]
-BLOCK_CHARS = 1 << 20
-KNOWN_PIECES = 400_000
+BLOCK_CHARS = 1 << 18
+SLOT_BITS = 20
+KNOWN_IDS = 1 << 22
 
 
 def character_kinds() -> np.ndarray:
@@ -103,15 +103,58 @@ def _blocks(texts: list[str]):
         yield first, group
 
 
+class KnownPieces:
+    """Token ids of pieces that were met before, found by the hash of a piece.
+
+    A piece stands in one of three slots of a table of fixed size.  One that
+    finds all three taken is not kept.
+    """
+
+    def __init__(self):
+        self.names = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
+        self.begin = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+        self.length = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+        self.ids = np.zeros(0, dtype=np.int32)
+
+    @staticmethod
+    def _slot(names: np.ndarray, choice: int) -> np.ndarray:
+        return (names >> np.uint64(choice * SLOT_BITS) & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
+
+    def find(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each piece begin and how many they are, and which pieces are not known."""
+        begin, length = np.zeros((2, len(names)), dtype=np.int64)
+        left = np.arange(len(names))
+        for choice in range(3):
+            at = self._slot(names[left], choice)
+            hit = self.names[at] == names[left]
+            begin[left[hit]], length[left[hit]] = self.begin[at[hit]], self.length[at[hit]]
+            left = left[~hit]
+        return begin, length, left
+
+    def keep(self, names: np.ndarray, begin: np.ndarray, length: np.ndarray) -> None:
+        """Remember different pieces whose ids have been added."""
+        left = np.arange(len(names))
+        for choice in range(3):
+            at = self._slot(names[left], choice)
+            free = self.names[at] == 0
+            self.names[at[free]] = names[left[free]]
+            won = self.names[at] == names[left]
+            self.begin[at[won]], self.length[at[won]] = begin[left[won]], length[left[won]]
+            left = left[~won]
+
+
 def encode_texts(texts: list[str | None], encode: Callable[[list[str]], list[list[int]]],
                  cache_name: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of every text, one after another, and each text's bounds.
 
-    ``encode`` gets every distinct piece of a block once.  The ids of the first
-    KNOWN_PIECES pieces, most frequent ones among them, are kept under
-    ``cache_name`` for as long as the worker lives.
+    ``encode`` gets every distinct piece of a block that is not known yet.  The
+    ids of pieces, most frequent ones among them, are kept under ``cache_name``
+    for as long as the worker lives.
     """
-    known = worker_cache().setdefault(cache_name, {})
+    cache = worker_cache()
+    if cache_name not in cache:
+        cache[cache_name] = KnownPieces()
+    known = cache[cache_name]
     parts, counts = [], np.zeros(len(texts), dtype=np.int64)
     for first, group in _blocks([t or "" for t in texts]):
         joined = "".join(group)
@@ -124,23 +167,21 @@ def encode_texts(texts: list[str | None], encode: Callable[[list[str]], list[lis
         total = np.zeros(len(codes) + 1, dtype=np.uint64)
         np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * power[:len(codes)], out=total[1:])
         ends = np.append(starts[1:], len(codes))
-        name, at, which = np.unique(mix((total[ends] - total[starts]) * inverse[starts]),
-                                    return_index=True, return_inverse=True)
-        names = name.tolist()
-        ids = [known.get(n) for n in names]
-        new = [i for i, own in enumerate(ids) if own is None]
-        found = [array("i", own) for own in encode(
-            [joined[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])]
-        for i, own in zip(new, found):
-            ids[i] = own
-        room = max(0, KNOWN_PIECES - len(known))
-        known.update(zip((names[i] for i in new[:room]), found))
-        length = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(length.sum()))
-        begin = np.cumsum(length) - length
-        out = flat[ragged(begin[which], length[which])]
-        parts.append(out)
-        of_piece = np.concatenate([[0], np.cumsum(length[which])])
+        names = mix((total[ends] - total[starts]) * inverse[starts])
+        begin, length, left = known.find(names)
+        ids = known.ids
+        if len(left):
+            new, at, which = np.unique(names[left], return_index=True, return_inverse=True)
+            found = encode([joined[a:b] for a, b in zip(starts[left[at]].tolist(), ends[left[at]].tolist())])
+            size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+            place = len(ids) + np.cumsum(size) - size
+            ids = np.append(ids, np.fromiter(chain.from_iterable(found), dtype=np.int32, count=int(size.sum())))
+            begin[left], length[left] = place[which], size[which]
+            if len(ids) <= KNOWN_IDS:
+                known.ids = ids
+                known.keep(new, place, size)
+        parts.append(ids[ragged(begin, length)])
+        of_piece = np.concatenate([[0], np.cumsum(length)])
         own = of_piece[np.searchsorted(starts, bounds)]
         np.add.at(counts, np.arange(first, first + len(group)), np.diff(own))
     return (np.concatenate(parts) if parts else np.zeros(0, dtype=np.int32),

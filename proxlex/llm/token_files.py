@@ -48,17 +48,19 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, values: np.ndarray) -> WaveletMatrix:
-        now, planes = np.asarray(values, dtype=np.uint32), []
-        for bit in reversed(range(max(1, int(now.max(initial=0)).bit_length()))):
-            one = (now >> np.uint32(bit) & np.uint32(1)).astype(bool)
+        bits = max(1, int(np.max(values, initial=0)).bit_length())
+        now, planes = np.asarray(values, dtype=np.uint16 if bits <= 16 else np.uint32), []
+        for bit in reversed(range(bits)):
+            one = (now & now.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(one))
-            now = np.concatenate([now[~one], now[one]])
+            now = np.concatenate([now.take(np.flatnonzero(~one)), now.take(np.flatnonzero(one))])
         return cls(len(now), planes)
 
     def to_bytes(self) -> bytes:
         """Number of planes (1 byte), length (8 bytes), then every plane, compressed."""
+        pack = zlib.compressobj(1, strategy=zlib.Z_RLE)  # planes repeat bytes, hardly ever longer strings
         return (len(self.planes).to_bytes(1, "little") + self.size.to_bytes(8, "little")
-                + zlib.compress(b"".join(p.tobytes() for p in self.planes), 1))
+                + pack.compress(b"".join(p.tobytes() for p in self.planes)) + pack.flush())
 
     @classmethod
     def from_bytes(cls, data: bytes) -> WaveletMatrix:
@@ -120,49 +122,40 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence."""
-        out = np.zeros(self.size, dtype=np.uint32)
+        out = np.zeros(self.size, dtype=np.uint16 if len(self.planes) <= 16 else np.uint32)
         for i, bits in reversed(list(enumerate(self.planes))):
-            one = np.unpackbits(bits, count=self.size).astype(bool)
+            one = np.unpackbits(bits, count=self.size).view(bool)
             above = np.empty_like(out)
-            above[~one] = out[:self.zeros[i]]
-            above[one] = out[self.zeros[i]:] | np.uint32(1 << (len(self.planes) - 1 - i))
+            above[np.flatnonzero(~one)] = out[:self.zeros[i]]
+            above[np.flatnonzero(one)] = out[self.zeros[i]:] | out.dtype.type(1 << (len(self.planes) - 1 - i))
             out = above
-        return out
+        return out.astype(np.uint32)
+
+
+def byte_characters() -> dict[int, str]:
+    """The visible character that stands for each byte in byte-level vocabularies."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 def piece_encoder(definition: str):
-    """Encode pieces with the tokenizers library, many at a time.
+    """Encode pieces with the vocabulary's model in the tokenizers library.
 
-    Pieces are joined by line breaks.  A line break between other characters
-    is a piece of its own and its token holds no other byte, so cutting the
-    ids there gives back those of each piece.
+    The model takes one piece at a time, so the library need not split them
+    again or follow their places in a text.
     """
     cache = worker_cache()
     key = "tokenizer", zlib.crc32(definition.encode())
     if key not in cache:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        cache[key] = tokenizer
-    tokenizer = cache[key]
-    line_break = tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        cache[key] = Tokenizer.from_str(definition).model
+    tokenize, visible = cache[key].tokenize, byte_characters()
 
     def encode(pieces: list[str]) -> list[list[int]]:
-        out: list[list[int]] = [[]] * len(pieces)
-        plain = [i for i, p in enumerate(pieces) if not p.isspace()]
-        for low in range(0, len(plain), 1000):
-            some = plain[low:low + 1000]
-            ids = tokenizer.encode("\n" + "\n".join(pieces[i] for i in some),
-                                   add_special_tokens=False).ids
-            cuts = np.append(np.flatnonzero(np.array(ids) == line_break), len(ids)).tolist()
-            for i, a, b in zip(some, cuts, cuts[1:]):
-                out[i] = ids[a + 1:b]
-        for i, piece in enumerate(pieces):
-            if piece.isspace():
-                out[i] = tokenizer.encode(piece, add_special_tokens=False).ids
-        return out
+        return [[token.id for token in tokenize(piece.encode().decode("latin-1").translate(visible))]
+                for piece in pieces]
     return encode
 
 

@@ -47,6 +47,30 @@ def test_long_texts_are_cut_without_a_trace(monkeypatch):
     assert all((a == b).all() for a, b in zip(whole, cut))
 
 
+def test_known_pieces_are_not_encoded_again(monkeypatch):
+    encoder = byte_bpe.Encoder(byte_bpe.read_ranks(RANKS))
+    data = [*texts(60), *[f"w{i} w{i * 7}" for i in range(3000)]]
+    asked = []
+
+    def encode(pieces_of_block):
+        asked.extend(pieces_of_block)
+        return encoder.encode_all(pieces_of_block)
+
+    want = pieces.encode_texts(data, encode, "roomy")
+    first = len(asked)
+    again = pieces.encode_texts(data, encode, "roomy")
+    assert len(asked) == first == len(set(asked))
+    monkeypatch.setattr(pieces, "SLOT_BITS", 4)  # most pieces find no place in so small a table
+    monkeypatch.setattr(pieces, "BLOCK_CHARS", 500)
+    crowded = pieces.encode_texts(data, encode, "crowded")
+    assert all((a == b).all() and (a == c).all() for a, b, c in zip(want, again, crowded))
+
+
+def test_wavelet_matrix_of_wide_values():
+    values = np.random.default_rng(3).integers(0, 1 << 20, 3000)
+    assert (WaveletMatrix.from_bytes(WaveletMatrix.of(values).to_bytes()).values() == values).all()
+
+
 def test_wavelet_matrix():
     rng = np.random.default_rng(2)
     for size, top in ((0, 1), (1, 1), (9, 1), (3000, 40), (5000, 50257)):
