@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 
 from proxlex.llm import language, quality
 
@@ -53,3 +54,17 @@ def test_learnt_texts_take_eight_bytes_an_ngram():
     index, count, size = quality.features(np.array([7, 3, 7, 7], dtype=np.int64))
     assert (index.tolist(), count.tolist(), size) == ([3, 7], [1, 3], 4)
     assert index.nbytes + count.nbytes == 8 * 2
+
+
+def test_the_learning_task_gets_five_bytes_an_ngram():
+    texts = ["one two one", None, "a " * 300]
+    batch = pa.record_batch([pa.array([3, 1, 2]), pa.array([1.0, 0.0, 0.0]), pa.array(texts)],
+                            names=["order", "label", "text"])
+    sent = list(quality._features_task(10)(iter([batch])))
+    rows = pa.Table.from_batches(sent).to_pylist()
+    assert [r["size"] for r in rows] == [6, 0, 600]
+    assert len(rows[0]["ngrams"]) == 4 * len(rows[0]["counts"])  # counts up to 255 take one byte
+    grams, bounds = quality.ngrams(batch.column("text"), 10)
+    whole = [(quality.features(grams[bounds[i]:bounds[i + 1]]), label) for i, label in ((1, 0.0), (2, 0.0), (0, 1.0))]
+    learnt = next(quality._train_task(10, 2)(iter(sent))).column(0)[0].as_py()
+    assert learnt == quality.train_ftrl(whole, 10, 2).weights.tobytes()
