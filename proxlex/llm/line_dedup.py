@@ -7,6 +7,10 @@ length at the places where a segment can stand.  Only hashes travel in that
 join.  Candidates whose character counts differ too much are ruled out in it;
 the others are verified with a banded edit distance whose column is kept in the bits of two numbers.
 
+Many near copies of one line share segments, and their pairs would grow with
+the square of their number.  Lines with a segment that more than ``CROWD``
+lines have are linked without pairs, by equal changed copies.
+
 Short lines are often alike by chance, so they are allowed half the edits, and
 the shortest none.
 
@@ -18,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from proxlex.llm.crowds import links_in_crowds
 from proxlex.operators.components import connected_components
 from proxlex.operators.partitioning import broadcast_if_small, materialize
 
@@ -25,6 +30,8 @@ MAX_EDITS = 2
 MIN_CHARS = 30
 SHORT_CHARS = 12
 BROADCAST_LINES = 500_000
+# Up to so many lines with a segment in common, comparing all pairs costs less.
+CROWD = 1000
 # Characters counted to rule out candidates, roughly by frequency.
 COUNTED = "etaoinsrhldcumfpgwyb"
 
@@ -71,7 +78,8 @@ def character_parity(line: Column) -> Column:
     """
     bits = F.lit(0).cast("long")
     for i, c in enumerate(COUNTED):
-        bits = bits + F.size(F.split(line, c)).bitwiseAND(F.lit(1)).cast("long") * (1 << i)
+        found = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit("")))
+        bits = bits + found.bitwiseAND(F.lit(1)).cast("long") * (1 << i)
     others = F.aggregate(
         F.split(F.regexp_replace(line, r"[\x00-\x7F]+", ""), ""), F.lit(0).cast("long"),
         lambda found, c: found.bitwiseXOR(F.when(c == "", F.lit(0).cast("long")).otherwise(
@@ -163,6 +171,7 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
                   short_chars: int = SHORT_CHARS) -> DataFrame:
     """Links ``a``, ``b`` between ids of different lines close to each other.
 
+    Lines in crowds get only as many links as join the same lines.
     Lines of ``min_chars`` or more are ``max_edits`` apart at most; if the
     shorter one has fewer, but ``short_chars`` or more, half as many.
     """
@@ -182,6 +191,16 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     index = keyed.select(F.explode(own).alias("key"), F.col("id").alias("a"), F.col("parity").alias("pa"))
     probe = keyed.select(F.explode(F.concat("many", "few")).alias("key"), F.col("id").alias("b"),
                          F.col("parity").alias("pb"))
+    crowds = materialize(index.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "lines")
+    crowded = materialize(probe.join(crowds, "key").select(F.col("b").alias("id")).distinct(), "lines")
+    limits = (F.when(length < min_chars, F.array(F.lit(few)))
+              .when(length < min_chars + few, F.array(F.lit(few), F.lit(max_edits)))
+              .otherwise(F.array(F.lit(max_edits))))
+    in_crowds = None if crowded.isEmpty() else links_in_crowds(
+        lines.join(crowded, "id").groupBy("id").agg(F.min("line").alias("line")).withColumn("limits", limits),
+        max_edits)
+
+    index = index.join(crowds, "key", "left_anti")
     apart = F.bit_count(F.col("pa").bitwiseXOR(F.col("pb")))
     pairs = materialize(index.join(probe, "key").where((F.col("a") != F.col("b")) & (apart <= 2 * max_edits)).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "lines")
@@ -195,7 +214,8 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
             .withColumn("allowed", F.when(shorter < min_chars, few).otherwise(max_edits)))
     # stored by character, so that a comparison does not split its lines at every step
     parts = materialize(differing_parts(both, max_edits), "lines")
-    return parts.where(within_edits(F.col("x"), F.col("y"), max_edits, F.col("allowed"))).select("a", "b")
+    links = parts.where(within_edits(F.col("x"), F.col("y"), max_edits, F.col("allowed"))).select("a", "b")
+    return links if in_crowds is None else links.union(in_crowds)
 
 
 def _repeated(numbered: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,

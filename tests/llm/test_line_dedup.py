@@ -5,7 +5,8 @@ import random
 from pyspark.sql import functions as F
 
 from proxlex.llm import line_dedup
-from proxlex.llm.line_dedup import characters, drop_repeated_lines, repeated_lines, within_edits
+from proxlex.llm.crowds import links_in_crowds
+from proxlex.llm.line_dedup import characters, drop_repeated_lines, repeated_lines, similar_lines, within_edits
 
 
 def changed(rng, line, edits):
@@ -71,6 +72,43 @@ def test_classes_equal_all_pairs(spark):
     assert repeated_lines(df.limit(0)).count() == 0
 
 
+def test_classes_equal_all_pairs_where_two_lines_are_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD", 1)
+    test_classes_equal_all_pairs(spark)
+
+
+def joined(links):
+    """The least line that links lead to, for every line."""
+    label = {}
+    for pair in links:
+        group = {k for k in label if label[k] in {label.get(i, i) for i in pair}} | set(pair)
+        label.update(dict.fromkeys(group, min(group)))
+    return label
+
+
+def test_crowds_are_joined_as_by_all_pairs(spark):
+    rng = random.Random(4)
+    base = "".join(rng.choice("abé ") for _ in range(16))
+    lines = sorted({changed(rng, base, rng.choice([0, 1, 2, 3, 5, 7])) for _ in range(250)})
+    for edits in (1, 2, 3):
+        limits = [[edits] if len(line) > 16 else [1, edits] if len(line) > 14 else [1] for line in lines]
+        want = joined((a, b) for a in range(len(lines)) for b in range(a) if any(
+            distance(lines[a], lines[b]) <= n for n in set(limits[a]) & set(limits[b])))
+        df = spark.createDataFrame(list(zip(range(len(lines)), lines, limits)), "id long, line string, limits array<int>")
+        assert joined(map(tuple, links_in_crowds(df, edits).collect())) == want
+
+
+def test_near_copies_get_links_in_proportion_to_their_number(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD", 64)
+    rng = random.Random(5)
+    base = "".join(rng.choice("abcdefgh ") for _ in range(90))
+    # one line with a letter changed somewhere, made up for the test: all pairs are within two edits
+    lines = sorted({base[:at] + c + base[at + 1:] for at in range(90) for c in "xyzw"})
+    df = spark.createDataFrame([(line,) for line in lines], "line string").withColumn("id", F.xxhash64("line"))
+    links = similar_lines(df).distinct().collect()
+    assert len(set(joined(map(tuple, links)).values())) == 1 and len(links) < 20 * len(lines)
+
+
 def test_short_lines_are_allowed_fewer_edits(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BROADCAST_LINES", 0)  # as with too many candidates to send to every task
     # menu lines with slips, made up for the test
